@@ -61,13 +61,31 @@ def parse_envelope(records: DataFrame, keep: Sequence[str] = POSITION) -> DataFr
     return parsed.select(*keep, *envelope_columns(F.col("entries")))
 
 
-def normalize(records: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:
+def progress_metrics(payload: Column, entries: Column, device_id: Column,
+                     event_time: Column) -> list[Column]:
+    """Per-record counters a normalize run reports, as aggregate expressions."""
+    n = F.coalesce(F.size(variable_entries(entries)), F.lit(0))
+    return [F.count(F.lit(1)).alias("records"),
+            F.count(F.when(n == 0, 1)).alias("quarantined"),
+            F.sum(n).alias("readings"),
+            F.sum(F.when(device_id.isNull(), n).otherwise(0)).alias("readings_null_device"),
+            F.sum(F.when(event_time.isNull(), n).otherwise(0)).alias("readings_null_time")]
+
+
+def normalize(records: DataFrame, keep: Sequence[str] = POSITION,
+              observe: str | None = None) -> DataFrame:
     """Topic records to readings: ``keep`` + device_id, event_time, variable_id, string_val, double_val.
 
     Records whose value is NULL or not a JSON object, or that carry only the envelope,
-    yield nothing.  Missing device or time give NULLs, never an error.
+    yield nothing.  Missing device or time give NULLs, never an error.  With
+    ``observe``, per-batch counts of records, quarantined records and readings are
+    published under that name in the same pass (``DataFrame.observe``).
     """
     parsed = with_entries(decode_payload(records, keep))
+    if observe:
+        env = envelope_columns(F.col("entries"))
+        parsed = parsed.observe(observe, *progress_metrics(F.col("payload"), F.col("entries"),
+                                                           env[0], env[2]))
     envelope = envelope_columns(F.col("entries"))
     exploded = parsed.select(
         *keep, envelope[0], envelope[2],

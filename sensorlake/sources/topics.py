@@ -89,3 +89,14 @@ def read_file_topic(spark: SparkSession, path: str) -> DataFrame:
     """Records of a file topic written by ``write_topic``, with key and value as text."""
     return spark.read.parquet(path).select(F.col("key").cast("string").alias("key"),
                                            F.col("value").cast("string").alias("value"))
+
+
+def file_topic_path(path: str) -> str:
+    """A path a streaming file source accepts for a file topic.
+
+    A folder is used as is.  A single ``*.parquet`` file becomes a one-file glob: the
+    streaming file source needs a folder or a glob, never a bare file.
+    """
+    if path.endswith(".parquet"):
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
