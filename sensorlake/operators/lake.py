@@ -100,14 +100,18 @@ def date_range_predicate(start: dt.datetime, end: dt.datetime, slack_days: int =
 
 def scan_readings(rows: DataFrame, start: dt.datetime, end: dt.datetime,
                   devices: Sequence[str] | None = None,
-                  variables: Sequence[str] | None = None) -> DataFrame:
+                  variables: Sequence[str] | None = None,
+                  partition_pruning: bool = True) -> DataFrame:
     """Rows with ``start <= event_time < end``, optionally for chosen devices and variables.
 
-    The time range also becomes a predicate on the partition columns, so only the
-    partitions of those days are read.
+    With ``partition_pruning`` the time range also becomes a predicate on the partition
+    columns, so only the partitions of those days are read.  That is exact for tables
+    whose partition columns were derived from ``event_time`` (as this library writes
+    them); turn it off for foreign data whose calendar columns may disagree.
     """
-    cond = (date_range_predicate(start, end)
-            & (F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end)))
+    cond = (F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end))
+    if partition_pruning:
+        cond = date_range_predicate(start, end) & cond
     if devices:
         cond = cond & F.col("device_id").isin(*devices)
     if variables:
@@ -205,18 +209,20 @@ def read_rollup(spark: SparkSession, rollup_location: str) -> DataFrame:
 
 
 def reindex_documents(rows: DataFrame, first_day: dt.date, last_day: dt.date,
-                      prefix: str = "iot-data") -> tuple[DataFrame, DataFrame]:
+                      prefix: str = "iot-data",
+                      partition_pruning: bool = True) -> tuple[DataFrame, DataFrame]:
     """Search documents rebuilt from table rows of UTC days ``[first_day, last_day]``.
 
     Returns (documents, rejected): documents carry ``index_name`` (from the UTC date) and
     ``document`` (the reading as JSON, milliseconds, NULL members omitted); rows with
-    NULL device or variable are rejected.
+    NULL device or variable are rejected.  ``partition_pruning`` as in ``scan_readings``.
     """
-    part_date = F.make_date(F.col("year"), F.col("month"), F.col("day"))
     day = utc_date(F.col("event_time"))
-    in_range = (rows.where((part_date >= F.lit(first_day - dt.timedelta(days=1)))
-                           & (part_date <= F.lit(last_day + dt.timedelta(days=1))))
-                .where((day >= F.lit(first_day)) & (day <= F.lit(last_day))))
+    in_range = rows.where((day >= F.lit(first_day)) & (day <= F.lit(last_day)))
+    if partition_pruning:
+        part_date = F.make_date(F.col("year"), F.col("month"), F.col("day"))
+        in_range = in_range.where((part_date >= F.lit(first_day - dt.timedelta(days=1)))
+                                  & (part_date <= F.lit(last_day + dt.timedelta(days=1))))
     ok = F.col("device_id").isNotNull() & F.col("variable_id").isNotNull()
     docs = in_range.where(ok).select(
         F.concat(F.lit(prefix + "-"), F.date_format(day, "yyyy_MM_dd")).alias("index_name"),

@@ -205,6 +205,7 @@ def reindex_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = f"{run_dir(spark, 'reindex')}/indices"
     rows = read_table(spark, data_dir, "lake_readings")
     for _ in range(2):
-        documents, _rejected = lake.reindex_documents(rows, REINDEX_FIRST_DAY, REINDEX_LAST_DAY)
+        documents, _rejected = lake.reindex_documents(rows, REINDEX_FIRST_DAY, REINDEX_LAST_DAY,
+                                                      partition_pruning=False)
         lake.replace_indices(documents, sink)
     return spark.read.parquet(sink).select("index_name", "document")

@@ -31,7 +31,7 @@ def hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature and CO2 rows of 10-12 March 2026, registered as the view ``scan_readings``."""
     result = lake.scan_readings(_lake(spark, data_dir), SCAN_START, SCAN_END,
-                                variables=SCAN_VARIABLES)
+                                variables=SCAN_VARIABLES, partition_pruning=False)
     result.createOrReplaceTempView("scan_readings")
     return result
 
@@ -176,13 +176,12 @@ FROM lake_readings WHERE device_id IS NOT NULL GROUP BY device_id
 """
 
 LATEST_VALUE_SQL = """
-SELECT device_id, variable_id,
-       arg_max(event_time, (event_time, string_val IS NOT NULL, string_val, double_val IS NOT NULL, double_val)) AS event_time,
-       arg_max(string_val, (event_time, string_val IS NOT NULL, string_val, double_val IS NOT NULL, double_val)) AS string_val,
-       arg_max(double_val, (event_time, string_val IS NOT NULL, string_val, double_val IS NOT NULL, double_val)) AS double_val
-FROM lake_readings
-WHERE device_id IS NOT NULL AND variable_id IS NOT NULL AND event_time IS NOT NULL
-GROUP BY device_id, variable_id
+SELECT device_id, variable_id, event_time, string_val, double_val FROM (
+  SELECT *, row_number() OVER (PARTITION BY device_id, variable_id
+         ORDER BY event_time DESC, string_val DESC NULLS LAST, double_val DESC NULLS LAST) AS rn
+  FROM lake_readings
+  WHERE device_id IS NOT NULL AND variable_id IS NOT NULL AND event_time IS NOT NULL)
+WHERE rn = 1
 """
 
 STATUS_VALUE_COUNTS_SQL = """
