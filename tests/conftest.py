@@ -50,9 +50,7 @@ def normalize_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        if math.isinf(v):
-            return v
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -64,6 +62,18 @@ def normalize_value(v):
     return v
 
 
+def _sort_key(row):
+    """Order rows with floats rounded coarsely, so near-equal floats sort together."""
+    return tuple((0, "") if x is None else
+                 (1, float(f"{x:.5g}")) if isinstance(x, float) else (2, repr(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or a == b
+    return a == b
+
+
 def as_multiset(rows) -> Counter:
     return Counter(tuple(normalize_value(x) for x in r) for r in rows)
 
@@ -81,8 +91,14 @@ def duck_rows(data_dir: str, sql: str, tables=("raw_topic", "processed_topic", "
 
 
 def assert_same_rows(actual_rows, expected_rows):
-    a, e = as_multiset(actual_rows), as_multiset(expected_rows)
-    missing, extra = e - a, a - e
-    assert not missing and not extra, (
-        f"{sum(missing.values())} expected rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} unexpected rows, e.g. {list(extra)[:3]}")
+    """Equal as multisets of rows; floats equal within a relative 1e-9."""
+    a = sorted((tuple(normalize_value(x) for x in r) for r in actual_rows), key=_sort_key)
+    e = sorted((tuple(normalize_value(x) for x in r) for r in expected_rows), key=_sort_key)
+    if len(a) == len(e) and all(len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+                                for x, y in zip(a, e)):
+        return
+    ca, ce = Counter(a), Counter(e)
+    missing, extra = ce - ca, ca - ce
+    raise AssertionError(
+        f"{len(a)} rows vs {len(e)} expected; {sum(missing.values())} expected rows missing, "
+        f"e.g. {list(missing)[:3]}; {sum(extra.values())} unexpected rows, e.g. {list(extra)[:3]}")
