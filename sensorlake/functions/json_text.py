@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OBJECT_AS_MAP = "map<string,string>"
@@ -28,14 +28,9 @@ def last_member(entries: Column, name: str) -> Column:
     return F.try_element_at(F.filter(entries, lambda e: e["key"] == F.lit(name)), F.lit(-1))["value"]
 
 
-def json_kind(text: Column) -> Column:
-    """``object``, ``other`` (valid JSON that is not an object) or ``invalid``; NULL for NULL."""
-    is_object = F.from_json(text, OBJECT_AS_MAP).isNotNull()
-    is_other = F.try_parse_json(text).isNotNull() | F.from_json(text, "array<string>").isNotNull()
-    return (F.when(text.isNull(), F.lit(None))
-            .when(is_object, F.lit("object"))
-            .when(is_other, F.lit("other"))
-            .otherwise(F.lit("invalid")))
+def is_json(text: Column) -> Column:
+    """True when the text is one valid JSON value (object, array, string, number, ...)."""
+    return F.try_parse_json(text).isNotNull() | F.from_json(text, "array<string>").isNotNull()
 
 
 def to_json_text(fields: list[Column], timestamp_format: str) -> Column:
@@ -49,3 +44,15 @@ def to_json_text(fields: list[Column], timestamp_format: str) -> Column:
         "timeZone": "UTC",
         "ignoreNullFields": "true",
     })
+
+
+def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns`` computed exactly once per row.
+
+    The optimizer may copy a projected expression into every later filter that refers
+    to it; for a JSON parse that means parsing each message again.  Producing the
+    columns from a one-row generator makes them values that later filters and
+    projections read instead of recomputing.
+    """
+    fields = [c.alias(name) for name, c in columns.items()]
+    return df.select("*", F.inline(F.array(F.struct(*fields))))

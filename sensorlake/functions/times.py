@@ -24,13 +24,10 @@ def parse_iso_instant(text: Column) -> Column:
     without an offset is UTC.  Epoch numbers and other forms Spark's cast would take
     (``2026``, ``2026-03``, zone names) are rejected.
     """
-    date_only = text.rlike(f"^{ISO_DATE}$")
-    zoned = text.rlike(f"{ISO_OFFSET}$") & ~date_only
-    canonical = (F.when(~text.rlike(ISO_INSTANT), F.lit(None))
-                 .when(date_only, F.concat(text, F.lit("T00:00:00Z")))
-                 .when(zoned, text)
-                 .otherwise(F.concat(text, F.lit("Z"))))
-    return F.try_to_timestamp(canonical)
+    suffix = (F.when(F.length(text) == 10, F.lit("T00:00:00Z"))
+              .when(text.rlike(f"{ISO_OFFSET}$"), F.lit(""))
+              .otherwise(F.lit("Z")))
+    return F.try_to_timestamp(F.when(text.rlike(ISO_INSTANT), F.concat(text, suffix)))
 
 
 def _floor_seconds(ts: Column, width: int) -> Column:

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions import last_member, object_entries, parse_iso_instant, payload_text
+from sensorlake.functions import (evaluate_once, last_member, object_entries, parse_iso_instant,
+                                  payload_text)
 
 REQUIRED_FIELDS = ("device_id", "event_time", "variable_id")
 DEFAULT_PREFIX = "iot-data"
@@ -46,8 +47,9 @@ def reject_reason(payload: Column, entries: Column,
 
 def validate_documents(records: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """Per processed record: ``keep``, ``payload`` (value text), ``time_text`` and ``reason``."""
-    parsed = records.select(*keep, payload_text(F.col("value")).alias("payload"))
-    entries = object_entries(F.col("payload"))
+    parsed = evaluate_once(records.select(*keep, payload_text(F.col("value")).alias("payload")),
+                           entries=object_entries(F.col("payload")))
+    entries = F.col("entries")
     return parsed.select(*keep, "payload",
                          last_member(entries, "event_time").alias("time_text"),
                          reject_reason(F.col("payload"), entries).alias("reason"))
@@ -117,8 +119,10 @@ def type_documents(docs: DataFrame) -> DataFrame:
     ``null`` (an absent one stays NULL); event_time is ISO text with its offset applied,
     or a JSON number read as epoch milliseconds; double_val is the JSON number.
     """
-    entries = object_entries(F.col("source"))
-    typed = F.from_json(F.col("source"), "event_time double, double_val double")
+    docs = evaluate_once(docs.select("doc_id", "index_name", "source"),
+                         entries=object_entries(F.col("source")),
+                         typed=F.from_json(F.col("source"), "event_time double, double_val double"))
+    entries, typed = F.col("entries"), F.col("typed")
     time_text = last_member(entries, "event_time")
     double_text = last_member(entries, "double_val")
     millis = F.when(time_text.rlike(r"^-?\d"), F.timestamp_millis(typed["event_time"].try_cast("bigint")))

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions import (json_kind, last_member, lenient_double, object_entries,
-                                  parse_iso_instant, payload_text)
+from sensorlake.functions import (evaluate_once, is_json, last_member, lenient_double,
+                                  object_entries, parse_iso_instant, payload_text)
 
 # Envelope members of a raw message; every other member is a variable.
 RESERVED_KEYS = ("device_id", "timestamp")
@@ -34,20 +34,21 @@ def decode_payload(records: DataFrame, keep: Sequence[str] = POSITION) -> DataFr
 
 
 def with_entries(df: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``entries``: the message's top-level members (NULL unless a JSON object)."""
-    return df.withColumn("entries", object_entries(F.col(payload)))
+    """Add ``entries``: the message's top-level members (NULL unless a JSON object).
+
+    The JSON is parsed once per record, however many later filters use its members.
+    """
+    return evaluate_once(df, entries=object_entries(F.col(payload)))
 
 
-def envelope_columns(entries: Column) -> list[Column]:
-    """``device_id``, ``timestamp_text`` and ``event_time`` from parsed members.
+def envelope_texts(entries: Column) -> list[Column]:
+    """``device_id`` and ``timestamp_text``: the last envelope members' text.
 
     The last occurrence of a member wins; a member spelled otherwise (``Device_ID``)
     is not part of the envelope.
     """
-    timestamp_text = last_member(entries, "timestamp")
     return [last_member(entries, "device_id").alias("device_id"),
-            timestamp_text.alias("timestamp_text"),
-            parse_iso_instant(timestamp_text).alias("event_time")]
+            last_member(entries, "timestamp").alias("timestamp_text")]
 
 
 def variable_entries(entries: Column, reserved: Sequence[str] = RESERVED_KEYS) -> Column:
@@ -58,7 +59,8 @@ def variable_entries(entries: Column, reserved: Sequence[str] = RESERVED_KEYS) -
 def parse_envelope(records: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:
     """One row per record: ``keep``, device_id, timestamp_text, event_time."""
     parsed = with_entries(decode_payload(records, keep))
-    return parsed.select(*keep, *envelope_columns(F.col("entries")))
+    texts = parsed.select(*keep, *envelope_texts(F.col("entries")))
+    return texts.withColumn("event_time", parse_iso_instant(F.col("timestamp_text")))
 
 
 def progress_metrics(payload: Column, entries: Column, device_id: Column,
@@ -82,16 +84,16 @@ def normalize(records: DataFrame, keep: Sequence[str] = POSITION,
     published under that name in the same pass (``DataFrame.observe``).
     """
     parsed = with_entries(decode_payload(records, keep))
+    texts = parsed.select(*keep, "payload", "entries", *envelope_texts(F.col("entries")))
     if observe:
-        env = envelope_columns(F.col("entries"))
-        parsed = parsed.observe(observe, *progress_metrics(F.col("payload"), F.col("entries"),
-                                                           env[0], env[2]))
-    envelope = envelope_columns(F.col("entries"))
-    exploded = parsed.select(
-        *keep, envelope[0], envelope[2],
+        texts = texts.observe(observe, *progress_metrics(
+            F.col("payload"), F.col("entries"), F.col("device_id"),
+            parse_iso_instant(F.col("timestamp_text"))))
+    exploded = texts.select(
+        *keep, "device_id", "timestamp_text",
         F.explode(variable_entries(F.col("entries"))).alias("member"))
     return exploded.select(
-        *keep, "device_id", "event_time",
+        *keep, "device_id", parse_iso_instant(F.col("timestamp_text")).alias("event_time"),
         F.col("member.key").alias("variable_id"),
         F.col("member.value").alias("string_val"),
         lenient_double(F.col("member.value")).alias("double_val"))
@@ -101,8 +103,7 @@ def no_reading_reason(payload: Column, entries: Column) -> Column:
     """Why a record yields no readings (NULL when it yields at least one)."""
     return (F.when(payload.isNull(), F.lit(NULL_VALUE))
             .when(entries.isNull(),
-                  F.when(json_kind(payload) == F.lit("other"), F.lit(NOT_OBJECT))
-                  .otherwise(F.lit(NOT_JSON)))
+                  F.when(is_json(payload), F.lit(NOT_OBJECT)).otherwise(F.lit(NOT_JSON)))
             .when(F.size(variable_entries(entries)) == 0, F.lit(ENVELOPE_ONLY)))
 
 
@@ -113,10 +114,11 @@ def classify_records(records: DataFrame, keep: Sequence[str] = POSITION) -> Data
     """
     parsed = with_entries(decode_payload(records, keep))
     entries = F.col("entries")
-    return parsed.select(
-        *keep, *envelope_columns(entries),
+    texts = parsed.select(
+        *keep, *envelope_texts(entries),
         F.coalesce(F.size(variable_entries(entries)), F.lit(0)).alias("readings"),
         no_reading_reason(F.col("payload"), entries).alias("reason"))
+    return texts.withColumn("event_time", parse_iso_instant(F.col("timestamp_text")))
 
 
 def quarantine(records: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions import parse_iso_instant, payload_text, to_json_text, utc_parts
+from sensorlake.functions import (evaluate_once, parse_iso_instant, payload_text, to_json_text,
+                                  utc_parts)
 from sensorlake.schemas import PROCESSED_JSON, READING_COLUMNS
 
 # Event-time text of processed messages: UTC with milliseconds (the default) or
@@ -38,8 +39,9 @@ def decode_readings(records: DataFrame, keep: Sequence[str] = ("partition", "off
                     payload: str | None = None) -> DataFrame:
     """Processed records to readings; a corrupt record gives an all-NULL row, none dropped."""
     text = F.col(payload) if payload else payload_text(F.col("value"))
-    data = F.from_json(text, PROCESSED_JSON)
-    return records.select(*keep, data.alias("data")).select(
+    parsed = evaluate_once(records.select(*keep, text.alias("_text")),
+                           data=F.from_json(F.col("_text"), PROCESSED_JSON))
+    return parsed.select(
         *keep,
         F.col("data.device_id").alias("device_id"),
         parse_iso_instant(F.col("data.event_time")).alias("event_time"),
