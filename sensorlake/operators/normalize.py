@@ -56,11 +56,15 @@ def variable_entries(entries: Column, reserved: Sequence[str] = RESERVED_KEYS) -
     return F.filter(entries, lambda e: ~e["key"].isin(*reserved))
 
 
+def with_event_time(texts: DataFrame) -> DataFrame:
+    """Add ``event_time`` parsed from ``timestamp_text``, once per record."""
+    return evaluate_once(texts, event_time=parse_iso_instant(F.col("timestamp_text")))
+
+
 def parse_envelope(records: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:
     """One row per record: ``keep``, device_id, timestamp_text, event_time."""
     parsed = with_entries(decode_payload(records, keep))
-    texts = parsed.select(*keep, *envelope_texts(F.col("entries")))
-    return texts.withColumn("event_time", parse_iso_instant(F.col("timestamp_text")))
+    return with_event_time(parsed.select(*keep, *envelope_texts(F.col("entries"))))
 
 
 def progress_metrics(payload: Column, entries: Column, device_id: Column,
@@ -84,16 +88,16 @@ def normalize(records: DataFrame, keep: Sequence[str] = POSITION,
     published under that name in the same pass (``DataFrame.observe``).
     """
     parsed = with_entries(decode_payload(records, keep))
-    texts = parsed.select(*keep, "payload", "entries", *envelope_texts(F.col("entries")))
+    texts = with_event_time(
+        parsed.select(*keep, "payload", "entries", *envelope_texts(F.col("entries"))))
     if observe:
         texts = texts.observe(observe, *progress_metrics(
-            F.col("payload"), F.col("entries"), F.col("device_id"),
-            parse_iso_instant(F.col("timestamp_text"))))
+            F.col("payload"), F.col("entries"), F.col("device_id"), F.col("event_time")))
     exploded = texts.select(
-        *keep, "device_id", "timestamp_text",
+        *keep, "device_id", "event_time",
         F.explode(variable_entries(F.col("entries"))).alias("member"))
     return exploded.select(
-        *keep, "device_id", parse_iso_instant(F.col("timestamp_text")).alias("event_time"),
+        *keep, "device_id", "event_time",
         F.col("member.key").alias("variable_id"),
         F.col("member.value").alias("string_val"),
         lenient_double(F.col("member.value")).alias("double_val"))
@@ -118,7 +122,7 @@ def classify_records(records: DataFrame, keep: Sequence[str] = POSITION) -> Data
         *keep, *envelope_texts(entries),
         F.coalesce(F.size(variable_entries(entries)), F.lit(0)).alias("readings"),
         no_reading_reason(F.col("payload"), entries).alias("reason"))
-    return texts.withColumn("event_time", parse_iso_instant(F.col("timestamp_text")))
+    return with_event_time(texts)
 
 
 def quarantine(records: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:
