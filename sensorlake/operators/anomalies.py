@@ -22,11 +22,17 @@ from sensorlake.functions import is_finite
 IQR_TO_SIGMA = 1.349
 DEFAULT_THRESHOLD = 3.5
 MIN_BASELINE_READINGS = 8
+BASELINE_ACCURACY = 200
 
 
 def learn_baseline(readings: DataFrame, keys: Sequence[str] = ("device_id", "variable_id"),
-                   accuracy: int = 10000) -> DataFrame:
-    """Per series: readings learned from, median, quartiles and robust sigma."""
+                   accuracy: int = BASELINE_ACCURACY) -> DataFrame:
+    """Per series: readings learned from, median and robust sigma.
+
+    ``accuracy`` sizes each series' quantile sketch (rank error about 1/accuracy); a
+    small sketch keeps the aggregation state per series small when there are millions
+    of series.
+    """
     q = F.percentile_approx("double_val", [0.25, 0.5, 0.75], accuracy)
     return (readings.where(F.col("device_id").isNotNull() & F.col("variable_id").isNotNull()
                            & is_finite(F.col("double_val")))

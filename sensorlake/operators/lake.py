@@ -137,7 +137,7 @@ def compact(spark: SparkSession, location: str, days: Sequence[dt.date],
     staging = staging or f"{location.rstrip('/')}/_compaction"
     part_filter = _day_filter(days)
     source = spark.read.schema(TABLE).parquet(location).where(part_filter)
-    files_before = source.select(F.input_file_name()).distinct().count()
+    files_before = _data_files(spark, location, days)
     rows_before = source.count()
     if rows_before == 0:
         return {"rows": 0, "files_before": files_before, "files_after": 0}
@@ -157,23 +157,31 @@ def compact(spark: SparkSession, location: str, days: Sequence[dt.date],
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", rows_per_file).option("compression", "zstd")
      .partitionBy(*PARTITION_COLUMNS).parquet(location))
-    after = spark.read.schema(TABLE).parquet(location).where(part_filter)
     return {"rows": rows_before, "files_before": files_before,
-            "files_after": after.select(F.input_file_name()).distinct().count()}
+            "files_after": _data_files(spark, location, days)}
 
 
-def _folder_bytes(spark: SparkSession, location: str, days: Sequence[dt.date]) -> int:
-    """Bytes of data files in the chosen day partitions (Hadoop file system listing)."""
+def _day_paths(spark: SparkSession, location: str, days: Sequence[dt.date]):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
     for d in days:
         path = jvm.org.apache.hadoop.fs.Path(
             f"{location.rstrip('/')}/year={d.year}/month={d.month}/day={d.day}")
         fs = path.getFileSystem(conf)
         if fs.exists(path):
-            total += fs.getContentSummary(path).getLength()
-    return total
+            yield fs, path
+
+
+def _data_files(spark: SparkSession, location: str, days: Sequence[dt.date]) -> int:
+    """Data files in the chosen day partitions, from a file system listing."""
+    return sum(1 for fs, path in _day_paths(spark, location, days)
+               for status in fs.listStatus(path)
+               if status.isFile() and not status.getPath().getName().startswith(("_", ".")))
+
+
+def _folder_bytes(spark: SparkSession, location: str, days: Sequence[dt.date]) -> int:
+    """Bytes of data files in the chosen day partitions, from a file system listing."""
+    return sum(fs.getContentSummary(path).getLength() for fs, path in _day_paths(spark, location, days))
 
 
 def daily_rollup(readings: DataFrame) -> DataFrame:

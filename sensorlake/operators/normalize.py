@@ -93,14 +93,29 @@ def normalize(records: DataFrame, keep: Sequence[str] = POSITION,
     if observe:
         texts = texts.observe(observe, *progress_metrics(
             F.col("payload"), F.col("entries"), F.col("device_id"), F.col("event_time")))
-    exploded = texts.select(
-        *keep, "device_id", "event_time",
-        F.explode(variable_entries(F.col("entries"))).alias("member"))
-    return exploded.select(
-        *keep, "device_id", "event_time",
-        F.col("member.key").alias("variable_id"),
-        F.col("member.value").alias("string_val"),
-        lenient_double(F.col("member.value")).alias("double_val"))
+    unpivoted = unpivot_variables(texts.select(*keep, "device_id", "event_time", "entries"))
+    return with_double_val(unpivoted)
+
+
+def drop_reserved(entries: Column, keys: Sequence[str] = RESERVED_KEYS) -> Column:
+    """The members of ``entries`` other than ``keys`` (exact, case-sensitive names)."""
+    return variable_entries(entries, keys)
+
+
+def unpivot_variables(df: DataFrame, entries: str = "entries") -> DataFrame:
+    """One row per variable member: the other columns plus variable_id and string_val.
+
+    A NULL or empty member list emits no rows (``explode``, not ``explode_outer``).
+    """
+    others = [c for c in df.columns if c != entries]
+    exploded = df.select(*others, F.explode(drop_reserved(F.col(entries))).alias("member"))
+    return exploded.select(*others, F.col("member.key").alias("variable_id"),
+                           F.col("member.value").alias("string_val"))
+
+
+def with_double_val(df: DataFrame) -> DataFrame:
+    """Add ``double_val``: the number ``string_val`` spells, else NULL."""
+    return df.withColumn("double_val", lenient_double(F.col("string_val")))
 
 
 def no_reading_reason(payload: Column, entries: Column) -> Column:
