@@ -182,7 +182,7 @@ def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     pin_utc(spark)
     location = f"{run_dir(spark, 'compact')}/table"
     rows = read_table(spark, data_dir, "lake_readings").select(*[f.name for f in TABLE.fields])
-    (rows.repartition(16).write.option("maxRecordsPerFile", 50)
+    (rows.repartition(16).write.option("maxRecordsPerFile", 500)
      .partitionBy("year", "month", "day").parquet(location))
     lake.compact(spark, location, list(COMPACT_DAYS), COMPACT_TARGET_BYTES)
     return spark.read.schema(TABLE).parquet(location).select(*[f.name for f in TABLE.fields])

@@ -15,6 +15,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.operators.documents import with_request_ids
+
 
 class BulkClient(Protocol):
     """A search-service client: ``bulk(lines)`` sends one NDJSON request, returns errors."""
@@ -35,17 +37,21 @@ def write_bulk_files(actions: DataFrame, sink: FileIndexSink, batch_id: int = 0,
     """Write bulk action/source pairs of one batch, replacing that batch's earlier output.
 
     Folders are ``index_name=<index>/batch=<id>``; a dynamic partition overwrite replaces
-    only the folders this batch writes.  A write error raises, failing the batch.
+    only the folders this batch writes.  In ``ndjson`` format every file is one bulk
+    request body of at most ``max_batch`` documents, ready to post as is; in ``parquet``
+    format the documents are stored queryable, with the ``request_id`` of the bulk
+    request each belongs to.  A write error raises, failing the batch.
     """
     with_batch = actions.withColumn("batch", F.lit(int(batch_id)))
     writer_df = (with_batch.select(F.concat_ws("\n", "action", "source").alias("value"),
                                    "index_name", "batch")
                  if sink.file_format == "ndjson"
-                 else with_batch.select(*extra_cols, "action", "source", "index_name", "batch"))
+                 else with_request_ids(with_batch, sink.max_batch).select(
+                     *extra_cols, "request_id", "action", "source", "index_name", "batch"))
     writer = (writer_df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .option("maxRecordsPerFile", sink.max_batch).partitionBy("index_name", "batch"))
+              .partitionBy("index_name", "batch"))
     if sink.file_format == "ndjson":
-        writer.text(sink.path)
+        writer.option("maxRecordsPerFile", sink.max_batch).text(sink.path)
     else:
         writer.parquet(sink.path)
 

@@ -200,3 +200,34 @@ def test_reindex_replaces_content(spark, sf001):
         doc = json.loads(g.document)
         assert g.index_name == "iot-data-" + doc["event_time"][:10].replace("-", "_")
         assert doc["event_time"].endswith("Z") and len(doc["event_time"]) == 24
+
+
+def test_index_store_requests_respect_the_cap(spark, sf001):
+    run = run_dir(spark, "test-requests")
+    sink = FileIndexSink(f"{run}/indices", max_batch=100, file_format="parquet")
+    source = TopicSource("processed", path=f"{sf001}/processed_topic.parque[t]")
+    q = stream_jobs.index_job(spark, source, sink, f"{run}/ck", trigger=ONCE, rejects=f"{run}/rejects")
+    q.awaitTermination()
+    sizes = spark.read.parquet(sink.path).groupBy("batch", "request_id").count().collect()
+    assert sizes and all(1 <= r["count"] <= 100 for r in sizes)
+
+
+def test_progress_listener_sees_batches(spark, sf001):
+    import time
+    from sensorlake.streaming.listener import ProgressListener
+    listener = ProgressListener()
+    spark.streams.addListener(listener)
+    try:
+        run = run_dir(spark, "test-listener")
+        source = TopicSource("raw", path=f"{sf001}/raw_topic.parque[t]")
+        q = stream_jobs.normalize_job(spark, source, TopicSink("out", path=f"{run}/out"),
+                                      f"{run}/ck", trigger=ONCE)
+        q.awaitTermination()
+        deadline = time.time() + 30
+        while time.time() < deadline and not listener.terminated:
+            time.sleep(0.5)
+        assert listener.terminated and listener.terminated[-1][1] is None
+        names = {name for _, _, m in listener.observed for name in m}
+        assert stream_jobs.NORMALIZE_METRICS in names
+    finally:
+        spark.streams.removeListener(listener)
