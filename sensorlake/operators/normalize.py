@@ -67,10 +67,18 @@ def parse_envelope(records: DataFrame, keep: Sequence[str] = POSITION) -> DataFr
     return with_event_time(parsed.select(*keep, *envelope_texts(F.col("entries"))))
 
 
+def reading_count(entries: Column) -> Column:
+    """Readings a record yields: its variable members, 0 when it is not an object.
+
+    Written without relying on ``size(NULL)``, which is -1 when ANSI mode is off.
+    """
+    return F.when(entries.isNull(), F.lit(0)).otherwise(F.size(variable_entries(entries)))
+
+
 def progress_metrics(payload: Column, entries: Column, device_id: Column,
                      event_time: Column) -> list[Column]:
     """Per-record counters a normalize run reports, as aggregate expressions."""
-    n = F.coalesce(F.size(variable_entries(entries)), F.lit(0))
+    n = reading_count(entries)
     return [F.count(F.lit(1)).alias("records"),
             F.count(F.when(n == 0, 1)).alias("quarantined"),
             F.sum(n).alias("readings"),
@@ -135,7 +143,7 @@ def classify_records(records: DataFrame, keep: Sequence[str] = POSITION) -> Data
     entries = F.col("entries")
     texts = parsed.select(
         *keep, *envelope_texts(entries),
-        F.coalesce(F.size(variable_entries(entries)), F.lit(0)).alias("readings"),
+        reading_count(entries).alias("readings"),
         no_reading_reason(F.col("payload"), entries).alias("reason"))
     return with_event_time(texts)
 

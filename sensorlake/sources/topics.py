@@ -39,18 +39,25 @@ class TopicSink:
     options: dict = field(default_factory=dict)
 
 
+def kafka_options(source: TopicSource, streaming: bool = True) -> dict:
+    """Reader options for a Kafka topic source.
+
+    No consumer group is set unless asked for, so every query tracks its own offsets
+    in its checkpoint; a batch read starts from the earliest offsets.
+    """
+    options = {"kafka.bootstrap.servers": source.bootstrap_servers, "subscribe": source.topic,
+               "startingOffsets": source.starting_offsets if streaming else "earliest"}
+    if source.group_id:
+        options["kafka.group.id"] = source.group_id
+    options.update(source.options)
+    return options
+
+
 def read_topic(spark: SparkSession, source: TopicSource, streaming: bool = True) -> DataFrame:
     """Topic records ``key, value, topic, partition, offset, timestamp, timestampType``."""
     reader = spark.readStream if streaming else spark.read
     if source.bootstrap_servers:
-        reader = (reader.format("kafka")
-                  .option("kafka.bootstrap.servers", source.bootstrap_servers)
-                  .option("subscribe", source.topic))
-        if source.group_id:
-            reader = reader.option("kafka.group.id", source.group_id)
-        if streaming:
-            reader = reader.option("startingOffsets", source.starting_offsets)
-        return reader.options(**source.options).load()
+        return reader.format("kafka").options(**kafka_options(source, streaming)).load()
     if not source.path:
         raise ValueError("a topic source needs bootstrap servers or a path")
     return reader.schema(TOPIC_RECORD).options(**source.options).parquet(source.path)
