@@ -9,6 +9,7 @@ writers, so pruning, file sizing and commits are Spark's.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,10 +132,12 @@ def compact(spark: SparkSession, location: str, days: Sequence[dt.date],
     The days are copied to ``staging`` with one writer per day and as many rows per
     file as the target size allows; the copy is checked against the table and then
     swapped in with a dynamic partition overwrite, which replaces only those days.
-    If rows were appended to those days meanwhile, the swap is refused.
+    If rows were appended to those days meanwhile, the swap is refused.  A staging
+    folder the call made itself is removed afterwards; one passed in is left as is.
     Returns the row count and the days' file counts before and after.
     """
-    staging = staging or f"{location.rstrip('/')}/_compaction"
+    own_staging = staging is None
+    staging = staging or f"{location.rstrip('/')}/_compaction/{uuid.uuid4().hex}"
     part_filter = _day_filter(days)
     source = spark.read.schema(TABLE).parquet(location).where(part_filter)
     files_before = _data_files(spark, location, days)
@@ -145,7 +148,7 @@ def compact(spark: SparkSession, location: str, days: Sequence[dt.date],
     bytes_per_row = max(1.0, size_bytes / rows_before)
     rows_per_file = max(1, int(target_file_bytes / bytes_per_row))
     (source.repartition(*PARTITION_COLUMNS)
-     .write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
+     .write.option("maxRecordsPerFile", rows_per_file)
      .option("compression", "zstd").partitionBy(*PARTITION_COLUMNS).parquet(staging))
     staged = spark.read.schema(TABLE).parquet(staging)
     staged_rows = staged.count()
@@ -157,10 +160,19 @@ def compact(spark: SparkSession, location: str, days: Sequence[dt.date],
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", rows_per_file).option("compression", "zstd")
      .partitionBy(*PARTITION_COLUMNS).parquet(location))
+    if own_staging:
+        _remove_own_folder(spark, staging)
     return {"rows": rows_before, "files_before": files_before,
             "files_after": _data_files(spark, location, days)}
 
 
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this module created earlier in the same call."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def _day_paths(spark: SparkSession, location: str, days: Sequence[dt.date]):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -208,8 +220,11 @@ def refresh_rollup(spark: SparkSession, readings: DataFrame, new_rows: DataFrame
 
 
 def write_rollup(readings: DataFrame, rollup_location: str) -> None:
-    """Write the full daily rollup of ``readings``, partitioned by day."""
-    daily_rollup(readings).write.mode("overwrite").partitionBy("rollup_day").parquet(rollup_location)
+    """Build the daily rollup of ``readings`` in a new folder, partitioned by day.
+
+    Refuses to write over an existing folder; use :func:`refresh_rollup` to update one.
+    """
+    daily_rollup(readings).write.mode("error").partitionBy("rollup_day").parquet(rollup_location)
 
 
 def read_rollup(spark: SparkSession, rollup_location: str) -> DataFrame:

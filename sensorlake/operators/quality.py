@@ -55,8 +55,8 @@ def progress_counts(records: DataFrame) -> DataFrame:
         F.coalesce("null_time", F.lit(0)).cast("bigint").alias("readings_null_time"))
 
 
-def _delays(records: DataFrame) -> DataFrame:
-    env = parse_envelope(records, keep=("timestamp",))
+def _delays(records: DataFrame, keep: tuple = ()) -> DataFrame:
+    env = parse_envelope(records, keep=("timestamp", *keep))
     return env.where(F.col("event_time").isNotNull()).withColumn(
         "delay", seconds_between(F.col("timestamp"), F.col("event_time")))
 
@@ -165,3 +165,15 @@ def variable_case_conflicts(readings: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list("variable_id")).alias("spellings"),
                  F.sum("n").alias("readings"))
             .where(F.size("spellings") >= 2))
+
+
+def partition_lag_percentiles(records: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per topic partition: messages with a parsable time and their approximate median and
+    99th percentile delay from measurement to arrival, to find a lagging producer or
+    partition."""
+    q = F.percentile_approx("delay", [0.5, 0.99], accuracy)
+    return (_delays(records, keep=("topic", "partition"))
+            .groupBy("topic", "partition")
+            .agg(F.count(F.lit(1)).alias("messages"), q.alias("q"))
+            .select("topic", "partition", "messages", F.col("q")[0].alias("p50_delay"),
+                    F.col("q")[1].alias("p99_delay")))

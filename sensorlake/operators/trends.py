@@ -165,3 +165,18 @@ def top_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int,
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= k)
+
+
+def flatline_hours(readings: DataFrame, min_readings: int = 3) -> DataFrame:
+    """Hours in which a sensor repeated one value: a symptom of a stuck or frozen sensor.
+
+    Per device, variable and UTC hour with at least ``min_readings`` finite readings,
+    all equal: bucket_start, readings and the repeated value.
+    """
+    return (readings.where(F.col("device_id").isNotNull() & F.col("variable_id").isNotNull()
+                           & F.col("event_time").isNotNull() & is_finite(F.col("double_val")))
+            .groupBy("device_id", "variable_id", utc_hour_start(F.col("event_time")).alias("bucket_start"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.min("double_val").alias("value"),
+                 F.max("double_val").alias("_max"))
+            .where((F.col("readings") >= F.lit(min_readings)) & (F.col("value") == F.col("_max")))
+            .drop("_max"))

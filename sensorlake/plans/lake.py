@@ -116,6 +116,11 @@ def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.range_violations(_lake(spark, data_dir))
 
 
+def flatline_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device hours in which a sensor repeated one value at least three times."""
+    return trends.flatline_hours(_lake(spark, data_dir), 3)
+
+
 # Reference SQL (DuckDB) over the tables registered as views under their names.
 # Timestamps are compared as UTC instants; means are summed in a fixed order.
 _TREND_AGGS = """count(*) AS n, count(double_val) AS n_numeric,
@@ -228,3 +233,12 @@ SELECT a.device_id, a.variable_id, a.event_time, a.double_val,
           AND b.event_time > a.event_time - INTERVAL 1 HOUR AND b.event_time <= a.event_time) AS mean_1h
 FROM s a
 """
+
+FLATLINE_HOURS_SQL = """
+SELECT device_id, variable_id, time_bucket(INTERVAL 1 HOUR, event_time) AS bucket_start,
+       count(*) AS readings, min(double_val) AS value
+FROM lake_readings
+WHERE device_id IS NOT NULL AND variable_id IS NOT NULL AND event_time IS NOT NULL
+  AND isfinite(double_val)
+GROUP BY ALL HAVING count(*) >= 3 AND min(double_val) = max(double_val)
+"""

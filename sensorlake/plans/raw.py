@@ -91,6 +91,11 @@ def topic_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                                          read_table(spark, data_dir, "processed_topic"))
 
 
+def partition_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 99th percentile delay per raw topic partition."""
+    return quality.partition_lag_percentiles(_raw(spark, data_dir))
+
+
 # Reference SQL (DuckDB) over the tables registered as views under their names.
 TOPIC_PARTITION_STATS_SQL = """
 SELECT topic, "partition", count(*) AS records,

@@ -49,13 +49,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job output.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Only
-    when neither is set, as in local tests, a fresh local folder is made and
-    registered as the checkpoint folder.
+    when neither is set on a local master, as in tests, a fresh local folder is made
+    and registered as the checkpoint folder; on a cluster that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="sensorlake-")
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")

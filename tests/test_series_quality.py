@@ -256,3 +256,17 @@ def test_variable_case_conflicts(spark, data_root, folder):
     assert_same_rows(processed.variable_case_conflicts(spark, data_dir).collect(),
                      [(k, sorted(v[0], key=lambda s: s.encode()), v[1])
                       for k, v in names.items() if len(v[0]) >= 2])
+
+
+def test_partition_lag_percentiles_within_bounds(spark, sf001):
+    delays = defaultdict(list)
+    for r in spark.read.parquet(f"{sf001}/raw_topic.parquet").collect():
+        _, _, t = bf.envelope_record(r.value)
+        if t is not None:
+            delays[(r.topic, r.partition)].append((r.timestamp - t).total_seconds())
+    got = raw.partition_lag_percentiles(spark, sf001).collect()
+    assert {(g.topic, g.partition) for g in got} == set(delays)
+    for g in got:
+        d = delays[(g.topic, g.partition)]
+        assert g.messages == len(d)
+        assert _rank_ok(d, 0.5, g.p50_delay) and _rank_ok(d, 0.99, g.p99_delay)
