@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from conftest import assert_same_rows
+from row_compare import assert_same_rows
 from sensorlake.operators import anomalies, lake
 from sensorlake.plans import index, lake as lake_plans, raw
 from sensorlake.schemas import TABLE

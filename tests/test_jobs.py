@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute_force as bf
-from conftest import assert_same_rows
+from row_compare import assert_same_rows
 from sensorlake.operators import lake as lake_ops
 from sensorlake.operators import normalize as norm
 from sensorlake.operators import trends, wire

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 import brute_force as bf
-from conftest import assert_same_rows
+from row_compare import assert_same_rows
 from sensorlake.operators import normalize as norm
 from sensorlake.plans import raw
 from sensorlake.schemas import TOPIC_RECORD

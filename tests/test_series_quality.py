@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 
 import brute_force as bf
-from conftest import assert_same_rows
+from row_compare import assert_same_rows
 from sensorlake.operators import series
 from sensorlake.plans import lake, processed, raw
 from sensorlake.schemas import TABLE

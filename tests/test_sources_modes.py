@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from row_compare import assert_same_rows
 from sensorlake.operators import documents as docs
 from sensorlake.operators import lake
 from sensorlake.plans import index, lake as lake_plans, processed, raw

@@ -8,7 +8,7 @@ import json
 import pytest
 
 import brute_force as bf
-from conftest import assert_same_rows
+from row_compare import assert_same_rows
 from sensorlake.operators import documents as docs
 from sensorlake.operators import wire
 from sensorlake.plans import index, jobs, processed, raw
