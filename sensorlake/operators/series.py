@@ -65,12 +65,10 @@ def state_changes(readings: DataFrame, variable: str = "door") -> DataFrame:
                 .agg(F.max_by("string_val", F.struct("event_time", "string_val")).alias("last_state")))
     by_seg = Window.partitionBy("device_id").orderBy("seg")
     carry = seg_last.select("device_id", "seg", F.lag("last_state").over(by_seg).alias("carry"))
-    firsts = (rows.where(F.col("prev").isNull()).drop("prev")
-              .join(carry, ["device_id", "seg"], "left")
-              .withColumnRenamed("carry", "prev"))
-    others = rows.where(F.col("prev").isNotNull())
-    both = others.unionByName(firsts.select(*others.columns))
-    return (both.where(F.col("prev").isNotNull() & (F.col("prev") != F.col("string_val")))
+    # rows are already partitioned by (device, segment); only the small carry table moves
+    stitched = rows.join(carry, ["device_id", "seg"], "left").withColumn(
+        "prev", F.coalesce(F.col("prev"), F.col("carry")))
+    return (stitched.where(F.col("prev").isNotNull() & (F.col("prev") != F.col("string_val")))
             .select("device_id", "event_time", F.col("prev").alias("from_state"),
                     F.col("string_val").alias("to_state")))
 
