@@ -53,16 +53,27 @@ def shared_dir(spark: SparkSession) -> str:
     and registered as the checkpoint folder; on a cluster that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = _context(spark)
+    if not configured and context is not None:
+        configured = context.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        if not spark.sparkContext.master.startswith("local"):
+        master = context.master if context is not None else spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="sensorlake-")
-        spark.sparkContext.setCheckpointDir(configured)
+        if context is not None:
+            context.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where the session has none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/sensorlake/{label}-{uuid.uuid4().hex[:12]}"

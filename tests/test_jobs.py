@@ -58,12 +58,13 @@ def test_stream_restart_adds_only_new_rows(spark, sf001):
         q.awaitTermination()
         counts.append(observed_totals(q, stream_jobs.NORMALIZE_METRICS))
         # running again on the same checkpoint without new input adds nothing
-    before = read_file_topic(spark, sink.path).count()
+    before = read_file_topic(spark, sink.path).collect()
     q = stream_jobs.normalize_job(spark, source, sink, f"{run}/ck", trigger=ONCE)
     q.awaitTermination()
-    assert read_file_topic(spark, sink.path).count() == before
-    expected = raw.normalize_readings(spark, sf001).count()
-    assert before == expected
+    assert read_file_topic(spark, sink.path).count() == len(before)
+    batch = wire.encode_readings(norm.normalize(spark.read.parquet(f"{sf001}/raw_topic.parquet"),
+                                                keep=()), "ms").collect()
+    assert_same_rows([(r.key, r.value) for r in before], [(r.key, r.value) for r in batch])
     (total,) = raw.progress_counts(spark, sf001).collect()
     assert sum(c.get("readings", 0) for c in counts) == total.readings
     assert sum(c.get("records", 0) for c in counts) == total.records
@@ -231,3 +232,40 @@ def test_progress_listener_sees_batches(spark, sf001):
         assert stream_jobs.NORMALIZE_METRICS in names
     finally:
         spark.streams.removeListener(listener)
+
+
+def test_table_ingest_restart_appends_each_record_once(spark, sf001):
+    run = run_dir(spark, "test-lake-restart")
+    pieces = _split_topic(spark, f"{sf001}/processed_topic.parquet", f"{run}/pieces", 3)
+    topic = f"{run}/topic"
+    os.makedirs(topic)
+    table = "iot.restart_" + os.path.basename(run).replace("-", "_")
+    source = TopicSource("processed", path=topic)
+    for piece in pieces + [None]:
+        if piece:
+            for f in glob.glob(f"{piece}/*.parquet"):
+                os.link(f, f"{topic}/{os.path.basename(piece)}-{os.path.basename(f)}")
+        q = stream_jobs.lake_job(spark, source, table, f"{run}/ck", trigger=ONCE, location=f"{run}/table")
+        q.awaitTermination()
+    got = lake_ops.read_rows(spark, table).collect()
+    assert_same_rows(got, processed.decode_processed(spark, sf001).select(*TABLE_COLUMNS).collect())
+
+
+def test_fanout_run_raises_when_one_query_fails(spark, sf001):
+    run = run_dir(spark, "test-fanout-fail")
+    table = "iot.fanfail_" + os.path.basename(run).replace("-", "_")
+    source = TopicSource("processed", path=f"{sf001}/processed_topic.parque[t]")
+
+    class FailingClient:
+        """A bulk client that rejects every request (made up for the test)."""
+
+        def bulk(self, lines):
+            return ["simulated outage"]
+
+    table_q = stream_jobs.lake_job(spark, source, table, f"{run}/table-ck", trigger=ONCE,
+                                   location=f"{run}/table")
+    index_q = stream_jobs.index_job(spark, source, None, f"{run}/index-ck", trigger=ONCE,
+                                    client_factory=FailingClient)
+    with pytest.raises(Exception, match="simulated outage|bulk request failed"):
+        stream_jobs.run_all([index_q, table_q])
+    assert not index_q.isActive and not table_q.isActive
