@@ -116,11 +116,30 @@ def device_id_variants(records: DataFrame) -> DataFrame:
             .where(F.size("spellings") >= 2))
 
 
+def repeated_values(df: DataFrame, value: str, keys: tuple = ()) -> DataFrame:
+    """Rows of ``df`` whose ``value`` (bytes or text, within ``keys``) occurs more than once.
+
+    Copies are usually few, so the full values should not cross the network: first
+    only a SHA-256 digest and the length of each value are shuffled (with map-side
+    partial counts) to find candidate groups; the rows of those groups are then picked
+    with a semi-join, which adaptive execution broadcasts when the candidates are small.
+    Callers group the candidates by the exact value, so results stay byte-exact.
+    """
+    keyed = df.withColumn("_digest", F.sha2(F.col(value).cast("binary"), 256)) \
+              .withColumn("_length", F.length(F.col(value)))
+    group = [*keys, "_digest", "_length"]
+    repeated = (keyed.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") >= 2).select(*group))
+    return keyed.join(repeated, group, "left_semi").drop("_digest", "_length")
+
+
 def duplicate_payloads(records: DataFrame) -> DataFrame:
     """Raw messages sent more than once (byte-identical values): the first copy's
     position, the number of copies and the arrival span in seconds."""
     first = F.min(F.struct("timestamp", "partition", "offset"))
-    return (records.where(F.col("value").isNotNull() & (F.length("value") > 0))
+    valid = records.where(F.col("value").isNotNull() & (F.length("value") > 0)).select(
+        "value", "timestamp", "partition", "offset")
+    return (repeated_values(valid, "value")
             .groupBy("value")
             .agg(F.count(F.lit(1)).alias("copies"), first.alias("first"),
                  F.max("timestamp").alias("last_arrival"))

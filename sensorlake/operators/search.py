@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions import utc_date
+from sensorlake.operators.quality import repeated_values
 from sensorlake.operators.trends import top_per_group
 
 
@@ -71,8 +72,14 @@ def index_day_counts(documents: DataFrame) -> DataFrame:
 
 
 def index_duplicates(stored: DataFrame) -> DataFrame:
-    """Groups of stored documents with the same index and byte-identical source."""
-    return (stored.groupBy("index_name", "source")
+    """Groups of stored documents with the same index and byte-identical source.
+
+    Candidate groups are found from source digests first, so only repeated documents
+    are shuffled with their full text.
+    """
+    candidates = repeated_values(stored.select("doc_id", "index_name", "source"), "source",
+                                 keys=("index_name",))
+    return (candidates.groupBy("index_name", "source")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.array_sort(F.collect_list("doc_id")).alias("doc_ids"))
             .where(F.col("copies") >= 2))
