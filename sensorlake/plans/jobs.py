@@ -76,7 +76,7 @@ def _index_run(spark: SparkSession, data_dir: str, run: str):
 
 def _index_result(spark: SparkSession, sink: FileIndexSink, rejects: str) -> DataFrame:
     indexed = spark.read.parquet(sink.path).select(
-        "partition", "offset", "index_name", F.col("source").alias("document"),
+        "partition", "offset", "index_name", "document",
         F.lit(None).cast("string").alias("reason"))
     rejected = spark.read.parquet(rejects).select(
         "partition", "offset", F.lit(None).cast("string").alias("index_name"),

@@ -33,7 +33,7 @@ class FileIndexSink:
 
 
 def write_bulk_files(actions: DataFrame, sink: FileIndexSink, batch_id: int = 0,
-                     extra_cols: Iterable[str] = ()) -> None:
+                     extra_cols: Iterable = ()) -> None:
     """Write bulk action/source pairs of one batch, replacing that batch's earlier output.
 
     Folders are ``index_name=<index>/batch=<id>``; a dynamic partition overwrite replaces

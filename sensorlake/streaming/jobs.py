@@ -90,11 +90,13 @@ def index_batch(batch: DataFrame, batch_id: int, sink: FileIndexSink | None, rej
     validated = docs.validate_documents(batch).persist()
     try:
         accepted, rejected = docs.split_valid(validated)
-        actions = docs.to_bulk_actions(docs.with_index_name(accepted, prefix))
+        actions = docs.to_bulk_actions(docs.with_index_name(accepted, prefix),
+                                       keep=("partition", "offset", "payload"))
         if client_factory is not None:
             post_bulk(actions, client_factory, sink.max_batch if sink else docs.MAX_BATCH)
         if sink is not None:
-            write_bulk_files(actions, sink, batch_id, extra_cols=("partition", "offset"))
+            document = F.col("payload").alias("document")
+            write_bulk_files(actions, sink, batch_id, extra_cols=("partition", "offset", document))
         if rejects:
             (rejected.select("partition", "offset", "reason").write.mode("overwrite")
              .parquet(f"{rejects.rstrip('/')}/batch={int(batch_id)}"))

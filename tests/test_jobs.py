@@ -91,7 +91,7 @@ def test_index_stream_laws(spark, sf001):
     for r in out:
         assert (r.reason is None) == (r.index_name is not None)
         if r.reason is None:
-            assert r.document == records[(r.partition, r.offset)].replace("\n", "").replace("\r", "")
+            assert r.document == records[(r.partition, r.offset)]
 
 
 def test_fanout_laws(spark, sf001):
