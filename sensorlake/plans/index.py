@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import documents as docs
 from sensorlake.operators import search
-from sensorlake.session import pin_utc, read_table
+from sensorlake.session import pin_utc, read_messages
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(pin_utc(spark), data_dir, "index_docs")
+    return read_messages(pin_utc(spark), data_dir, "index_docs")
 
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:

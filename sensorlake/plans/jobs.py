@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sensorlake.operators import documents as docs
 from sensorlake.operators import lake, normalize as norm, wire
 from sensorlake.schemas import TABLE
-from sensorlake.session import pin_utc, read_table, run_dir, table_path
+from sensorlake.session import pin_utc, read_messages, read_table, run_dir, table_path
 from sensorlake.sources.index_sink import FileIndexSink
 from sensorlake.sources.topics import (TopicSink, TopicSource, file_topic_path, read_file_topic,
                                        read_topic, write_topic)
@@ -172,7 +172,7 @@ def append_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _table_name("telemetry")
     lake.ensure_table(spark, table, location=f"{run}/table")
     lake.append_rows(read_table(spark, data_dir, "lake_readings"), table)
-    lake.append_rows(wire.decode_to_table_rows(read_table(spark, data_dir, "processed_topic"),
+    lake.append_rows(wire.decode_to_table_rows(read_messages(spark, data_dir, "processed_topic"),
                                                keep=()), table)
     return lake.read_rows(spark, table)
 
@@ -194,7 +194,7 @@ def rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     rollup = f"{run_dir(spark, 'rollup')}/rollup"
     base = read_table(spark, data_dir, "lake_readings")
     lake.write_rollup(base, rollup)
-    new_rows = wire.decode_to_table_rows(read_table(spark, data_dir, "processed_topic"), keep=())
+    new_rows = wire.decode_to_table_rows(read_messages(spark, data_dir, "processed_topic"), keep=())
     lake.refresh_rollup(spark, base.unionByName(new_rows), new_rows, rollup)
     return lake.read_rollup(spark, rollup)
 

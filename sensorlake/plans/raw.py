@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import normalize as norm
 from sensorlake.operators import quality, trends, wire
-from sensorlake.session import pin_utc, read_table
+from sensorlake.session import pin_utc, read_messages, read_table
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(pin_utc(spark), data_dir, "raw_topic")
+    return read_messages(pin_utc(spark), data_dir, "raw_topic")
 
 
 def normalize_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,3 +96,27 @@ def local_path(path: str) -> str:
 
 def exists(path: str) -> bool:
     return os.path.exists(local_path(path))
+
+
+def spread_small_input(df):
+    """Spread an input over all cores when it has fewer splits than cores.
+
+    Parsing JSON costs far more CPU than moving its bytes once, so an input held in few
+    files (or one row group) is repartitioned round-robin before parsing.  Inputs that
+    already have a split per core -- any large table -- are returned unchanged, so no
+    shuffle is added at scale.
+    """
+    context = _context(df.sparkSession)
+    if context is None:
+        return df
+    cores = context.defaultParallelism
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
+
+
+def read_messages(spark: SparkSession, data_dir: str, name: str):
+    """Read a table of JSON messages, spread over all cores if it has few splits."""
+    return spread_small_input(read_table(spark, data_dir, name))

@@ -113,5 +113,15 @@ def test_quarantine_law(spark, sf001):
 
 
 def test_normalize_plan_has_no_shuffle_or_python(spark, sf001):
-    plan = raw.normalize_readings(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    readings = norm.normalize(spark.read.parquet(f"{sf001}/raw_topic.parquet"))
+    plan = readings._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan and "BatchEval" not in plan
+
+
+def test_small_inputs_are_spread_and_large_ones_left_alone(spark, sf001):
+    from sensorlake.session import spread_small_input
+    one_split = spark.read.parquet(f"{sf001}/raw_topic.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    assert spread_small_input(one_split).rdd.getNumPartitions() == cores
+    many = one_split.repartition(cores * 2)
+    assert spread_small_input(many) is many
