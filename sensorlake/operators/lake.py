@@ -15,10 +15,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions import utc_date
+from sensorlake.functions import to_json_text, utc_date
 from sensorlake.operators.trends import TREND_COLUMNS, trend
 from sensorlake.operators.wire import TIME_FORMATS, with_date_parts
-from sensorlake.functions import to_json_text
 from sensorlake.schemas import PARTITION_COLUMNS, READING_COLUMNS, TABLE, TABLE_COLUMNS, TABLE_DDL_COLUMNS
 
 # Table properties the telemetry table is created with (stored, passed through as is).
@@ -166,6 +165,28 @@ def compact(spark: SparkSession, location: str, days: Sequence[dt.date],
             "files_after": _data_files(spark, location, days)}
 
 
+def compact_table(spark: SparkSession, table: str, days: Sequence[dt.date],
+                  target_file_bytes: int = 1024 * 1024 * 1024) -> dict | None:
+    """Compact the chosen days of a catalog table with the provider's own mechanism.
+
+    Iceberg tables use the ``rewrite_data_files`` procedure, which commits atomically
+    and fails on conflicting concurrent appends; Parquet tables use :func:`compact` on
+    the table's location.
+    """
+    detail = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_identifier(table)}").collect()
+    info = {r["col_name"]: r["data_type"] for r in detail}
+    provider = (info.get("Provider") or "").lower()
+    if provider == "iceberg":
+        parts = table.split(".")
+        catalog, name = (parts[0], ".".join(parts[1:])) if len(parts) > 2 else ("spark_catalog", table)
+        where = " OR ".join(f"(year = {d.year} AND month = {d.month} AND day = {d.day})" for d in days)
+        spark.sql(f"CALL {quote_identifier(catalog)}.system.rewrite_data_files("
+                  f"table => {quote_string(name)}, where => {quote_string(where)}, "
+                  f"options => map('target-file-size-bytes', '{int(target_file_bytes)}'))")
+        return None
+    return compact(spark, info["Location"], days, target_file_bytes)
+
+
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this module created earlier in the same call."""
     jvm = spark.sparkContext._jvm

@@ -269,3 +269,16 @@ def test_fanout_run_raises_when_one_query_fails(spark, sf001):
     with pytest.raises(Exception, match="simulated outage|bulk request failed"):
         stream_jobs.run_all([index_q, table_q])
     assert not index_q.isActive and not table_q.isActive
+
+
+def test_compact_table_on_the_parquet_provider(spark, sf001):
+    run = run_dir(spark, "test-compact-table")
+    table = "iot.compact_" + os.path.basename(run).replace("-", "_")
+    lake_ops.ensure_table(spark, table, location=f"{run}/table")
+    rows = spark.read.parquet(f"{sf001}/lake_readings.parquet").select(*TABLE_COLUMNS)
+    bucket = F.abs(F.hash("device_id", "event_time", "variable_id")) % 3
+    for part in range(3):
+        lake_ops.append_rows(rows.where(bucket == part), table)
+    report = lake_ops.compact_table(spark, table, [dt.date(2026, 3, 5)])
+    assert report["files_after"] <= report["files_before"]
+    assert_same_rows(lake_ops.read_rows(spark, table).collect(), rows.collect())

@@ -12,7 +12,7 @@ from row_compare import assert_same_rows
 from sensorlake.operators import documents as docs
 from sensorlake.operators import wire
 from sensorlake.plans import index, jobs, processed, raw
-from sensorlake.schemas import READING, TOPIC_RECORD
+from sensorlake.schemas import READING
 
 
 def _records(spark, data_dir, name):
