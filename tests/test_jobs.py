@@ -27,7 +27,9 @@ from sensorlake.streaming.triggers import trigger_options
 ONCE = trigger_options(available_now=True)
 
 
-def test_normalize_stream_equals_batch(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_normalize_stream_equals_batch(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     streamed = jobs.normalize_stream(spark, sf001).collect()
     batch = wire.encode_readings(norm.normalize(spark.read.parquet(f"{sf001}/raw_topic.parquet"),
                                                 keep=()), "ms").collect()
@@ -71,19 +73,25 @@ def test_stream_restart_adds_only_new_rows(spark, sf001):
     assert sum(c.get("quarantined", 0) for c in counts) == total.quarantined
 
 
-def test_lake_ingest_stream_equals_decode(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lake_ingest_stream_equals_decode(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     table = jobs.lake_ingest_stream(spark, sf001).collect()
     batch = processed.decode_processed(spark, sf001).select(*TABLE_COLUMNS).collect()
     assert_same_rows(table, batch)
 
 
-def test_raw_to_lake_stream_equals_batch(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_raw_to_lake_stream_equals_batch(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     table = jobs.raw_to_lake_stream(spark, sf001).collect()
     readings = raw.normalize_readings(spark, sf001)
     assert_same_rows(table, wire.with_date_parts(readings.drop("partition", "offset")).collect())
 
 
-def test_index_stream_laws(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_index_stream_laws(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     out = jobs.index_stream(spark, sf001).collect()
     records = {(r.partition, r.offset): r.value.decode() if r.value is not None else None
                for r in spark.read.parquet(f"{sf001}/processed_topic.parquet").collect()}
@@ -94,14 +102,18 @@ def test_index_stream_laws(spark, sf001):
             assert r.document == records[(r.partition, r.offset)]
 
 
-def test_fanout_laws(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fanout_laws(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     rows = jobs.fanout_table_and_index(spark, sf001).collect()
     assert all(r.in_table for r in rows)
     expected = {(r.partition, r.offset): r.reason for r in processed.validate_documents(spark, sf001).collect()}
     assert {(r.partition, r.offset): r.reason for r in rows} == expected
 
 
-def test_trend_stream_equals_batch_trend(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_trend_stream_equals_batch_trend(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     streamed = jobs.trend_stream(spark, sf001).collect()
     decoded = wire.decode_readings(spark.read.parquet(f"{sf001}/processed_topic.parquet"), keep=())
     assert_same_rows(streamed, trends.trend(decoded, "hour").collect())
@@ -142,7 +154,9 @@ def test_failed_bulk_request_fails_batch_and_replays(spark, sf001):
     assert len(lines) // 2 >= accepted
 
 
-def test_backfill_history_matches_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_backfill_history_matches_brute_force(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     got = jobs.backfill_history(spark, sf001).collect()
     expected = []
     for s in spark.read.parquet(f"{sf001}/station_log.parquet").collect():
@@ -158,7 +172,9 @@ def test_backfill_history_matches_brute_force(spark, sf001):
     assert_same_rows(got, expected)
 
 
-def test_append_readings_is_a_multiset_union(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_append_readings_is_a_multiset_union(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     got = jobs.append_readings(spark, sf001).collect()
     base = spark.read.parquet(f"{sf001}/lake_readings.parquet").select(*TABLE_COLUMNS).collect()
     new = processed.decode_processed(spark, sf001).select(*TABLE_COLUMNS).collect()
@@ -179,19 +195,25 @@ def test_compaction_keeps_rows_and_other_days(spark, sf001):
     assert_same_rows(spark.read.schema(TABLE).parquet(location).collect(), rows.collect())
 
 
-def test_compact_partitions_query_keeps_rows(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_compact_partitions_query_keeps_rows(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     got = jobs.compact_partitions(spark, sf001).collect()
     assert_same_rows(got, spark.read.parquet(f"{sf001}/lake_readings.parquet").select(*TABLE_COLUMNS).collect())
 
 
-def test_rollup_refresh_equals_full_recompute(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rollup_refresh_equals_full_recompute(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     got = jobs.rollup_refresh(spark, sf001).collect()
     base = spark.read.parquet(f"{sf001}/lake_readings.parquet")
     new = wire.decode_to_table_rows(spark.read.parquet(f"{sf001}/processed_topic.parquet"), keep=())
     assert_same_rows(got, trends.trend(base.unionByName(new), "day").collect())
 
 
-def test_reindex_replaces_content(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reindex_replaces_content(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     got = jobs.reindex_from_table(spark, sf001).collect()
     rows = [r for r in spark.read.parquet(f"{sf001}/lake_readings.parquet").collect()
             if r.event_time is not None and dt.date(2026, 3, 10) <= r.event_time.date() <= dt.date(2026, 3, 11)

@@ -128,7 +128,9 @@ def test_bulk_action_lines(spark, sf001):
         assert "\n" not in r.source and "\r" not in r.source
 
 
-def test_index_day_mismatch_and_search(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_index_day_mismatch_and_search(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     typed = index.type_documents(spark, sf001).collect()
     mismatch = {r.doc_id: r for r in index.index_day_mismatch(spark, sf001).collect()}
     for d in typed:
@@ -145,7 +147,9 @@ def test_index_day_mismatch_and_search(spark, sf001):
     assert [h.rank for h in hits] == list(range(1, len(hits) + 1))
 
 
-def test_newest_documents_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_newest_documents_brute_force(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     typed = [d for d in index.type_documents(spark, sf001).collect()
              if d.device_id is not None and d.event_time is not None]
     by_device = {}
@@ -156,7 +160,9 @@ def test_newest_documents_brute_force(spark, sf001):
     assert_same_rows(index.newest_documents(spark, sf001).collect(), expected)
 
 
-def test_text_value_search_and_day_counts(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_text_value_search_and_day_counts(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     typed = index.type_documents(spark, sf001).collect()
     expected = [(d.doc_id, d.index_name, d.device_id, d.event_time, d.variable_id, d.string_val)
                 for d in typed if d.string_val is not None
