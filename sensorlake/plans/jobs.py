@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from sensorlake.operators import documents as docs
 from sensorlake.operators import lake, normalize as norm, wire
 from sensorlake.schemas import TABLE
-from sensorlake.session import pin_utc, read_messages, read_table, run_dir, table_path
+from sensorlake.session import (default_parallelism, pin_utc, read_messages, read_table, run_dir,
+                                table_path)
 from sensorlake.sources.index_sink import FileIndexSink
 from sensorlake.sources.topics import (TopicSink, TopicSource, file_topic_path, read_file_topic,
                                        read_topic, write_topic)
@@ -44,13 +45,18 @@ def _once() -> dict:
     return trigger_options(available_now=True)
 
 
+def _cores(spark: SparkSession) -> int | None:
+    """Tasks to spread a one-file topic over: the session's default parallelism."""
+    return default_parallelism(spark)
+
+
 def normalize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw topic into processed records; return the processed topic's content."""
     pin_utc(spark)
     run = run_dir(spark, "normalize-stream")
     sink = TopicSink(PROCESSED_TOPIC, path=f"{run}/processed")
     query = jobs.normalize_job(spark, _source(data_dir, "raw_topic", RAW_TOPIC), sink,
-                               f"{run}/checkpoint", trigger=_once())
+                               f"{run}/checkpoint", trigger=_once(), spread=_cores(spark))
     query.awaitTermination()
     return read_file_topic(spark, sink.path)
 
@@ -61,7 +67,8 @@ def lake_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_dir(spark, "lake-ingest")
     table = _table_name("telemetry")
     query = jobs.lake_job(spark, _source(data_dir, "processed_topic", PROCESSED_TOPIC), table,
-                          f"{run}/checkpoint", trigger=_once(), location=f"{run}/table")
+                          f"{run}/checkpoint", trigger=_once(), location=f"{run}/table",
+                          spread=_cores(spark))
     query.awaitTermination()
     return lake.read_rows(spark, table)
 
@@ -70,7 +77,8 @@ def _index_run(spark: SparkSession, data_dir: str, run: str):
     sink = FileIndexSink(f"{run}/indices", max_batch=docs.MAX_BATCH, file_format="parquet")
     rejects = f"{run}/rejects"
     query = jobs.index_job(spark, _source(data_dir, "processed_topic", PROCESSED_TOPIC), sink,
-                           f"{run}/index-checkpoint", trigger=_once(), rejects=rejects)
+                           f"{run}/index-checkpoint", trigger=_once(), rejects=rejects,
+                           spread=_cores(spark))
     return query, sink, rejects
 
 
@@ -99,7 +107,8 @@ def fanout_table_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_dir(spark, "fanout")
     table = _table_name("telemetry")
     table_query = jobs.lake_job(spark, _source(data_dir, "processed_topic", PROCESSED_TOPIC), table,
-                                f"{run}/table-checkpoint", trigger=_once(), location=f"{run}/table")
+                                f"{run}/table-checkpoint", trigger=_once(), location=f"{run}/table",
+                                spread=_cores(spark))
     index_query, sink, rejects = _index_run(spark, data_dir, run)
     jobs.run_all([table_query, index_query])
     routed = _index_result(spark, sink, rejects)
@@ -116,7 +125,8 @@ def raw_to_lake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_dir(spark, "raw-to-lake")
     table = _table_name("telemetry")
     query = jobs.raw_to_lake_job(spark, _source(data_dir, "raw_topic", RAW_TOPIC), table,
-                                 f"{run}/checkpoint", trigger=_once(), location=f"{run}/table")
+                                 f"{run}/checkpoint", trigger=_once(), location=f"{run}/table",
+                                 spread=_cores(spark))
     query.awaitTermination()
     return lake.read_rows(spark, table)
 
@@ -126,7 +136,7 @@ def trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     pin_utc(spark)
     run = run_dir(spark, "trend-stream")
     query = jobs.trend_job(spark, _source(data_dir, "processed_topic", PROCESSED_TOPIC),
-                           f"{run}/trends", f"{run}/checkpoint", trigger=_once())
+                           f"{run}/trends", f"{run}/checkpoint", trigger=_once(), spread=_cores(spark))
     query.awaitTermination()
     return jobs.read_trends(spark, f"{run}/trends")
 

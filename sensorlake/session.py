@@ -98,6 +98,12 @@ def exists(path: str) -> bool:
     return os.path.exists(local_path(path))
 
 
+def default_parallelism(spark: SparkSession) -> int | None:
+    """The session's default task parallelism, or None where it has no context."""
+    context = _context(spark)
+    return context.defaultParallelism if context is not None else None
+
+
 def spread_small_input(df):
     """Spread an input over all cores when it has fewer splits than cores.
 

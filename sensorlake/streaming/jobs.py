@@ -34,15 +34,26 @@ DEFAULT_TABLE_TRIGGER = "30 seconds"
 DEFAULT_INDEX_TRIGGER = "5 seconds"
 
 
+def _records(spark: SparkSession, source: TopicSource, spread: int | None) -> DataFrame:
+    """The source's records, spread over ``spread`` tasks per micro-batch if given.
+
+    Parsing dominates the cost, so a source with fewer partitions than cores can be
+    spread; for Kafka the ``minPartitions`` source option does the same without a shuffle.
+    """
+    records = read_topic(spark, source)
+    return records.repartition(spread) if spread else records
+
+
 def normalize_job(spark: SparkSession, source: TopicSource, sink: TopicSink, checkpoint: str,
-                  trigger: dict | None = None, precision: str = "ms") -> StreamingQuery:
+                  trigger: dict | None = None, precision: str = "ms",
+                  spread: int | None = None) -> StreamingQuery:
     """Raw topic -> one processed record per reading, keyed by device, on the processed topic.
 
-    Stateless and shuffle-free: parallelism follows the source partitions.  Per-batch
-    counts (records, quarantined, readings, NULL device/time) are observed in the same
-    pass under ``normalize_counts``.
+    Stateless and shuffle-free: parallelism follows the source partitions (unless
+    ``spread``).  Per-batch counts (records, quarantined, readings, NULL device/time)
+    are observed in the same pass under ``normalize_counts``.
     """
-    records = read_topic(spark, source)
+    records = _records(spark, source, spread)
     readings = norm.normalize(records, keep=(), observe=NORMALIZE_METRICS)
     keyed = wire.encode_readings(readings, precision)
     return write_topic(keyed, sink, checkpoint, trigger)
@@ -50,7 +61,8 @@ def normalize_job(spark: SparkSession, source: TopicSource, sink: TopicSink, che
 
 def lake_job(spark: SparkSession, source: TopicSource, table: str, checkpoint: str,
              trigger: dict | None = None, provider: str = "parquet",
-             location: str | None = None, properties: dict | None = None) -> StreamingQuery:
+             location: str | None = None, properties: dict | None = None,
+             spread: int | None = None) -> StreamingQuery:
     """Processed topic -> appended rows of the date-partitioned telemetry table.
 
     Creates the namespace and table when missing, then appends every record as one row
@@ -58,7 +70,7 @@ def lake_job(spark: SparkSession, source: TopicSource, table: str, checkpoint: s
     """
     ensure_table(spark, table, provider=provider, location=location, properties=properties,
                  checkpoint=checkpoint)
-    rows = wire.decode_to_table_rows(read_topic(spark, source), keep=()).select(*TABLE_COLUMNS)
+    rows = wire.decode_to_table_rows(_records(spark, source, spread), keep=()).select(*TABLE_COLUMNS)
     trigger = trigger if trigger is not None else trigger_options(DEFAULT_TABLE_TRIGGER)
     writer = (rows.writeStream.format(provider).outputMode("append")
               .partitionBy(*PARTITION_COLUMNS).option("checkpointLocation", checkpoint))
@@ -69,10 +81,10 @@ def lake_job(spark: SparkSession, source: TopicSource, table: str, checkpoint: s
 
 def raw_to_lake_job(spark: SparkSession, source: TopicSource, table: str, checkpoint: str,
                     trigger: dict | None = None, provider: str = "parquet",
-                    location: str | None = None) -> StreamingQuery:
+                    location: str | None = None, spread: int | None = None) -> StreamingQuery:
     """Raw topic -> readings appended straight to the table (no processed topic between)."""
     ensure_table(spark, table, provider=provider, location=location, checkpoint=checkpoint)
-    readings = norm.normalize(read_topic(spark, source), keep=(), observe=NORMALIZE_METRICS)
+    readings = norm.normalize(_records(spark, source, spread), keep=(), observe=NORMALIZE_METRICS)
     writer = (to_table_rows(readings).writeStream.format(provider).outputMode("append")
               .partitionBy(*PARTITION_COLUMNS).option("checkpointLocation", checkpoint))
     if trigger:
@@ -110,14 +122,15 @@ def index_batch(batch: DataFrame, batch_id: int, sink: FileIndexSink | None, rej
 
 def index_job(spark: SparkSession, source: TopicSource, sink: FileIndexSink | None, checkpoint: str,
               trigger: dict | None = None, rejects: str | None = None,
-              prefix: str = docs.DEFAULT_PREFIX, client_factory=None) -> StreamingQuery:
+              prefix: str = docs.DEFAULT_PREFIX, client_factory=None,
+              spread: int | None = None) -> StreamingQuery:
     """Processed topic -> daily indices in bulk requests of at most ``sink.max_batch``.
 
     Runs every 5 seconds by default, so pending documents are flushed at least that
     often; each micro-batch is written completely before its offsets commit, so a clean
     stop leaves nothing pending.  Rejected records go to ``rejects`` with their reason.
     """
-    records = read_topic(spark, source)
+    records = _records(spark, source, spread)
     trigger = trigger if trigger is not None else trigger_options(DEFAULT_INDEX_TRIGGER)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -130,7 +143,7 @@ def index_job(spark: SparkSession, source: TopicSource, sink: FileIndexSink | No
 
 
 def trend_job(spark: SparkSession, source: TopicSource, sink: str, checkpoint: str,
-              trigger: dict | None = None) -> StreamingQuery:
+              trigger: dict | None = None, spread: int | None = None) -> StreamingQuery:
     """Processed topic -> hourly per-device trends, updated as readings arrive.
 
     A streaming aggregation with no watermark, so a late reading updates its own hour
@@ -138,7 +151,7 @@ def trend_job(spark: SparkSession, source: TopicSource, sink: str, checkpoint: s
     mode) into ``sink/batch=<id>``, replaced on replay; :func:`read_trends` reads the
     latest version of every bucket.  Aggregate state lives in the checkpoint.
     """
-    rows = wire.decode_readings(read_topic(spark, source), keep=())
+    rows = wire.decode_readings(_records(spark, source, spread), keep=())
     trends = (rows.where(F.col("event_time").isNotNull())
               .groupBy("device_id", "variable_id",
                        utc_hour_start(F.col("event_time")).alias("bucket_start"))
