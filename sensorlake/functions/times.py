@@ -24,10 +24,11 @@ def parse_iso_instant(text: Column) -> Column:
     without an offset is UTC.  Epoch numbers and other forms Spark's cast would take
     (``2026``, ``2026-03``, zone names) are rejected.
     """
+    with_seconds = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(?!:)", "$1:00")
     suffix = (F.when(F.length(text) == 10, F.lit("T00:00:00Z"))
               .when(text.rlike(f"{ISO_OFFSET}$"), F.lit(""))
               .otherwise(F.lit("Z")))
-    return F.try_to_timestamp(F.when(text.rlike(ISO_INSTANT), F.concat(text, suffix)))
+    return F.try_to_timestamp(F.when(text.rlike(ISO_INSTANT), F.concat(with_seconds, suffix)))
 
 
 def _floor_seconds(ts: Column, width: int) -> Column:

@@ -125,3 +125,26 @@ def test_small_inputs_are_spread_and_large_ones_left_alone(spark, sf001):
     assert spread_small_input(one_split).rdd.getNumPartitions() == cores
     many = one_split.repartition(cores * 2)
     assert spread_small_input(many) is many
+
+
+TIME_FORMS = [
+    ("2026-03-02T10:00Z", dt.datetime(2026, 3, 2, 10)),
+    ("2026-03-02T10:00", dt.datetime(2026, 3, 2, 10)),
+    ("2026-03-02T10:00-02:00", dt.datetime(2026, 3, 2, 12)),
+    ("2026-03-02T10:00:00+05", dt.datetime(2026, 3, 2, 5)),
+    ("2026-03-02T10:00:00+0530", dt.datetime(2026, 3, 2, 4, 30)),
+    ("2026-03-02T10:00:00.5Z", dt.datetime(2026, 3, 2, 10, 0, 0, 500000)),
+    ("2026-03-02T23:59:59.999999-02:00", dt.datetime(2026, 3, 3, 1, 59, 59, 999999)),
+    ("2026-03-02T10:00:00.1234567Z", dt.datetime(2026, 3, 2, 10, 0, 0, 123456)),
+    ("2026-02-30T10:00:00Z", None), ("2026-03-02T24:00:00Z", None), ("2026-03-02 10:00:00", None),
+    ("2026-03", None), (" 2026-03-02", None), ("2026-03-02T10:00:00 UTC", None),
+]
+
+
+@pytest.mark.parametrize("text,expected", TIME_FORMS)
+def test_time_forms(spark, text, expected):
+    from pyspark.sql import functions as F
+    from sensorlake.functions import parse_iso_instant
+    got = spark.createDataFrame([(text,)], "t string").select(parse_iso_instant(F.col("t")).alias("p")).first().p
+    assert got == expected
+    assert bf.parse_time(text) == expected
