@@ -94,3 +94,22 @@ def index_day_mismatch(documents: DataFrame) -> DataFrame:
             .where(F.col("index_day") != F.col("utc_day"))
             .select("doc_id", "index_name", "event_time", "utc_day",
                     F.datediff(F.col("index_day"), F.col("utc_day")).cast("int").alias("days_apart")))
+
+
+def index_table_drift(table_rows: DataFrame, documents: DataFrame) -> DataFrame:
+    """Per UTC day of event time: table readings an index would accept (device, variable
+    and time present), documents held in the indices, and their difference.
+
+    A positive difference means indexing fell behind; a negative one means documents
+    were indexed twice.  Both sides are aggregated to one row per day before the join.
+    """
+    day = utc_date(F.col("event_time"))
+    indexable = (table_rows.where(F.col("device_id").isNotNull() & F.col("variable_id").isNotNull()
+                                  & F.col("event_time").isNotNull())
+                 .groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("table_rows")))
+    indexed = (documents.where(F.col("event_time").isNotNull())
+               .groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("documents")))
+    joined = indexable.join(indexed, "day", "full_outer")
+    rows, docs = F.coalesce("table_rows", F.lit(0)), F.coalesce("documents", F.lit(0))
+    return joined.select("day", rows.alias("table_rows"), docs.alias("documents"),
+                         (rows - docs).alias("difference"))

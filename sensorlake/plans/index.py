@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import documents as docs
 from sensorlake.operators import search
-from sensorlake.session import pin_utc, read_messages
+from sensorlake.session import pin_utc, read_messages, read_table
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +56,32 @@ def index_day_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.index_day_mismatch(_typed(spark, data_dir))
 
 
+def index_table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: indexable table readings, indexed documents and the difference."""
+    return search.index_table_drift(read_table(pin_utc(spark), data_dir, "lake_readings"),
+                                    _typed(spark, data_dir))
+
+
 # Reference SQL (DuckDB) over the tables registered as views under their names.
 INDEX_DUPLICATES_SQL = """
 SELECT index_name, source, count(*) AS copies, list_sort(list(doc_id)) AS doc_ids
 FROM index_docs GROUP BY index_name, source HAVING count(*) >= 2
 """
+
+INDEX_TABLE_DRIFT_SQL = """
+WITH t AS (
+  SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, count(*) AS table_rows
+  FROM lake_readings
+  WHERE device_id IS NOT NULL AND variable_id IS NOT NULL AND event_time IS NOT NULL
+  GROUP BY 1),
+typed AS (
+  SELECT CASE WHEN json_type(source, '$.event_time') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN make_timestamp(CAST(CAST(json_extract(source, '$.event_time') AS DOUBLE) * 1000 AS BIGINT))
+              ELSE CAST(timezone('UTC', TRY_CAST(json_extract_string(source, '$.event_time') AS TIMESTAMPTZ)) AS TIMESTAMP)
+         END AS t
+  FROM index_docs),
+d AS (SELECT CAST(t AS DATE) AS day, count(*) AS documents FROM typed WHERE t IS NOT NULL GROUP BY 1)
+SELECT coalesce(t.day, d.day) AS day, coalesce(table_rows, 0) AS table_rows,
+       coalesce(documents, 0) AS documents, coalesce(table_rows, 0) - coalesce(documents, 0) AS difference
+FROM t FULL OUTER JOIN d ON t.day = d.day
+"""
