@@ -85,3 +85,60 @@ SELECT coalesce(t.day, d.day) AS day, coalesce(table_rows, 0) AS table_rows,
        coalesce(documents, 0) AS documents, coalesce(table_rows, 0) - coalesce(documents, 0) AS difference
 FROM t FULL OUTER JOIN d ON t.day = d.day
 """
+
+# Stored documents with the index mapping applied, as DuckDB states it.
+TYPED_DOCUMENTS_CTE = """
+typed AS (
+  SELECT doc_id, index_name,
+         json_extract_string(source, '$.device_id') AS device_id,
+         CASE WHEN json_type(source, '$.event_time') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN make_timestamp(CAST(CAST(json_extract(source, '$.event_time') AS DOUBLE) * 1000 AS BIGINT))
+              ELSE CAST(timezone('UTC', TRY_CAST(json_extract_string(source, '$.event_time') AS TIMESTAMPTZ))
+                        AS TIMESTAMP)
+         END AS event_time,
+         json_extract_string(source, '$.variable_id') AS variable_id,
+         CASE WHEN json_exists(source, '$.string_val')
+              THEN coalesce(json_extract_string(source, '$.string_val'), 'null') END AS string_val,
+         CASE WHEN json_type(source, '$.double_val') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN CAST(json_extract(source, '$.double_val') AS DOUBLE) END AS double_val
+  FROM index_docs)
+"""
+
+TYPE_DOCUMENTS_SQL = "WITH " + TYPED_DOCUMENTS_CTE + " SELECT * FROM typed"
+
+TEXT_VALUE_SEARCH_SQL = "WITH " + TYPED_DOCUMENTS_CTE + """
+SELECT doc_id, index_name, device_id, event_time, variable_id, string_val FROM typed
+WHERE string_val = 'null' OR starts_with(string_val, 'fault')
+"""
+
+INDEX_DAY_COUNTS_SQL = "WITH " + TYPED_DOCUMENTS_CTE + """
+SELECT index_name, count(*) AS documents, count(DISTINCT device_id) AS devices,
+       min(event_time) AS first_event, max(event_time) AS last_event,
+       count(*) FILTER (WHERE string_val = 'null') AS null_values
+FROM typed GROUP BY index_name
+"""
+
+INDEX_DAY_MISMATCH_SQL = "WITH " + TYPED_DOCUMENTS_CTE + """
+SELECT doc_id, index_name, event_time, CAST(event_time AS DATE) AS utc_day,
+       CAST(date_diff('day', CAST(event_time AS DATE),
+                      CAST(strptime(split_part(index_name, '-', -1), '%Y_%m_%d') AS DATE)) AS INTEGER) AS days_apart
+FROM typed
+WHERE event_time IS NOT NULL
+  AND CAST(strptime(split_part(index_name, '-', -1), '%Y_%m_%d') AS DATE) <> CAST(event_time AS DATE)
+"""
+
+NEWEST_DOCUMENTS_SQL = "WITH " + TYPED_DOCUMENTS_CTE + """
+SELECT device_id, rank, doc_id, event_time, variable_id, string_val FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY device_id ORDER BY event_time DESC, doc_id) AS INTEGER) AS rank
+  FROM typed WHERE device_id IS NOT NULL AND event_time IS NOT NULL)
+WHERE rank <= 3
+"""
+
+SEARCH_DOCUMENTS_SQL = "WITH " + TYPED_DOCUMENTS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY event_time DESC NULLS LAST, doc_id) AS INTEGER) AS rank,
+       doc_id, index_name, device_id, event_time, variable_id, double_val
+FROM typed
+WHERE starts_with(index_name, 'iot-data-2026_03_1') AND variable_id = 'temperature'
+  AND starts_with(device_id, 'aq-') AND double_val BETWEEN 25 AND 27.5
+ORDER BY event_time DESC NULLS LAST, doc_id LIMIT 100
+"""
