@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import documents as docs
+from sensorlake.plans import processed
 from sensorlake.operators import lake, normalize as norm, wire
 from sensorlake.schemas import TABLE
 from sensorlake.session import (default_parallelism, pin_utc, read_messages, read_table, run_dir,
@@ -219,3 +220,36 @@ def reindex_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
                                                       partition_pruning=False)
         lake.replace_indices(documents, sink)
     return spark.read.parquet(sink).select("index_name", "document")
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+_TABLE_COLUMNS_SQL = "device_id, event_time, variable_id, string_val, double_val, year, month, day"
+_HOURLY_TREND_SQL = """
+SELECT device_id, variable_id, time_bucket(INTERVAL {width}, event_time) AS bucket_start,
+       count(*) AS n, count(double_val) AS n_numeric, min(double_val) AS min_val,
+       max(double_val) AS max_val, avg(double_val) AS avg_val
+FROM ({rows}) WHERE event_time IS NOT NULL GROUP BY ALL
+"""
+
+LAKE_INGEST_STREAM_SQL = f"SELECT {_TABLE_COLUMNS_SQL} FROM ({processed.DECODE_PROCESSED_SQL})"
+
+APPEND_READINGS_SQL = (f"SELECT {_TABLE_COLUMNS_SQL} FROM lake_readings UNION ALL "
+                       f"SELECT {_TABLE_COLUMNS_SQL} FROM ({processed.DECODE_PROCESSED_SQL})")
+
+TREND_STREAM_SQL = _HOURLY_TREND_SQL.format(width="1 HOUR", rows=processed.DECODE_PROCESSED_SQL)
+
+ROLLUP_REFRESH_SQL = _HOURLY_TREND_SQL.format(width="1 DAY", rows=APPEND_READINGS_SQL)
+
+INDEX_STREAM_SQL = f"""
+WITH v AS ({processed.VALIDATE_DOCUMENTS_SQL})
+SELECT v."partition", v."offset",
+       CASE WHEN reason IS NULL THEN 'iot-data-' ||
+            replace(substr(json_extract_string(decode(p.value), '$.event_time'), 1, 10), '-', '_') END AS index_name,
+       CASE WHEN reason IS NULL THEN decode(p.value) END AS document, reason
+FROM v JOIN processed_topic p ON v."partition" = p."partition" AND v."offset" = p."offset"
+"""
+
+FANOUT_TABLE_AND_INDEX_SQL = f"""
+SELECT "partition", "offset", true AS in_table, reason IS NULL AS indexed, reason
+FROM ({processed.VALIDATE_DOCUMENTS_SQL})
+"""

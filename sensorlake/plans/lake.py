@@ -242,3 +242,22 @@ WHERE device_id IS NOT NULL AND variable_id IS NOT NULL AND event_time IS NOT NU
   AND isfinite(double_val)
 GROUP BY ALL HAVING count(*) >= 3 AND min(double_val) = max(double_val)
 """
+
+HOURLY_FILL_SQL = """
+WITH h AS (
+  SELECT device_id, variable_id, time_bucket(INTERVAL 1 HOUR, event_time) AS h, avg(double_val) AS value
+  FROM lake_readings
+  WHERE device_id IS NOT NULL AND variable_id IS NOT NULL AND isfinite(double_val)
+    AND event_time >= TIMESTAMPTZ '2026-03-02 00:00:00+00' AND event_time < TIMESTAMPTZ '2026-03-30 00:00:00+00'
+  GROUP BY ALL),
+span AS (SELECT device_id, variable_id, min(h) AS lo, max(h) AS hi FROM h GROUP BY ALL),
+grid AS (SELECT device_id, variable_id, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS bucket_start FROM span),
+j AS (SELECT g.device_id, g.variable_id, g.bucket_start, h.value, h.h IS NULL AS filled
+      FROM grid g LEFT JOIN h ON g.device_id = h.device_id AND g.variable_id = h.variable_id
+                              AND g.bucket_start = h.h)
+SELECT device_id, variable_id, bucket_start,
+       last_value(value IGNORE NULLS) OVER (PARTITION BY device_id, variable_id ORDER BY bucket_start
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value,
+       filled
+FROM j
+"""
