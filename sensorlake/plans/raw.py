@@ -115,3 +115,57 @@ SELECT arg_min("partition", ("timestamp", "partition", "offset")) AS "partition"
 FROM raw_topic WHERE value IS NOT NULL AND octet_length(value) > 0
 GROUP BY value HAVING count(*) >= 2
 """
+
+# Raw messages' envelope as DuckDB states it; it takes the first occurrence of a
+# repeated member, which agrees with the last-occurrence rule whenever neither envelope
+# member is repeated within a message.
+ENVELOPE_CTE = r"""
+env AS (
+  SELECT "partition", "offset", "timestamp", v,
+         json_extract_string(v, '$.device_id') AS device_id,
+         json_extract_string(v, '$.timestamp') AS timestamp_text
+  FROM (SELECT *, CASE WHEN coalesce(CASE WHEN json_valid(decode(value)) THEN json_type(decode(value)) END
+                                     = 'OBJECT', false) THEN decode(value) END AS v FROM raw_topic)),
+envelope AS (
+  SELECT *, CASE WHEN regexp_full_match(timestamp_text,
+                  '\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?')
+                 THEN CAST(timezone('UTC', TRY_CAST(timestamp_text AS TIMESTAMPTZ)) AS TIMESTAMP) END AS event_time,
+            CAST(timezone('UTC', "timestamp") AS TIMESTAMP) AS arrival
+  FROM env)
+"""
+
+PARSE_ENVELOPE_SQL = "WITH " + ENVELOPE_CTE + """
+SELECT "partition", "offset", device_id, timestamp_text, event_time FROM envelope
+"""
+
+TOP_DEVICES_SQL = "WITH " + ENVELOPE_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, device_id) AS INTEGER) AS rank, device_id,
+       count(*) AS messages
+FROM envelope WHERE device_id IS NOT NULL GROUP BY device_id
+ORDER BY count(*) DESC, device_id LIMIT 10
+"""
+
+DEVICE_ID_VARIANTS_SQL = "WITH " + ENVELOPE_CTE + """
+SELECT lower(trim(device_id, ' ')) AS device_key, list_sort(list(DISTINCT device_id)) AS spellings,
+       count(*) AS messages
+FROM envelope WHERE device_id IS NOT NULL
+GROUP BY lower(trim(device_id, ' ')) HAVING count(DISTINCT device_id) >= 2
+"""
+
+CLOCK_SKEW_DEVICES_SQL = "WITH " + ENVELOPE_CTE + """
+SELECT device_id, count(*) AS messages,
+       count(*) FILTER (WHERE epoch_us(event_time) - epoch_us(arrival) > 300 * 1e6) AS ahead,
+       count(*) FILTER (WHERE event_time < TIMESTAMP '2000-01-01 00:00:00') AS reset,
+       max((epoch_us(event_time) - epoch_us(arrival)) / 1e6) AS max_ahead_seconds
+FROM envelope WHERE device_id IS NOT NULL AND event_time IS NOT NULL
+GROUP BY device_id
+HAVING count(*) FILTER (WHERE epoch_us(event_time) - epoch_us(arrival) > 300 * 1e6) > 0
+    OR count(*) FILTER (WHERE event_time < TIMESTAMP '2000-01-01 00:00:00') > 0
+"""
+
+LATE_ARRIVALS_SQL = "WITH " + ENVELOPE_CTE + """
+SELECT CAST(event_time AS DATE) AS event_day, count(*) AS messages,
+       count(*) FILTER (WHERE epoch_us(arrival) - epoch_us(event_time) > 3600 * 1e6) AS late,
+       max((epoch_us(arrival) - epoch_us(event_time)) / 1e6) AS max_delay_seconds
+FROM envelope WHERE event_time IS NOT NULL GROUP BY 1
+"""
