@@ -253,3 +253,5 @@ FANOUT_TABLE_AND_INDEX_SQL = f"""
 SELECT "partition", "offset", true AS in_table, reason IS NULL AS indexed, reason
 FROM ({processed.VALIDATE_DOCUMENTS_SQL})
 """
+
+COMPACT_PARTITIONS_SQL = f"SELECT {_TABLE_COLUMNS_SQL} FROM lake_readings"
