@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import documents as docs
-from sensorlake.plans import processed
+from sensorlake.plans import processed, raw as raw_plans
 from sensorlake.operators import lake, normalize as norm, wire
 from sensorlake.schemas import TABLE
 from sensorlake.session import (default_parallelism, pin_utc, read_messages, read_table, run_dir,
@@ -255,3 +255,32 @@ FROM ({processed.VALIDATE_DOCUMENTS_SQL})
 """
 
 COMPACT_PARTITIONS_SQL = f"SELECT {_TABLE_COLUMNS_SQL} FROM lake_readings"
+
+RAW_TO_LAKE_STREAM_SQL = "WITH " + raw_plans.NORMALIZED_CTE + """
+SELECT device_id, event_time, variable_id, string_val, double_val,
+       CAST(year(event_time) AS INTEGER) AS year, CAST(month(event_time) AS INTEGER) AS month,
+       CAST(day(event_time) AS INTEGER) AS day
+FROM readings
+"""
+
+def _number_text_sql(col: str) -> str:
+    text = f"CAST({col} AS VARCHAR)"
+    return (f"CASE {text} WHEN 'nan' THEN 'NaN' WHEN 'inf' THEN 'Infinity' "
+            f"WHEN '-inf' THEN '-Infinity' ELSE {text} END")
+
+
+BACKFILL_HISTORY_SQL = " UNION ALL ".join(
+    f"""SELECT device_id, CAST(timezone('UTC', sample_time) AS TIMESTAMP) AS event_time, '{v}' AS variable_id,
+       {_number_text_sql(v)} AS string_val, {v} AS double_val,
+       CAST(year(timezone('UTC', sample_time)) AS INTEGER) AS year,
+       CAST(month(timezone('UTC', sample_time)) AS INTEGER) AS month,
+       CAST(day(timezone('UTC', sample_time)) AS INTEGER) AS day
+FROM station_log WHERE {v} IS NOT NULL""" for v in STATION_VARIABLES if v != "status") + """
+UNION ALL
+SELECT device_id, CAST(timezone('UTC', sample_time) AS TIMESTAMP), 'status', status,
+       CASE WHEN regexp_full_match(status, '\\s*[+-]?(NaN|Infinity|(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?[dDfF]?)\\s*')
+            THEN TRY_CAST(regexp_replace(trim(status), '[dDfF]$', '') AS DOUBLE) END,
+       CAST(year(timezone('UTC', sample_time)) AS INTEGER), CAST(month(timezone('UTC', sample_time)) AS INTEGER),
+       CAST(day(timezone('UTC', sample_time)) AS INTEGER)
+FROM station_log WHERE status IS NOT NULL
+"""

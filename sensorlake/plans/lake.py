@@ -261,3 +261,17 @@ SELECT device_id, variable_id, bucket_start,
        filled
 FROM j
 """
+
+EWMA_SMOOTHING_SQL = """
+WITH RECURSIVE s AS (
+  SELECT device_id, variable_id, event_time, double_val,
+         row_number() OVER (PARTITION BY device_id, variable_id ORDER BY event_time, double_val) AS i
+  FROM lake_readings
+  WHERE device_id IS NOT NULL AND variable_id IS NOT NULL AND event_time IS NOT NULL AND isfinite(double_val)),
+e AS (
+  SELECT device_id, variable_id, i, event_time, double_val, double_val AS ewma FROM s WHERE i = 1
+  UNION ALL
+  SELECT s.device_id, s.variable_id, s.i, s.event_time, s.double_val, 0.3 * s.double_val + 0.7 * e.ewma
+  FROM e JOIN s ON s.device_id = e.device_id AND s.variable_id = e.variable_id AND s.i = e.i + 1)
+SELECT device_id, variable_id, event_time, double_val, ewma FROM e
+"""

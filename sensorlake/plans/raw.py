@@ -169,3 +169,82 @@ SELECT CAST(event_time AS DATE) AS event_day, count(*) AS messages,
        max((epoch_us(arrival) - epoch_us(event_time)) / 1e6) AS max_delay_seconds
 FROM envelope WHERE event_time IS NOT NULL GROUP BY 1
 """
+
+# Raw messages normalized as DuckDB states it: every top-level member in order (repeats
+# kept), the envelope from the last device_id and timestamp members, numbers as text in
+# shortest form, lenient doubles.
+NORMALIZED_CTE = r"""
+src AS (
+  SELECT "partition", "offset", "timestamp", value,
+         CASE WHEN coalesce(CASE WHEN json_valid(decode(value)) THEN json_type(decode(value)) END = 'OBJECT',
+                            false) THEN decode(value) END AS v
+  FROM raw_topic),
+members AS (
+  SELECT s."partition", s."offset", e.key, e.id,
+         CASE e.type WHEN 'VARCHAR' THEN json_extract_string(e.value, '$') WHEN 'NULL' THEN NULL
+                     ELSE CAST(e.value AS VARCHAR) END AS text
+  FROM src s, json_each(s.v) e WHERE s.v IS NOT NULL),
+envelope AS (
+  SELECT s."partition", s."offset", s."timestamp",
+         (SELECT arg_max(m.text, m.id) FROM members m WHERE m."partition" = s."partition"
+            AND m."offset" = s."offset" AND m.key = 'device_id') AS device_id,
+         (SELECT arg_max(m.text, m.id) FROM members m WHERE m."partition" = s."partition"
+            AND m."offset" = s."offset" AND m.key = 'timestamp') AS timestamp_text,
+         (SELECT count(*) FROM members m WHERE m."partition" = s."partition" AND m."offset" = s."offset"
+            AND m.key NOT IN ('device_id', 'timestamp')) AS n_readings,
+         s.v IS NOT NULL AS is_object, s.value
+  FROM src s),
+env AS (
+  SELECT *, CASE WHEN regexp_full_match(timestamp_text,
+                  '\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?')
+                 THEN CAST(timezone('UTC', TRY_CAST(timestamp_text AS TIMESTAMPTZ)) AS TIMESTAMP) END AS event_time
+  FROM envelope),
+readings AS (
+  SELECT m."partition", m."offset", env.device_id, env.event_time, m.key AS variable_id, m.text AS string_val,
+         CASE WHEN regexp_full_match(m.text, '\s*[+-]?(NaN|Infinity|(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[dDfF]?)\s*')
+              THEN TRY_CAST(regexp_replace(trim(m.text), '[dDfF]$', '') AS DOUBLE) END AS double_val
+  FROM members m JOIN env ON m."partition" = env."partition" AND m."offset" = env."offset"
+  WHERE m.key NOT IN ('device_id', 'timestamp'))
+"""
+
+NORMALIZE_READINGS_SQL = "WITH " + NORMALIZED_CTE + " SELECT * FROM readings"
+
+QUARANTINE_RAW_SQL = "WITH " + NORMALIZED_CTE + """
+SELECT "partition", "offset",
+       CASE WHEN value IS NULL THEN 'null_value'
+            WHEN NOT coalesce(json_valid(decode(value)), false) THEN 'not_json'
+            WHEN NOT is_object THEN 'not_object'
+            ELSE 'envelope_only' END AS reason
+FROM env WHERE n_readings = 0
+"""
+
+RAW_QUALITY_DAILY_SQL = "WITH " + NORMALIZED_CTE + """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS records,
+       count(*) FILTER (WHERE n_readings = 0) AS no_readings, sum(n_readings) AS readings,
+       sum(CASE WHEN device_id IS NULL THEN n_readings ELSE 0 END) AS null_device,
+       sum(CASE WHEN event_time IS NULL THEN n_readings ELSE 0 END) AS null_time,
+       count(*) FILTER (WHERE n_readings > 0 AND
+              epoch_us(CAST(timezone('UTC', "timestamp") AS TIMESTAMP)) - epoch_us(event_time) > 3600 * 1e6) AS late
+FROM env GROUP BY 1
+"""
+
+PROGRESS_COUNTS_SQL = "WITH " + NORMALIZED_CTE + """
+SELECT count(*) AS records, count(*) FILTER (WHERE n_readings = 0) AS quarantined,
+       sum(n_readings) AS readings,
+       sum(CASE WHEN device_id IS NULL THEN n_readings ELSE 0 END) AS readings_null_device,
+       sum(CASE WHEN event_time IS NULL THEN n_readings ELSE 0 END) AS readings_null_time
+FROM env
+"""
+
+DAILY_TREND_SQL = "WITH " + NORMALIZED_CTE + """
+SELECT device_id, variable_id, CAST(date_trunc('day', event_time) AS TIMESTAMP) AS bucket_start,
+       count(*) AS n, count(double_val) AS n_numeric, min(double_val) AS min_val,
+       max(double_val) AS max_val, avg(double_val) AS avg_val
+FROM readings WHERE event_time IS NOT NULL GROUP BY ALL
+"""
+
+VARIABLE_CATALOG_SQL = "WITH " + NORMALIZED_CTE + """
+SELECT variable_id, count(*) AS readings, count(DISTINCT device_id) AS devices, count(double_val) AS numeric,
+       min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM readings GROUP BY variable_id
+"""
