@@ -1,9 +1,11 @@
 """Bulk index sinks.
 
 ``FileIndexSink`` keeps one folder per daily index and writes each micro-batch into its
-own sub-folder, replacing it on replay, so delivery is effectively exactly-once.  Each
-file is one bulk request of at most ``max_batch`` documents.  ``post_bulk`` sends the
-same requests to a search service through a client built inside each task.
+own sub-folder, replacing it on replay, so delivery is effectively exactly-once.  In
+``ndjson`` format each file is one bulk request body of at most ``max_batch`` documents,
+ready to post; that means many small files, so at volume prefer ``parquet`` (documents in
+normal-sized files, each row tagged with its request id) or ``post_bulk``, which sends the
+requests to a search service through a client built inside each task.
 """
 
 from __future__ import annotations
@@ -26,7 +28,10 @@ class BulkClient(Protocol):
 
 @dataclass
 class FileIndexSink:
-    """A folder with one sub-folder per index (``index_name=<name>``)."""
+    """A folder with one sub-folder per index (``index_name=<name>``).
+
+    ``file_format`` is ``ndjson`` (bulk request bodies) or ``parquet`` (queryable store).
+    """
     path: str
     max_batch: int = 100
     file_format: str = "ndjson"
