@@ -98,3 +98,53 @@ def _send(client: BulkClient, lines: list[str]) -> None:
     errors = client.bulk(lines)
     if errors:
         raise RuntimeError(f"bulk request failed: {errors[:3]}")
+
+
+@dataclass
+class HttpBulkClient:
+    """A bulk client for a search service's ``_bulk`` endpoint, using only the standard library.
+
+    Certificates are always verified when TLS is on (``ca_file`` may name a private CA).
+    ``bulk`` returns the per-item errors the service reports, or the HTTP error, so
+    :func:`post_bulk` can fail the task.  ``opener`` can be replaced, e.g. in tests.
+    """
+    host: str
+    port: int = 9200
+    use_tls: bool = False
+    username: str | None = None
+    password: str | None = None
+    ca_file: str | None = None
+    timeout: float = 30.0
+    opener: Callable | None = None
+
+    def url(self) -> str:
+        return f"{'https' if self.use_tls else 'http'}://{self.host}:{self.port}/_bulk"
+
+    def request(self, lines: list[str]):
+        import base64
+        import urllib.request
+        body = ("\n".join(lines) + "\n").encode("utf-8")
+        req = urllib.request.Request(self.url(), data=body, method="POST",
+                                     headers={"Content-Type": "application/x-ndjson"})
+        if self.username is not None:
+            token = base64.b64encode(f"{self.username}:{self.password or ''}".encode()).decode()
+            req.add_header("Authorization", f"Basic {token}")
+        return req
+
+    def bulk(self, lines: list[str]) -> list[str]:
+        import json
+        import ssl
+        import urllib.error
+        import urllib.request
+        req = self.request(lines)
+        context = ssl.create_default_context(cafile=self.ca_file) if self.use_tls else None
+        open_url = self.opener or (lambda r: urllib.request.urlopen(r, timeout=self.timeout, context=context))
+        try:
+            with open_url(req) as response:
+                reply = json.loads(response.read().decode("utf-8"))
+        except urllib.error.URLError as error:
+            return [f"bulk request failed: {error}"]
+        if not reply.get("errors"):
+            return []
+        return [json.dumps(item) for item in reply.get("items", [])
+                if any("error" in result for result in item.values())]

@@ -106,3 +106,40 @@ def test_ensure_table_quotes_names_and_keeps_existing(spark):
     props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {lake.quote_identifier(table)}").collect()}
     assert props.get("a'b") == "c"
     assert lake.ensure_namespace(spark, "plain") is None
+
+
+class _Reply:
+    """A made-up service reply for the test."""
+
+    def __init__(self, body):
+        self.body = body
+
+    def read(self):
+        return json.dumps(self.body).encode()
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+
+def test_http_bulk_client_builds_requests_and_reports_item_errors():
+    from sensorlake.sources.index_sink import HttpBulkClient
+    seen = []
+
+    def opener(req):
+        seen.append(req)
+        return _Reply({"errors": True, "items": [{"index": {"status": 201}},
+                                                 {"index": {"status": 400, "error": {"type": "mapper"}}}]})
+
+    client = HttpBulkClient("search.local", 9200, use_tls=True, username="u", password="p", opener=opener)
+    errors = client.bulk(['{"index":{"_index":"iot-data-2026_03_02"}}', '{"a":1}'])
+    assert client.url() == "https://search.local:9200/_bulk"
+    req = seen[0]
+    assert req.get_method() == "POST" and req.data.endswith(b"\n")
+    assert req.get_header("Content-type") == "application/x-ndjson"
+    assert req.get_header("Authorization").startswith("Basic ")
+    assert len(errors) == 1 and "mapper" in errors[0]
+    ok = HttpBulkClient("h", opener=lambda req: _Reply({"errors": False, "items": []}))
+    assert ok.bulk(["a", "b"]) == [] and ok.url() == "http://h:9200/_bulk"
