@@ -18,7 +18,7 @@ from sensorlake.plans import processed, raw as raw_plans
 from sensorlake.operators import lake, normalize as norm, wire
 from sensorlake.schemas import TABLE
 from sensorlake.session import (default_parallelism, pin_utc, read_messages, read_table, run_dir,
-                                table_path)
+                                spread_small_input, table_path)
 from sensorlake.sources.index_sink import FileIndexSink
 from sensorlake.sources.topics import (TopicSink, TopicSource, file_topic_path, read_file_topic,
                                        read_topic, write_topic)
@@ -162,7 +162,8 @@ def backfill(spark: SparkSession, wide: DataFrame, raw_topic_path: str, table: s
     messages = wire.encode_raw(wide, "device_id", "sample_time", STATION_VARIABLES)
     write_topic(messages.select(F.lit(None).cast("string").alias("key"), "value"),
                 TopicSink(RAW_TOPIC, path=raw_topic_path))
-    replayed = read_topic(spark, TopicSource(RAW_TOPIC, path=raw_topic_path), streaming=False)
+    replayed = spread_small_input(read_topic(spark, TopicSource(RAW_TOPIC, path=raw_topic_path),
+                                             streaming=False))
     lake.ensure_table(spark, table, location=location)
     lake.append_rows(lake.to_table_rows(norm.normalize(replayed, keep=())), table)
 
