@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OBJECT_AS_MAP = "map<string,string>"
+# Follows a message when it is parsed, so that text after the message is noticed.
+END = "end of message"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def payload_text(value: Column) -> Column:
@@ -20,7 +23,20 @@ def object_entries(text: Column) -> Column:
     unquoted, numbers re-rendered by the parser, objects and arrays as compact JSON,
     JSON null as NULL.  NULL when the text is not a JSON object.
     """
-    return F.map_entries(F.from_json(text, OBJECT_AS_MAP))
+    return F.map_entries(one_object(text, OBJECT_AS_MAP, END, STRICT))
+
+
+def one_object(text: Column, object_type: str, end_member: str, options: dict[str, str]) -> Column:
+    """The text's only JSON value read as ``object_type``, or NULL if it is not one object.
+
+    The JSON parser stops after the first value, so the text is parsed as the first element of
+    an array that ends with a known second one, in its text member ``end_member``.  Text that
+    holds anything besides one object gives another array.
+    """
+    mark = F.lit(f',{{"{end_member}":"{END}"}}]')
+    parsed = F.from_json(F.concat(F.lit("["), text, mark), f"array<{object_type}>", options)
+    return F.get(F.transform(F.array(parsed), lambda a: F.when(
+        (F.size(a) == F.lit(2)) & (F.get(a, F.lit(1))[end_member] == F.lit(END)), F.get(a, F.lit(0)))), F.lit(0))
 
 
 def last_member(entries: Column, name: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 ISO_DATE = r"\d{4}-\d{2}-\d{2}"
 ISO_TIME = r"\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
 ISO_OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)"
-ISO_INSTANT = f"^{ISO_DATE}(T{ISO_TIME}{ISO_OFFSET}?)?$"
+ISO_INSTANT = f"^{ISO_DATE}(T{ISO_TIME}{ISO_OFFSET}?)?\\z"
 
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3600
@@ -26,13 +26,22 @@ def parse_iso_instant(text: Column) -> Column:
     """
     with_seconds = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(?!:)", "$1:00")
     suffix = (F.when(F.length(text) == 10, F.lit("T00:00:00Z"))
-              .when(text.rlike(f"{ISO_OFFSET}$"), F.lit(""))
+              .when(text.rlike(f"{ISO_OFFSET}\\z"), F.lit(""))
               .otherwise(F.lit("Z")))
     return F.try_to_timestamp(F.when(text.rlike(ISO_INSTANT), F.concat(with_seconds, suffix)))
 
 
+def _whole_periods(ts: Column, seconds: int) -> Column:
+    """Periods of ``seconds`` from the epoch to ``ts``, rounded down.
+
+    The remainder is taken off first: what is left divides exactly even as a DOUBLE.
+    """
+    micros, width = F.unix_micros(ts), F.lit(seconds * MICROS_PER_SECOND)
+    return ((micros - F.pmod(micros, width)) / width).cast("bigint")
+
+
 def _floor_seconds(ts: Column, width: int) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(width * MICROS_PER_SECOND)) * F.lit(width)
+    return _whole_periods(ts, width) * F.lit(width)
 
 
 def utc_hour_start(ts: Column) -> Column:
@@ -47,8 +56,7 @@ def utc_day_start(ts: Column) -> Column:
 
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of ``ts`` as a DATE."""
-    return F.date_from_unix_date(
-        F.floor(F.unix_micros(ts) / F.lit(SECONDS_PER_DAY * MICROS_PER_SECOND)).cast("int"))
+    return F.date_from_unix_date(_whole_periods(ts, SECONDS_PER_DAY).cast("int"))
 
 
 def utc_parts(ts: Column) -> tuple[Column, Column, Column]:

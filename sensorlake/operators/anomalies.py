@@ -23,6 +23,8 @@ IQR_TO_SIGMA = 1.349
 DEFAULT_THRESHOLD = 3.5
 MIN_BASELINE_READINGS = 8
 BASELINE_ACCURACY = 200
+LEAST_RELATIVE_SIGMA = 0.01  # of the median, where all readings of a variable are alike
+LEAST_SIGMA = 1e-6
 
 
 def learn_baseline(readings: DataFrame, keys: Sequence[str] = ("device_id", "variable_id"),
@@ -49,17 +51,23 @@ def score_readings(readings: DataFrame, keys: Sequence[str] = ("device_id", "var
     """Numeric readings with their robust score and an anomaly flag.
 
     Columns: device_id, variable_id, event_time, double_val, baseline_median,
-    baseline_sigma, score (NULL when the series has under ``min_readings`` finite
-    readings or no spread), is_anomaly.
+    baseline_sigma, score (NULL for NaN and infinite values), is_anomaly.  A series with
+    under ``min_readings`` finite readings is measured against all devices' readings of its
+    variable.  A series without spread takes its variable's, and a variable without spread
+    a hundredth of its median.
     """
     keys = list(keys)
-    baseline = learn_baseline(readings, keys)
+    usual = learn_baseline(readings, ["variable_id"]).select(
+        "variable_id", F.col("baseline_median").alias("usual_median"), F.col("baseline_sigma").alias("usual_sigma"))
     numeric = readings.where(F.col("device_id").isNotNull() & F.col("variable_id").isNotNull()
                              & F.col("double_val").isNotNull())
-    joined = numeric.join(baseline, keys, "left")
-    usable = (F.col("baseline_n") >= F.lit(min_readings)) & (F.col("baseline_sigma") > F.lit(0.0))
-    score = F.when(usable & is_finite(F.col("double_val")),
-                   F.abs(F.col("double_val") - F.col("baseline_median")) / F.col("baseline_sigma"))
+    joined = numeric.join(learn_baseline(readings, keys), keys, "left").join(usual, "variable_id", "left")
+    learned = F.coalesce(F.col("baseline_n") >= F.lit(min_readings), F.lit(False))
+    median = F.when(learned, F.col("baseline_median")).otherwise(F.col("usual_median"))
+    sigma = (F.when(learned & (F.col("baseline_sigma") > F.lit(0.0)), F.col("baseline_sigma"))
+             .when(F.col("usual_sigma") > F.lit(0.0), F.col("usual_sigma"))
+             .otherwise(F.greatest(F.abs(median) * F.lit(LEAST_RELATIVE_SIGMA), F.lit(LEAST_SIGMA))))
+    score = F.when(is_finite(F.col("double_val")), F.abs(F.col("double_val") - median) / sigma)
     flag = (~is_finite(F.col("double_val"))) | F.coalesce(score > F.lit(threshold), F.lit(False))
-    return joined.select(*keys, "event_time", "double_val", "baseline_median", "baseline_sigma",
-                         score.alias("score"), flag.alias("is_anomaly"))
+    return joined.select(*keys, "event_time", "double_val", median.alias("baseline_median"),
+                         sigma.alias("baseline_sigma"), score.alias("score"), flag.alias("is_anomaly"))

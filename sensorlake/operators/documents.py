@@ -18,6 +18,8 @@ from sensorlake.functions import (evaluate_once, last_member, object_entries, pa
 REQUIRED_FIELDS = ("device_id", "event_time", "variable_id")
 DEFAULT_PREFIX = "iot-data"
 MAX_BATCH = 100
+# Epoch milliseconds of the end of year 9999; numbers further from 1970 are no times.
+MOST_MILLIS = 253_402_300_799_999
 
 MALFORMED = "malformed"
 MISSING_FIELD = "missing_field"
@@ -125,7 +127,9 @@ def type_documents(docs: DataFrame) -> DataFrame:
     entries, typed = F.col("entries"), F.col("typed")
     time_text = last_member(entries, "event_time")
     double_text = last_member(entries, "double_val")
-    millis = F.when(time_text.rlike(r"^-?\d"), F.timestamp_millis(typed["event_time"].try_cast("bigint")))
+    epoch = typed["event_time"]
+    millis = F.when(time_text.rlike(r"^-?\d") & (F.abs(epoch) <= F.lit(MOST_MILLIS)),
+                    F.timestamp_millis(F.when(F.abs(epoch) <= F.lit(MOST_MILLIS), epoch).try_cast("bigint")))
     string_val = F.when(_has_member(entries, "string_val"),
                         F.coalesce(last_member(entries, "string_val"), F.lit("null")))
     double_val = F.when(~double_text.isin("NaN", "Infinity", "-Infinity"), typed["double_val"])

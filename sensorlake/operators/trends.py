@@ -76,11 +76,11 @@ def value_histogram(readings: DataFrame, widths: dict[str, float] | None = None)
     width = F.lit(None).cast("double")
     for name, w in widths.items():
         width = F.when(F.col("variable_id") == F.lit(name), F.lit(float(w))).otherwise(width)
+    # floor() gives a BIGINT; doubles beyond 2^53 have no fraction and need none.
+    bins = F.col("double_val") / width
+    whole = F.when(F.abs(bins) < F.lit(float(1 << 53)), F.floor(bins).cast("double")).otherwise(bins)
     return (readings.where(F.col("variable_id").isin(*widths) & is_finite(F.col("double_val")))
-            .withColumn("width", width)
-            .groupBy("variable_id",
-                     (F.floor(F.col("double_val") / F.col("width")) * F.col("width"))
-                     .cast("double").alias("bin_start"))
+            .groupBy("variable_id", (whole * width).alias("bin_start"))
             .agg(F.count(F.lit(1)).alias("readings")))
 
 

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions import (evaluate_once, parse_iso_instant, payload_text, to_json_text,
-                                  utc_parts)
+from sensorlake.functions import (evaluate_once, is_finite, last_member, object_entries, one_object,
+                                  parse_iso_instant, payload_text, to_json_text, utc_parts)
 from sensorlake.schemas import PROCESSED_JSON, READING_COLUMNS
 
 # Event-time text of processed messages: UTC with milliseconds (the default) or
@@ -39,15 +39,25 @@ def decode_readings(records: DataFrame, keep: Sequence[str] = ("partition", "off
                     payload: str | None = None) -> DataFrame:
     """Processed records to readings; a corrupt record gives an all-NULL row, none dropped."""
     text = F.col(payload) if payload else payload_text(F.col("value"))
-    parsed = evaluate_once(records.select(*keep, text.alias("_text")),
-                           data=F.from_json(F.col("_text"), PROCESSED_JSON))
+    # The parser takes the strings NaN and Infinity for numbers only if it also takes them
+    # without quotes.  Values with such words are rare and are read a second time, strictly.
+    lenient = {"allowSingleQuotes": "false"}
+    parsed = evaluate_once(
+        records.select(*keep, text.alias("_text")),
+        data=one_object(F.col("_text"), PROCESSED_JSON.simpleString(), "device_id", lenient),
+        members=F.when(F.col("_text").rlike("NaN|INF|Infinity"), object_entries(F.col("_text"))),
+        special=F.coalesce(F.col("_text").rlike("NaN|INF|Infinity"), F.lit(False)))
+    number, word = F.col("data.double_val"), last_member(F.col("members"), "double_val")
+    complete = ~F.col("special") | F.col("members").isNotNull()
+    double_val = (F.when(~F.col("special") | is_finite(number), number)
+                  .when(word.isin("NaN", "Infinity", "-Infinity"), number))
     return parsed.select(
         *keep,
-        F.col("data.device_id").alias("device_id"),
-        parse_iso_instant(F.col("data.event_time")).alias("event_time"),
-        F.col("data.variable_id").alias("variable_id"),
-        F.col("data.string_val").alias("string_val"),
-        F.col("data.double_val").alias("double_val"))
+        F.when(complete, F.col("data.device_id")).alias("device_id"),
+        F.when(complete, parse_iso_instant(F.col("data.event_time"))).alias("event_time"),
+        F.when(complete, F.col("data.variable_id")).alias("variable_id"),
+        F.when(complete, F.col("data.string_val")).alias("string_val"),
+        F.when(complete, double_val).alias("double_val"))
 
 
 def with_date_parts(readings: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def test_planted_faults_are_found(spark):
     assert len(flagged - planted) <= 0.01 * normal
     assert any(r.is_anomaly for r in scored if r.double_val != r.double_val)
     lonely = [r for r in scored if r.device_id == "lonely"]
-    assert lonely and lonely[0].score is None and not lonely[0].is_anomaly
+    assert lonely and lonely[0].score > 0  # measured against all devices' temperatures
 
 
 def _plan(df) -> str:
