@@ -2,7 +2,8 @@
 
 A model is a table of fixed size, whatever the size of the corpus: for every bucket that an
 n-gram can hash to, the logarithm of how much likelier the bucket is in trusted text than in
-the raw corpus.  N-grams here are single words and pairs of neighbours.
+the raw corpus.  N-grams here are single words, pairs of neighbours and
+the last two characters of words, which tell about words too rare to be counted.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
+PRIOR = 5.0  # n-grams that every bucket is taken to hold besides those counted
 ASCII_WHITE_SPACE = "\t\n\x0b\x0c\r"  # and the space itself
 
 
@@ -35,20 +37,22 @@ def explode_ngrams(df: DataFrame, words_col: str, buckets: int = BUCKETS) -> Dat
                               F.slice(words_col, F.lit(2), F.greatest(F.size(words_col), F.lit(1))).alias("next"))
     return (df.select(*keep, F.explode(neighbours).alias("gram"))
             .select(*keep, F.explode(F.array(
-                F.xxhash64("gram.word"),
+                F.xxhash64("gram.word"), F.xxhash64(F.right("gram.word", F.lit(2)), F.lit(0)),
                 F.when(F.col("gram.next").isNotNull(), F.xxhash64("gram.word", "gram.next")))).alias("hash"))
             .filter(F.col("hash").isNotNull())
             .select(*keep, F.col("hash").bitwiseAND(F.lit(buckets - 1)).cast("int").alias("bucket")))
 
 
 def log_ratio_model(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
-                    text_col: str = "text", buckets: int = BUCKETS, smoothing: float = 1.0) -> DataFrame:
+                    text_col: str = "text", buckets: int = BUCKETS, prior: float = PRIOR) -> DataFrame:
     """``bucket`` and ``log_ratio`` of every bucket.
 
     Raw counts cover every n-gram of ``docs``; trusted counts those of documents whose id is
     in ``trusted_ids``, which the caller keeps small enough to send to every executor.  Each
     task adds up its own counts first, so at most one row a bucket and task is shuffled.
-    Without trusted documents every ratio is near 0.
+    Both counts, the raw one scaled to the size of the trusted text, start from ``prior``, so
+    that a ratio stays near 0 until there is evidence: a word that few documents have says
+    little.  Without trusted documents every ratio is 0.
     """
     ids = F.broadcast(trusted_ids.select(F.col(trusted_ids.columns[0]).alias("_trusted")).distinct())
     texts = (docs.select(F.col(id_col).alias("_id"), words(F.col(text_col)).alias("words"))
@@ -59,10 +63,9 @@ def log_ratio_model(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_
     every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
     counts = every.join(counts, "bucket", "left").na.fill(0, ["raw", "trusted"])
     sums = counts.agg(F.sum("raw").alias("n_raw"), F.sum("trusted").alias("n_trusted"))
-    whole = F.lit(smoothing * buckets)
-    trusted = (F.col("trusted") + F.lit(smoothing)) / (F.col("n_trusted") + whole)
-    raw = (F.col("raw") + F.lit(smoothing)) / (F.col("n_raw") + whole)
-    return counts.join(F.broadcast(sums)).select("bucket", F.log(trusted / raw).alias("log_ratio"))
+    expected = F.col("raw") * F.col("n_trusted") / F.greatest("n_raw", F.lit(1))
+    return counts.join(F.broadcast(sums)).select("bucket", F.log(
+        (F.col("trusted") + F.lit(prior)) / (expected + F.lit(prior))).alias("log_ratio"))
 
 
 def sum_log_ratios(texts: DataFrame, words_col: str, model: DataFrame, buckets: int = BUCKETS) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sensorlake.llm.hashed_ngrams import log_ratio_model, sum_log_ratios, words
 from sensorlake.llm.saved import saved
 
-LEAST_LOG_RATIO = -0.15  # mean log ratio of a document that counts as like trusted text
+LEAST_LOG_RATIO = -0.3  # mean log ratio of a document that counts as like trusted text
 PRIOR_NGRAMS = 20  # neutral n-grams added to each document, so that short ones stay near 0
 TYPICAL_NGRAMS = 200  # n-grams that every document's weight counts for, whatever its length
 BINS = 1024

@@ -18,8 +18,8 @@ WINDOW = 8  # words of a window; a power of two
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 # Mean log ratio of an n-gram below which a document is rejected.  Documents like the trusted
-# ones lie around zero and vary by a tenth; symbol-ridden or shouted text lies far lower.
-LEAST_LOG_RATIO = -0.15
+# ones lie around zero and vary by a quarter at most; symbol-ridden or shouted text is below -1.
+LEAST_LOG_RATIO = -0.3
 MOST_TRUSTED = 20_000  # trusted documents that the model is fitted on
 
 
