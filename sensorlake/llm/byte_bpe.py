@@ -30,7 +30,7 @@ SPACE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000
 # so such a chunk always has the same tokens.
 CHUNKS = regex.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 ENDS_IN_SPACE = regex.compile(f"[{SPACE}]\\Z")
-REMEMBERED = 600_000  # words whose tokens a worker keeps at a time
+REMEMBERED = 200_000  # words whose tokens a worker keeps at a time
 REMEMBERED_LENGTH = 64  # characters of the longest such word
 NEVER = 1 << 62
 
@@ -65,7 +65,7 @@ class BytePairCodec:
         self.left = [*range(256), *(self.symbol[to_bytes(a)] for a, _ in merges)]
         self.right = [*range(256), *(self.symbol[to_bytes(b)] for _, b in merges)]
         self.merged = {(self.left[s], self.right[s]): s for s in range(256, len(texts))}
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.compatible: dict[int, bool] = {}
         self.shorter = [self._longest_prefix(t) for t in texts]
         self.matcher = ahocorasick.Automaton()
         for s, text in enumerate(texts):
@@ -123,11 +123,11 @@ class BytePairCodec:
                 if not closed[at + self.length[s]]:
                     if last < 0:
                         break
-                    fits = self.compatible.get((last, s))
+                    fits = self.compatible.get(last << 32 | s)
                     if fits is None:
                         if len(self.compatible) > REMEMBERED:
                             self.compatible.clear()
-                        fits = self.compatible[last, s] = self._can_adjoin(last, s)
+                        fits = self.compatible[last << 32 | s] = self._can_adjoin(last, s)
                     if fits:
                         break
                 s = self.shorter[s]

@@ -60,7 +60,7 @@ def segments(length: int, most: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(edges, edges[1:])]
 
 
-@lru_cache(maxsize=100_000)
+@lru_cache(maxsize=10_000)
 def lookup_places(length: int, most: int) -> tuple[tuple[int, int, int, bool], ...]:
     """Where a line of some length is looked up: start, end, seed and whether it is at home.
 

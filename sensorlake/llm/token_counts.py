@@ -20,7 +20,7 @@ from sensorlake.llm.arrow_map import map_column
 from sensorlake.llm.byte_bpe import byte_characters, read_vocabulary
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-REMEMBERED = 600_000  # chunks whose count a worker keeps at a time
+REMEMBERED = 300_000  # chunks whose count a worker keeps at a time
 REMEMBERED_LENGTH = 64  # bytes of the longest such chunk
 
 
