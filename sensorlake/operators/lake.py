@@ -77,8 +77,29 @@ def to_table_rows(readings: DataFrame) -> DataFrame:
     return with_date_parts(readings.select(*READING_COLUMNS)).select(*TABLE_COLUMNS)
 
 
+def refuse_streamed_folder(spark: SparkSession, location: str, action: str) -> None:
+    """Raise if a Parquet folder belongs to a stream.
+
+    Readers of such a folder see only the files in the stream's own log: rows appended by
+    others stay invisible, and compacted files would be missed.  Providers with
+    transactions, such as Iceberg, have no such limit.
+    """
+    log = spark._jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/_spark_metadata")
+    if log.getFileSystem(spark._jsc.hadoopConfiguration()).exists(log):
+        raise ValueError(f"cannot {action} {location}: a stream writes this Parquet table, and its readers "
+                         "follow the stream's file log; use a table provider with transactions")
+
+
 def append_rows(rows: DataFrame, table: str) -> None:
-    """Append table rows as they are: no merge, no deduplication."""
+    """Append table rows as they are: no merge, no deduplication.
+
+    Raises for a Parquet table that a stream writes, where the rows would not be seen.
+    """
+    spark = rows.sparkSession
+    detail = {r["col_name"]: r["data_type"] for r in
+              spark.sql(f"DESCRIBE TABLE EXTENDED {quote_identifier(table)}").collect()}
+    if (detail.get("Provider") or "").lower() == "parquet" and detail.get("Location"):
+        refuse_streamed_folder(spark, detail["Location"], "append to")
     rows.select(*TABLE_COLUMNS).write.insertInto(table)
 
 
@@ -135,6 +156,7 @@ def compact(spark: SparkSession, location: str, days: Sequence[dt.date],
     folder the call made itself is removed afterwards; one passed in is left as is.
     Returns the row count and the days' file counts before and after.
     """
+    refuse_streamed_folder(spark, location, "compact")
     own_staging = staging is None
     staging = staging or f"{location.rstrip('/')}/_compaction/{uuid.uuid4().hex}"
     part_filter = _day_filter(days)

@@ -25,6 +25,7 @@ from sensorlake.operators.trends import TREND_COLUMNS, trend_aggregates
 from sensorlake.schemas import PARTITION_COLUMNS, TABLE_COLUMNS
 from sensorlake.sources.index_sink import FileIndexSink, post_bulk, write_bulk_files
 from sensorlake.sources.topics import TopicSink, TopicSource, read_topic, write_topic
+from sensorlake.streaming.listener import report_progress
 from sensorlake.streaming.triggers import trigger_options
 
 LOG = logging.getLogger("sensorlake.jobs")
@@ -53,6 +54,7 @@ def normalize_job(spark: SparkSession, source: TopicSource, sink: TopicSink, che
     ``spread``).  Per-batch counts (records, quarantined, readings, NULL device/time)
     are observed in the same pass under ``normalize_counts``.
     """
+    report_progress(spark)
     records = _records(spark, source, spread)
     readings = norm.normalize(records, keep=(), observe=NORMALIZE_METRICS)
     keyed = wire.encode_readings(readings, precision)
@@ -68,6 +70,7 @@ def lake_job(spark: SparkSession, source: TopicSource, table: str, checkpoint: s
     Creates the namespace and table when missing, then appends every record as one row
     (a corrupt record as an all-NULL row in the NULL partition); nothing is merged.
     """
+    report_progress(spark)
     ensure_table(spark, table, provider=provider, location=location, properties=properties,
                  checkpoint=checkpoint)
     rows = wire.decode_to_table_rows(_records(spark, source, spread), keep=()).select(*TABLE_COLUMNS)
@@ -83,6 +86,7 @@ def raw_to_lake_job(spark: SparkSession, source: TopicSource, table: str, checkp
                     trigger: dict | None = None, provider: str = "parquet",
                     location: str | None = None, spread: int | None = None) -> StreamingQuery:
     """Raw topic -> readings appended straight to the table (no processed topic between)."""
+    report_progress(spark)
     ensure_table(spark, table, provider=provider, location=location, checkpoint=checkpoint)
     readings = norm.normalize(_records(spark, source, spread), keep=(), observe=NORMALIZE_METRICS)
     writer = (to_table_rows(readings).writeStream.format(provider).outputMode("append")
@@ -130,6 +134,7 @@ def index_job(spark: SparkSession, source: TopicSource, sink: FileIndexSink | No
     often; each micro-batch is written completely before its offsets commit, so a clean
     stop leaves nothing pending.  Rejected records go to ``rejects`` with their reason.
     """
+    report_progress(spark)
     records = _records(spark, source, spread)
     trigger = trigger if trigger is not None else trigger_options(DEFAULT_INDEX_TRIGGER)
 
@@ -177,25 +182,16 @@ def read_trends(spark: SparkSession, sink: str) -> DataFrame:
             .select(*keys, "t.*").select(*TREND_COLUMNS))
 
 
-def run_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for every query; if one fails, stop the others and raise its error."""
-    try:
-        for q in queries:
-            q.awaitTermination()
-    finally:
-        for q in queries:
-            if q.isActive:
-                q.stop()
+def run_all(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> None:
+    """Wait until every query has ended; if one fails, stop the others and raise its error.
 
-
-def run_until_any_ends(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
-    """For continuous runs: wait until any query ends, then stop all; raise its error."""
+    The queries are asked in turn, so a failure is noticed while another runs on.
+    """
+    running = list(queries)
     try:
-        spark.streams.awaitAnyTermination()
+        while running:
+            running = [q for q in running if not q.awaitTermination(poll_seconds)]
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()

@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import json
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ def test_stream_restart_adds_only_new_rows(spark, sf001):
             os.link(f, f"{topic}/{os.path.basename(piece)}-{os.path.basename(f)}")
         q = stream_jobs.normalize_job(spark, source, sink, f"{run}/ck", trigger=ONCE)
         q.awaitTermination()
-        counts.append(observed_totals(q, stream_jobs.NORMALIZE_METRICS))
+        counts.append(observed_totals(spark, q, stream_jobs.NORMALIZE_METRICS))
         # running again on the same checkpoint without new input adds nothing
     before = read_file_topic(spark, sink.path).collect()
     q = stream_jobs.normalize_job(spark, source, sink, f"{run}/ck", trigger=ONCE)
@@ -247,10 +248,10 @@ def test_progress_listener_sees_batches(spark, sf001):
                                       f"{run}/ck", trigger=ONCE)
         q.awaitTermination()
         deadline = time.time() + 30
-        while time.time() < deadline and not listener.terminated:
+        while time.time() < deadline and not any(e.is_set() for e in listener.ended.values()):
             time.sleep(0.5)
-        assert listener.terminated and listener.terminated[-1][1] is None
-        names = {name for _, _, m in listener.observed for name in m}
+        assert any(e.is_set() for e in listener.ended.values())
+        names = {name for _, name in listener.totals}
         assert stream_jobs.NORMALIZE_METRICS in names
     finally:
         spark.streams.removeListener(listener)
@@ -304,3 +305,32 @@ def test_compact_table_on_the_parquet_provider(spark, sf001):
     report = lake_ops.compact_table(spark, table, [dt.date(2026, 3, 5)])
     assert report["files_after"] <= report["files_before"]
     assert_same_rows(lake_ops.read_rows(spark, table).collect(), rows.collect())
+
+
+@pytest.mark.parametrize("failing_first", [True, False])
+def test_a_failure_ends_a_continuous_fanout(spark, failing_first):
+    def fail(batch, batch_id):
+        raise RuntimeError("made-up failure")
+
+    rate = spark.readStream.format("rate").load()
+    healthy = rate.writeStream.format("noop").start()
+    failing = rate.writeStream.foreachBatch(fail).start()
+    started = time.time()
+    with pytest.raises(Exception, match="made-up failure"):
+        stream_jobs.run_all([failing, healthy] if failing_first else [healthy, failing])
+    assert time.time() - started < 20
+    assert not healthy.isActive and not failing.isActive
+
+
+def test_a_streamed_parquet_table_refuses_other_writers(spark, sf0001):
+    run = run_dir(spark, "test-streamed-table")
+    table = "iot.streamed_" + os.path.basename(run).replace("-", "_")
+    source = TopicSource("processed", path=f"{sf0001}/processed_topic.parque[t]")
+    stream_jobs.lake_job(spark, source, table, f"{run}/ck", trigger=ONCE, location=f"{run}/table").awaitTermination()
+    rows = lake_ops.read_rows(spark, table)
+    before = rows.count()
+    with pytest.raises(ValueError, match="a stream writes"):
+        lake_ops.append_rows(rows.limit(5), table)
+    with pytest.raises(ValueError, match="a stream writes"):
+        lake_ops.compact_table(spark, table, [dt.date(2026, 3, 5)])
+    assert lake_ops.read_rows(spark, table).count() == before
