@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from sensorlake.session import shared_dir
+
 
 def saved(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and go on from there.
 
     Used where a result is read more than once, or where a loop would otherwise grow an
-    endless plan.  A lost executor takes nothing of it away.  The folder is the one named by
-    ``spark.checkpoint.dir`` or set on the context; without one this is an error.
+    endless plan.  A lost executor takes nothing of it away.  The folder is the session's shared
+    one, named by ``spark.checkpoint.dir``; only a local session without one gets its own.
     """
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint()
