@@ -149,8 +149,8 @@ def compact(spark: SparkSession, location: str, days: Sequence[dt.date],
             target_file_bytes: int = 1024 * 1024 * 1024, staging: str | None = None) -> dict:
     """Rewrite the chosen days of a Parquet table folder into few large files.
 
-    The days are copied to ``staging`` with one writer per day and as many rows per
-    file as the target size allows; the copy is checked against the table and then
+    The days are copied to ``staging``, each day by as many tasks as it needs files of the
+    target size; the copy is checked against the table and then
     swapped in with a dynamic partition overwrite, which replaces only those days.
     If rows were appended to those days meanwhile, the swap is refused.  A staging
     folder the call made itself is removed afterwards; one passed in is left as is.
@@ -165,10 +165,14 @@ def compact(spark: SparkSession, location: str, days: Sequence[dt.date],
     rows_before = source.count()
     if rows_before == 0:
         return {"rows": 0, "files_before": files_before, "files_after": 0}
-    size_bytes = _folder_bytes(spark, location, days)
-    bytes_per_row = max(1.0, size_bytes / rows_before)
-    rows_per_file = max(1, int(target_file_bytes / bytes_per_row))
-    (source.repartition(*PARTITION_COLUMNS)
+    rows_per_file = max(1, int(target_file_bytes * rows_before / max(1, _folder_bytes(spark, location, days))))
+    files = [(d.year, d.month, d.day, max(1, -(-_folder_bytes(spark, location, [d]) // target_file_bytes)))
+             for d in days]
+    file_of = F.coalesce(*[F.when(
+        (F.col("year") == F.lit(y)) & (F.col("month") == F.lit(m)) & (F.col("day") == F.lit(d)),
+        F.pmod(F.xxhash64(*READING_COLUMNS), F.lit(n))) for y, m, d, n in files])
+    tasks = sum(n for *_, n in files)
+    (source.repartition(tasks, *PARTITION_COLUMNS, file_of)
      .write.option("maxRecordsPerFile", rows_per_file)
      .option("compression", "zstd").partitionBy(*PARTITION_COLUMNS).parquet(staging))
     staged = spark.read.schema(TABLE).parquet(staging)
@@ -177,7 +181,7 @@ def compact(spark: SparkSession, location: str, days: Sequence[dt.date],
     if staged_rows != rows_before or now_rows != rows_before:
         raise RuntimeError(f"compaction refused: {rows_before} rows read, {staged_rows} staged, "
                            f"{now_rows} in the table now")
-    (staged.repartition(*PARTITION_COLUMNS)
+    (staged.repartition(tasks, *PARTITION_COLUMNS, file_of)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", rows_per_file).option("compression", "zstd")
      .partitionBy(*PARTITION_COLUMNS).parquet(location))
@@ -296,7 +300,36 @@ def reindex_documents(rows: DataFrame, first_day: dt.date, last_day: dt.date,
     return docs, in_range.where(~ok)
 
 
-def replace_indices(documents: DataFrame, sink: str, max_batch: int = 100) -> None:
-    """Replace the content of every index present in ``documents`` (one folder per index)."""
-    (documents.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", max_batch).partitionBy("index_name").parquet(sink))
+def replace_indices(documents: DataFrame, sink: str, first_day: dt.date, last_day: dt.date,
+                    prefix: str = "iot-data") -> None:
+    """Replace the content of every index of UTC days ``[first_day, last_day]`` (a folder each).
+
+    Each of these indices also gets one row without a document, so that the index of a day
+    that has become empty is replaced as well; :func:`read_indices` leaves those rows out.
+    """
+    spark = documents.sparkSession
+    day = F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day")
+    markers = spark.range(1).select(day).select(
+        F.concat(F.lit(prefix + "-"), F.date_format("day", "yyyy_MM_dd")).alias("index_name"),
+        F.lit(None).cast("string").alias("document"))
+    (documents.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("index_name").parquet(sink))
+
+
+def read_indices(spark: SparkSession, sink: str) -> DataFrame:
+    """``index_name`` and ``document`` of all indices in a folder."""
+    return (spark.read.schema("document string, index_name string").parquet(sink)
+            .where(F.col("document").isNotNull()).select("index_name", "document"))
+
+
+def missing_hours(candidates: DataFrame, rows: DataFrame) -> DataFrame:
+    """Distinct table rows of ``candidates`` in hours for which ``rows`` has nothing.
+
+    An hour counts per device and variable; candidates without a time are left out.
+    """
+    hour = F.floor(F.unix_micros("event_time") / F.lit(3_600_000_000))
+    held = rows.select(F.col("device_id").alias("d"), F.col("variable_id").alias("v"),
+                       hour.alias("h")).distinct()
+    return (candidates.where(F.col("event_time").isNotNull()).select(*TABLE_COLUMNS, hour.alias("hour")).distinct()
+            .join(held, F.col("device_id").eqNullSafe(F.col("d")) & F.col("variable_id").eqNullSafe(F.col("v"))
+                  & (F.col("hour") == F.col("h")), "left_anti").select(*TABLE_COLUMNS))

@@ -77,25 +77,89 @@ def rolling_mean(readings: DataFrame, keys: Sequence[str] = ("device_id", "varia
                  window_seconds: int = 3600) -> DataFrame:
     """Trailing ``(t - window, t]`` count and mean at every finite numeric reading.
 
-    Each row is placed in its own hourly segment and, as context only, in the next one;
-    a range window inside a segment then sees everything the trailing hour holds.
+    Time is cut into segments as long as the window, which then holds the start of the
+    reading's own segment and the end of the one before.  Both parts are running totals,
+    one forward and one backward; the backward totals are dated one window later, so that
+    the next one after ``t`` is the part sought.  The work stays linear in the readings.
     """
-    if window_seconds > 3600:
-        raise ValueError("hourly segments with one hour of context cover windows up to an hour")
-    keys = list(keys)
-    base = numeric_series(readings).select(*keys, "event_time", "double_val",
-                                           _segment().alias("seg"))
-    own = base.withColumn("own", F.lit(True))
-    context = base.withColumn("seg", F.col("seg") + 1).withColumn("own", F.lit(False))
-    span = window_seconds * 1_000_000 - 1
-    w = (Window.partitionBy(*keys, "seg").orderBy(F.unix_micros("event_time"))
-         .rangeBetween(-span, 0))
-    return (own.unionByName(context)
-            .select(*keys, "event_time", "double_val", "own",
-                    F.count(F.lit(1)).over(w).alias("n_1h"),
-                    F.avg("double_val").over(w).alias("mean_1h"))
-            .where(F.col("own"))
-            .drop("own"))
+    keys, span = list(keys), window_seconds * 1_000_000
+    base = (numeric_series(readings).select(*keys, "event_time", "double_val", F.unix_micros("event_time").alias("t"))
+            .withColumn("seg", F.floor(F.col("t") / F.lit(span))))
+
+    def totals(order):
+        w = (Window.partitionBy(*keys, "seg").orderBy(order)
+             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        return F.struct(F.count(F.lit(1)).over(w).alias("n"), F.sum("double_val").over(w).alias("total"))
+
+    summed = base.select("*", totals(F.col("t").asc()).alias("head"), totals(F.col("t").desc()).alias("tail"))
+    none = F.lit(None).cast("struct<n:bigint,total:double>")
+    both = summed.select(*keys, "event_time", "double_val", "head", F.explode(F.array(
+        F.struct("seg", "t", F.lit(True).alias("own"), none.alias("tail")),
+        F.struct((F.col("seg") + 1).alias("seg"), (F.col("t") + F.lit(span)).alias("t"),
+                 F.lit(False).alias("own"), F.col("tail")))).alias("at"))
+    # Latest first; at one instant the readings come before the totals that begin there.
+    later = (Window.partitionBy(*keys, "at.seg").orderBy(F.col("at.t").desc(), F.col("at.own").desc())
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    joined = both.withColumn("before", F.last("at.tail", ignorenulls=True).over(later)).where(F.col("at.own"))
+    n = F.col("head.n") + F.coalesce(F.col("before.n"), F.lit(0))
+    return joined.select(*keys, "event_time", "double_val", n.alias("n_1h"), (
+        (F.col("head.total") + F.coalesce(F.col("before.total"), F.lit(0.0))) / n).alias("mean_1h"))
+
+
+def stuck_runs(readings: DataFrame, more_than: int = 5) -> DataFrame:
+    """Runs of more than ``more_than`` consecutive readings of one value, however long they last.
+
+    Readings of a series with equal time and value count once.  Runs are found inside hourly
+    segments; only the first and last run of a segment can continue in another, so these few
+    are put together per series.
+    """
+    keys = ["device_id", "variable_id"]
+    rows = (numeric_series(readings).select(*keys, "event_time", "double_val").distinct()
+            .withColumn("seg", _segment()))
+    in_seg = Window.partitionBy(*keys, "seg").orderBy("event_time", "double_val")
+    starts = F.coalesce(F.col("double_val") != F.lag("double_val").over(in_seg), F.lit(True))
+    runs = (rows.withColumn("starts", starts.cast("int")).withColumn("run", F.sum("starts").over(in_seg))
+            .groupBy(*keys, "seg", "run")
+            .agg(F.min("event_time").alias("run_start"), F.max("event_time").alias("run_end"),
+                 F.first("double_val").alias("double_val"), F.count(F.lit(1)).alias("readings"))
+            .withColumn("last_run", F.max("run").over(Window.partitionBy(*keys, "seg"))))
+    at_edge = (F.col("run") == 1) | (F.col("run") == F.col("last_run"))
+    by_time = Window.partitionBy(*keys).orderBy("seg", "run")
+    breaks = ((F.col("double_val") != F.lag("double_val").over(by_time))
+              | (F.col("seg") == F.lag("seg").over(by_time)))
+    joined = (runs.where(at_edge).withColumn("breaks", F.coalesce(breaks, F.lit(True)).cast("int"))
+              .withColumn("chain", F.sum("breaks").over(by_time)).groupBy(*keys, "chain")
+              .agg(F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"),
+                   F.first("double_val").alias("double_val"), F.sum("readings").alias("readings")))
+    columns = [*keys, "run_start", "run_end", "double_val", "readings"]
+    return (runs.where(~at_edge).select(*columns).unionByName(joined.select(*columns))
+            .where(F.col("readings") > F.lit(more_than)))
+
+
+def value_by_state(readings: DataFrame, variable: str = "power", state: str = "status") -> DataFrame:
+    """Readings and mean of ``variable`` for each device and the ``state`` text then in force.
+
+    A state holds from its reading until the device's next one; of several at one instant the
+    greatest counts.  Inside an hourly segment a window finds it; readings before a segment's
+    first state take the last one of earlier segments, from one summary row per segment.
+    """
+    is_state = (F.col("variable_id") == F.lit(state)) & F.col("string_val").isNotNull()
+    is_value = (F.col("variable_id") == F.lit(variable)) & is_finite(F.col("double_val"))
+    rows = (readings.where(F.col("device_id").isNotNull() & F.col("event_time").isNotNull() & (is_state | is_value))
+            .select("device_id", "event_time", F.when(is_state, F.col("string_val")).alias("state"),
+                    F.when(is_value, F.col("double_val")).alias("value"), _segment().alias("seg")))
+    in_seg = (Window.partitionBy("device_id", "seg").orderBy("event_time", F.col("state").asc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    by_seg = (Window.partitionBy("device_id").orderBy("seg").rowsBetween(Window.unboundedPreceding, -1))
+    carried = (rows.groupBy("device_id", "seg")
+               .agg(F.max(F.when(F.col("state").isNotNull(), F.struct("event_time", "state"))).alias("latest"))
+               .select("device_id", "seg", F.last("latest.state", ignorenulls=True).over(by_seg).alias("carried")))
+    sums = (rows.withColumn("in_force", F.last("state", ignorenulls=True).over(in_seg))
+            .where(F.col("value").isNotNull()).groupBy("device_id", "seg", "in_force")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("total")))
+    return (sums.join(carried, ["device_id", "seg"])
+            .groupBy("device_id", F.coalesce("in_force", "carried").alias(state))
+            .agg(F.sum("n").alias("readings"), (F.sum("total") / F.sum("n")).alias(f"mean_{variable}")))
 
 
 def hourly_fill(readings: DataFrame, start: str, end: str) -> DataFrame:

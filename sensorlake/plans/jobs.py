@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from sensorlake.operators import documents as docs
 from sensorlake.plans import processed, raw as raw_plans
 from sensorlake.operators import lake, normalize as norm, wire
-from sensorlake.schemas import TABLE
-from sensorlake.session import (default_parallelism, pin_utc, read_messages, read_table, run_dir,
-                                spread_small_input, table_path)
-from sensorlake.sources.index_sink import FileIndexSink
+from sensorlake.schemas import TABLE, TABLE_COLUMNS
+from sensorlake.session import message_partitions, pin_utc, read_messages, read_table, run_dir, table_path
+from sensorlake.sources.index_sink import FileIndexSink, read_indexed
 from sensorlake.sources.topics import (TopicSink, TopicSource, file_topic_path, read_file_topic,
                                        read_topic, write_topic)
 from sensorlake.streaming import jobs
@@ -46,18 +45,13 @@ def _once() -> dict:
     return trigger_options(available_now=True)
 
 
-def _cores(spark: SparkSession) -> int | None:
-    """Tasks to spread a one-file topic over: the session's default parallelism."""
-    return default_parallelism(spark)
-
-
 def normalize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw topic into processed records; return the processed topic's content."""
     pin_utc(spark)
     run = run_dir(spark, "normalize-stream")
     sink = TopicSink(PROCESSED_TOPIC, path=f"{run}/processed")
     query = jobs.normalize_job(spark, _source(data_dir, "raw_topic", RAW_TOPIC), sink,
-                               f"{run}/checkpoint", trigger=_once(), spread=_cores(spark))
+                               f"{run}/checkpoint", trigger=_once(), spread=message_partitions(spark))
     query.awaitTermination()
     return read_file_topic(spark, sink.path)
 
@@ -69,7 +63,7 @@ def lake_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _table_name("telemetry")
     query = jobs.lake_job(spark, _source(data_dir, "processed_topic", PROCESSED_TOPIC), table,
                           f"{run}/checkpoint", trigger=_once(), location=f"{run}/table",
-                          spread=_cores(spark))
+                          spread=message_partitions(spark))
     query.awaitTermination()
     return lake.read_rows(spark, table)
 
@@ -79,15 +73,14 @@ def _index_run(spark: SparkSession, data_dir: str, run: str):
     rejects = f"{run}/rejects"
     query = jobs.index_job(spark, _source(data_dir, "processed_topic", PROCESSED_TOPIC), sink,
                            f"{run}/index-checkpoint", trigger=_once(), rejects=rejects,
-                           spread=_cores(spark))
+                           spread=message_partitions(spark))
     return query, sink, rejects
 
 
 def _index_result(spark: SparkSession, sink: FileIndexSink, rejects: str) -> DataFrame:
-    indexed = spark.read.parquet(sink.path).select(
-        "partition", "offset", "index_name", "document",
-        F.lit(None).cast("string").alias("reason"))
-    rejected = spark.read.parquet(rejects).select(
+    indexed = read_indexed(spark, sink).select(
+        "partition", "offset", "index_name", "document", F.lit(None).cast("string").alias("reason"))
+    rejected = jobs.read_rejects(spark, rejects).select(
         "partition", "offset", F.lit(None).cast("string").alias("index_name"),
         F.lit(None).cast("string").alias("document"), "reason")
     return indexed.unionByName(rejected)
@@ -102,6 +95,14 @@ def index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _index_result(spark, sink, rejects)
 
 
+def index_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the processed topic into daily indices; return the log of rejected records."""
+    pin_utc(spark)
+    query, _, rejects = _index_run(spark, data_dir, run_dir(spark, "index-rejects"))
+    query.awaitTermination()
+    return jobs.read_rejects(spark, rejects).select("batch_id", "partition", "offset", "reason", "document")
+
+
 def fanout_table_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run table loading and indexing as two streams over one topic; per record, where it went."""
     pin_utc(spark)
@@ -109,15 +110,19 @@ def fanout_table_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _table_name("telemetry")
     table_query = jobs.lake_job(spark, _source(data_dir, "processed_topic", PROCESSED_TOPIC), table,
                                 f"{run}/table-checkpoint", trigger=_once(), location=f"{run}/table",
-                                spread=_cores(spark))
+                                spread=message_partitions(spark))
     index_query, sink, rejects = _index_run(spark, data_dir, run)
     jobs.run_all([table_query, index_query])
-    routed = _index_result(spark, sink, rejects)
-    table_rows = lake.read_rows(spark, table).count()
-    records = routed.count()
-    return routed.select("partition", "offset",
-                         F.lit(table_rows == records).alias("in_table"),
-                         F.col("reason").isNull().alias("indexed"), "reason")
+    # A record is in the table if its row is there as often as the topic holds it.
+    row = F.xxhash64(*[F.to_json(F.struct(c)) for c in TABLE_COLUMNS]).alias("row")
+    sent = wire.decode_to_table_rows(read_messages(spark, data_dir, "processed_topic")).select(
+        "partition", "offset", row)
+    stored = lake.read_rows(spark, table).select(row).groupBy("row").agg(F.count(F.lit(1)).alias("stored"))
+    complete = (sent.groupBy("row").agg(F.count(F.lit(1)).alias("sent")).join(stored, "row", "left")
+                .select("row", F.col("sent").eqNullSafe(F.col("stored")).alias("in_table")))
+    return (_index_result(spark, sink, rejects).join(sent.join(complete, "row"), ["partition", "offset"], "left")
+            .select("partition", "offset", F.coalesce("in_table", F.lit(False)).alias("in_table"),
+                    F.col("reason").isNull().alias("indexed"), "reason"))
 
 
 def raw_to_lake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +132,7 @@ def raw_to_lake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _table_name("telemetry")
     query = jobs.raw_to_lake_job(spark, _source(data_dir, "raw_topic", RAW_TOPIC), table,
                                  f"{run}/checkpoint", trigger=_once(), location=f"{run}/table",
-                                 spread=_cores(spark))
+                                 spread=message_partitions(spark))
     query.awaitTermination()
     return lake.read_rows(spark, table)
 
@@ -137,7 +142,7 @@ def trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     pin_utc(spark)
     run = run_dir(spark, "trend-stream")
     query = jobs.trend_job(spark, _source(data_dir, "processed_topic", PROCESSED_TOPIC),
-                           f"{run}/trends", f"{run}/checkpoint", trigger=_once(), spread=_cores(spark))
+                           f"{run}/trends", f"{run}/checkpoint", trigger=_once(), spread=message_partitions(spark))
     query.awaitTermination()
     return jobs.read_trends(spark, f"{run}/trends")
 
@@ -162,8 +167,7 @@ def backfill(spark: SparkSession, wide: DataFrame, raw_topic_path: str, table: s
     messages = wire.encode_raw(wide, "device_id", "sample_time", STATION_VARIABLES)
     write_topic(messages.select(F.lit(None).cast("string").alias("key"), "value"),
                 TopicSink(RAW_TOPIC, path=raw_topic_path))
-    replayed = spread_small_input(read_topic(spark, TopicSource(RAW_TOPIC, path=raw_topic_path),
-                                             streaming=False))
+    replayed = read_topic(spark, TopicSource(RAW_TOPIC, path=raw_topic_path), streaming=False)
     lake.ensure_table(spark, table, location=location)
     lake.append_rows(lake.to_table_rows(norm.normalize(replayed, keep=())), table)
 
@@ -177,6 +181,22 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read_rows(spark, table)
 
 
+def backfill_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill hours that the table lacks from the historian export; return the added rows."""
+    pin_utc(spark)
+    run = run_dir(spark, "missing-hours")
+    table = _table_name("telemetry")
+    lake.ensure_table(spark, table, location=f"{run}/table")
+    lake.append_rows(read_table(spark, data_dir, "lake_readings"), table)
+    replay = wire.encode_raw(read_table(spark, data_dir, "station_log"), "device_id", "sample_time", STATION_VARIABLES)
+    candidates = lake.to_table_rows(norm.normalize(replay, keep=()))
+    # Saved first: the rows to add are chosen by what the table held before.
+    lake.missing_hours(candidates, lake.read_rows(spark, table)).write.parquet(f"{run}/added")
+    added = spark.read.schema(TABLE).parquet(f"{run}/added")
+    lake.append_rows(added, table)
+    return added
+
+
 def append_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append decoded processed readings to a table holding the telemetry rows; return it."""
     pin_utc(spark)
@@ -212,15 +232,17 @@ def rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reindex_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the indices of 10-11 March 2026 from the table (run twice); return them."""
+    """Rebuild the indices of 10-11 March 2026 from the table; return them.
+
+    Rows that cannot be indexed are written beside the indices.
+    """
     pin_utc(spark)
-    sink = f"{run_dir(spark, 'reindex')}/indices"
-    rows = read_table(spark, data_dir, "lake_readings")
-    for _ in range(2):
-        documents, _rejected = lake.reindex_documents(rows, REINDEX_FIRST_DAY, REINDEX_LAST_DAY,
-                                                      partition_pruning=False)
-        lake.replace_indices(documents, sink)
-    return spark.read.parquet(sink).select("index_name", "document")
+    run = run_dir(spark, "reindex")
+    documents, rejected = lake.reindex_documents(read_table(spark, data_dir, "lake_readings"), REINDEX_FIRST_DAY,
+                                                 REINDEX_LAST_DAY, partition_pruning=False)
+    lake.replace_indices(documents, f"{run}/indices", REINDEX_FIRST_DAY, REINDEX_LAST_DAY)
+    rejected.write.parquet(f"{run}/rejected")
+    return lake.read_indices(spark, f"{run}/indices")
 
 
 # Reference SQL (DuckDB) over the tables registered as views under their names.
@@ -255,6 +277,12 @@ SELECT "partition", "offset", true AS in_table, reason IS NULL AS indexed, reaso
 FROM ({processed.VALIDATE_DOCUMENTS_SQL})
 """
 
+INDEX_REJECT_LOG_SQL = f"""
+SELECT v."partition", v."offset", v.reason, decode(p.value) AS document
+FROM ({processed.VALIDATE_DOCUMENTS_SQL}) v JOIN processed_topic p
+  ON v."partition" = p."partition" AND v."offset" = p."offset" WHERE v.reason IS NOT NULL
+"""
+
 COMPACT_PARTITIONS_SQL = f"SELECT {_TABLE_COLUMNS_SQL} FROM lake_readings"
 
 RAW_TO_LAKE_STREAM_SQL = "WITH " + raw_plans.NORMALIZED_CTE + """
@@ -285,3 +313,9 @@ SELECT device_id, CAST(timezone('UTC', sample_time) AS TIMESTAMP), 'status', sta
        CAST(day(timezone('UTC', sample_time)) AS INTEGER)
 FROM station_log WHERE status IS NOT NULL
 """
+
+BACKFILL_MISSING_HOURS_SQL = f"""
+SELECT DISTINCT * FROM ({BACKFILL_HISTORY_SQL}) c WHERE event_time IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM lake_readings r WHERE r.device_id = c.device_id AND r.variable_id = c.variable_id
+    AND date_trunc('hour', CAST(timezone('UTC', r.event_time) AS TIMESTAMP)) = date_trunc('hour', c.event_time))
+"""

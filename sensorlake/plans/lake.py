@@ -51,6 +51,16 @@ def distinct_devices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.distinct_devices_daily(_lake(spark, data_dir))
 
 
+def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of more than five equal readings in the regularly sampled series: stuck sensors."""
+    return series.stuck_runs(read_table(pin_utc(spark), data_dir, "sensor_series"), more_than=5)
+
+
+def power_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Power readings and mean power of each device in each operating state."""
+    return series.value_by_state(_lake(spark, data_dir), "power", "status")
+
+
 def hourly_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric series on an hourly grid, the last value carried over silent hours."""
     return series.hourly_fill(_lake(spark, data_dir), FILL_START, FILL_END)
@@ -275,3 +285,25 @@ e AS (
   FROM e JOIN s ON s.device_id = e.device_id AND s.variable_id = e.variable_id AND s.i = e.i + 1)
 SELECT device_id, variable_id, event_time, double_val, ewma FROM e
 """
+
+STUCK_SENSORS_SQL = """
+WITH r AS (SELECT DISTINCT device_id, variable_id, event_time, double_val FROM sensor_series
+           WHERE device_id IS NOT NULL AND variable_id IS NOT NULL AND event_time IS NOT NULL AND isfinite(double_val)),
+     s AS (SELECT *, double_val IS DISTINCT FROM lag(double_val) OVER w AS starts FROM r
+           WINDOW w AS (PARTITION BY device_id, variable_id ORDER BY event_time, double_val)),
+     g AS (SELECT *, sum(starts::INT) OVER (PARTITION BY device_id, variable_id
+                                            ORDER BY event_time, double_val) AS run FROM s)
+SELECT device_id, variable_id, min(event_time) AS run_start, max(event_time) AS run_end,
+       any_value(double_val) AS double_val, count(*) AS readings
+FROM g GROUP BY device_id, variable_id, run HAVING count(*) > 5
+"""
+
+POWER_BY_STATUS_SQL = """
+WITH p AS (SELECT device_id, event_time, double_val FROM lake_readings WHERE variable_id = 'power'
+           AND device_id IS NOT NULL AND event_time IS NOT NULL AND isfinite(double_val)),
+     s AS (SELECT device_id, event_time, max(string_val) AS status FROM lake_readings
+           WHERE variable_id = 'status' AND device_id IS NOT NULL AND event_time IS NOT NULL
+           AND string_val IS NOT NULL GROUP BY ALL)
+SELECT p.device_id, s.status, count(*) AS readings, avg(double_val) AS mean_power
+FROM p ASOF LEFT JOIN s ON p.device_id = s.device_id AND p.event_time >= s.event_time GROUP BY ALL
+"""

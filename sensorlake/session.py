@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -89,40 +88,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str):
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be inspected with ``os``."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def message_partitions(spark: SparkSession) -> int | None:
+    """The setting ``spark.sensorlake.messagePartitions``, or None where it is unset.
 
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
-
-
-def default_parallelism(spark: SparkSession) -> int | None:
-    """The session's default task parallelism, or None where it has no context."""
-    context = _context(spark)
-    return context.defaultParallelism if context is not None else None
-
-
-def spread_small_input(df):
-    """Spread an input over all cores when it has fewer splits than cores.
-
-    Parsing JSON costs far more CPU than moving its bytes once, so an input held in few
-    files (or one row group) is repartitioned round-robin before parsing.  Inputs that
-    already have a split per core -- any large table -- are returned unchanged, so no
-    shuffle is added at scale.
+    Parsing JSON costs far more CPU than moving its bytes, so a topic kept in fewer files (or
+    row groups) than there are cores is worth dealing out before parsing.  Whoever runs the
+    job knows the layout and decides; unset, tasks follow the files.
     """
-    context = _context(df.sparkSession)
-    if context is None:
-        return df
-    cores = context.defaultParallelism
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df
+    value = spark.conf.get("spark.sensorlake.messagePartitions", None)
+    return int(value) if value else None
 
 
 def read_messages(spark: SparkSession, data_dir: str, name: str):
-    """Read a table of JSON messages, spread over all cores if it has few splits."""
-    return spread_small_input(read_table(spark, data_dir, name))
+    """Read a table of JSON messages, dealt out as ``message_partitions`` says."""
+    rows, partitions = read_table(spark, data_dir, name), message_partitions(spark)
+    return rows.repartition(partitions) if partitions else rows

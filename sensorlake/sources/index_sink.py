@@ -61,13 +61,18 @@ def write_bulk_files(actions: DataFrame, sink: FileIndexSink, batch_id: int = 0,
         writer.parquet(sink.path)
 
 
+def read_indexed(spark: SparkSession, sink: FileIndexSink) -> DataFrame:
+    """Documents of a ``parquet`` sink with their source positions, as the index job writes them."""
+    return spark.read.schema("partition int, offset bigint, document string, request_id string, action string, "
+                             "source string, index_name string, batch bigint").parquet(sink.path)
+
+
 def read_bulk_counts(spark: SparkSession, sink: FileIndexSink) -> DataFrame:
     """Documents stored per index, read back from the sink."""
-    if sink.file_format == "ndjson":
-        lines = spark.read.text(sink.path)
-        docs = lines.where(F.col("value").startswith('{"index"'))
-    else:
-        docs = spark.read.parquet(sink.path)
+    if sink.file_format == "ndjson":  # two lines a document, whatever they hold
+        lines = spark.read.option("lineSep", "\n").text(sink.path)
+        return lines.groupBy("index_name").agg((F.count(F.lit(1)) / F.lit(2)).cast("bigint").alias("documents"))
+    docs = spark.read.schema("source string, index_name string").parquet(sink.path)
     return docs.groupBy("index_name").agg(F.count(F.lit(1)).alias("documents"))
 
 

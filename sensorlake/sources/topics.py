@@ -60,7 +60,22 @@ def read_topic(spark: SparkSession, source: TopicSource, streaming: bool = True)
         return reader.format("kafka").options(**kafka_options(source, streaming)).load()
     if not source.path:
         raise ValueError("a topic source needs bootstrap servers or a path")
-    return reader.schema(TOPIC_RECORD).options(**source.options).parquet(source.path)
+    return with_positions(reader.schema(TOPIC_RECORD).options(**source.options).parquet(source.path))
+
+
+def with_positions(records: DataFrame) -> DataFrame:
+    """Records of a file topic, those without a position placed by their file and row.
+
+    A file's name, unique by design, gives the partition and the high half of the offset; the
+    row's number gives the low half.  Files are never changed, so every reading of the topic
+    finds the same positions.  Without an append time the file's own counts.
+    """
+    file = F.xxhash64("_metadata.file_name")
+    offset = F.shiftleft(F.shiftrightunsigned(file, 33), 32) + F.col("_metadata.row_index")
+    made = {"partition": file.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"), "offset": offset,
+            "timestamp": F.col("_metadata.file_modification_time"), "timestampType": F.lit(0)}
+    return records.select(*[F.coalesce(F.col(f.name), made[f.name]).alias(f.name) if f.name in made
+                            else F.col(f.name) for f in TOPIC_RECORD.fields])
 
 
 def as_topic_records(keyed: DataFrame, topic: str) -> DataFrame:

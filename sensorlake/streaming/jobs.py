@@ -114,7 +114,8 @@ def index_batch(batch: DataFrame, batch_id: int, sink: FileIndexSink | None, rej
             document = F.col("payload").alias("document")
             write_bulk_files(actions, sink, batch_id, extra_cols=("partition", "offset", document))
         if rejects:
-            (rejected.select("partition", "offset", "reason").write.mode("overwrite")
+            (rejected.select("partition", "offset", "reason", F.col("payload").alias("document"))
+             .write.mode("overwrite")
              .parquet(f"{rejects.rstrip('/')}/batch={int(batch_id)}"))
         counts = validated.agg(F.count(F.when(F.col("reason").isNull(), 1)).alias("indexed"),
                                F.count("reason").alias("rejected")).first().asDict()
@@ -147,6 +148,12 @@ def index_job(spark: SparkSession, source: TopicSource, sink: FileIndexSink | No
     return writer.start()
 
 
+def read_rejects(spark: SparkSession, rejects: str) -> DataFrame:
+    """The log of rejected records: ``partition, offset, reason, document, batch_id``."""
+    return (spark.read.schema("partition int, offset bigint, reason string, document string, batch bigint")
+            .parquet(rejects).withColumnRenamed("batch", "batch_id"))
+
+
 def trend_job(spark: SparkSession, source: TopicSource, sink: str, checkpoint: str,
               trigger: dict | None = None, spread: int | None = None) -> StreamingQuery:
     """Processed topic -> hourly per-device trends, updated as readings arrive.

@@ -41,7 +41,7 @@ def as_multiset(rows) -> Counter:
 
 
 def duck_rows(data_dir: str, sql: str, tables=("raw_topic", "processed_topic", "lake_readings",
-                                               "index_docs", "station_log")):
+                                               "index_docs", "station_log", "sensor_series")):
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

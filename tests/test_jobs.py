@@ -334,3 +334,49 @@ def test_a_streamed_parquet_table_refuses_other_writers(spark, sf0001):
     with pytest.raises(ValueError, match="a stream writes"):
         lake_ops.compact_table(spark, table, [dt.date(2026, 3, 5)])
     assert lake_ops.read_rows(spark, table).count() == before
+
+
+def test_reindexing_clears_the_index_of_an_emptied_day(spark):
+    from sensorlake.operators import lake
+    sink, days = f"{run_dir(spark, 'test-reindex')}/indices", (dt.date(2026, 3, 10), dt.date(2026, 3, 12))
+    schema = "device_id string, event_time timestamp, variable_id string, string_val string, double_val double"
+    rows = [("a", dt.datetime(2026, 3, day, 12), "co2", "1", 1.0) for day in (10, 11, 12)]
+    for kept in (rows, rows[:1] + rows[2:]):
+        documents, _ = lake.reindex_documents(spark.createDataFrame(kept, schema), *days, partition_pruning=False)
+        lake.replace_indices(documents, sink, *days)
+        found = sorted(r.index_name[-2:] for r in lake.read_indices(spark, sink).collect())
+        assert found == [str(r[1].day) for r in kept]
+
+
+def test_file_topics_give_distinct_and_lasting_positions(spark):
+    from sensorlake.sources.topics import TopicSink, read_topic, write_topic
+    path = f"{run_dir(spark, 'test-positions')}/topic"
+    for start in (0, 500):
+        write_topic(spark.range(start, start + 500, 1, 3).selectExpr("'k' AS key", "CAST(id AS STRING) AS value"),
+                    TopicSink("t", path=path))
+    positions = [{bytes(r.value): (r.partition, r.offset) for r in
+                  read_topic(spark, TopicSource("t", path=path), streaming=False).collect()} for _ in range(2)]
+    assert positions[0] == positions[1] and len(set(positions[0].values())) == 1000
+    assert all(p >= 0 and o >= 0 for p, o in positions[0].values())
+
+
+@pytest.mark.parametrize("file_format", ["ndjson", "parquet"])
+def test_a_document_with_an_index_member_counts_once(spark, file_format):
+    from sensorlake.sources.index_sink import FileIndexSink, read_bulk_counts, write_bulk_files
+    sink = FileIndexSink(f"{run_dir(spark, 'test-counts')}/indices", file_format=file_format)
+    actions = spark.createDataFrame([("i", '{"index":{"_index":"i"}}', '{"index":1,"device_id":"a"}')] * 3,
+                                    "index_name string, action string, source string")
+    write_bulk_files(actions, sink)
+    assert [tuple(r) for r in read_bulk_counts(spark, sink).collect()] == [("i", 3)]
+
+
+def test_a_large_day_is_compacted_into_several_files(spark):
+    from sensorlake.operators import lake
+    location = f"{run_dir(spark, 'test-large-day')}/table"
+    rows = lake.to_table_rows(spark.range(20_000).selectExpr(
+        "'a' AS device_id", "TIMESTAMP'2026-03-05 00:00:00' + make_interval(0, 0, 0, 0, 0, 0, id) AS event_time",
+        "'co2' AS variable_id", "CAST(id AS STRING) AS string_val", "CAST(id AS DOUBLE) AS double_val"))
+    rows.repartition(20).write.partitionBy("year", "month", "day").parquet(location)
+    done = lake.compact(spark, location, [dt.date(2026, 3, 5)], target_file_bytes=100_000)
+    assert done["rows"] == 20_000 and 1 < done["files_after"] < done["files_before"]
+    assert spark.read.parquet(location).select("string_val").distinct().count() == 20_000

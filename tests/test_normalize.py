@@ -118,13 +118,15 @@ def test_normalize_plan_has_no_shuffle_or_python(spark, sf001):
     assert "Exchange" not in plan and "Python" not in plan and "BatchEval" not in plan
 
 
-def test_small_inputs_are_spread_and_large_ones_left_alone(spark, sf001):
-    from sensorlake.session import spread_small_input
-    one_split = spark.read.parquet(f"{sf001}/raw_topic.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    assert spread_small_input(one_split).rdd.getNumPartitions() == cores
-    many = one_split.repartition(cores * 2)
-    assert spread_small_input(many) is many
+def test_messages_are_dealt_out_only_as_the_setting_says(spark, sf001):
+    from sensorlake.session import read_messages
+    laid_out = spark.read.parquet(f"{sf001}/raw_topic.parquet").rdd.getNumPartitions()
+    assert read_messages(spark, sf001, "raw_topic").rdd.getNumPartitions() == laid_out
+    spark.conf.set("spark.sensorlake.messagePartitions", "7")
+    try:
+        assert read_messages(spark, sf001, "raw_topic").rdd.getNumPartitions() == 7
+    finally:
+        spark.conf.unset("spark.sensorlake.messagePartitions")
 
 
 TIME_FORMS = [

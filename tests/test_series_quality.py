@@ -270,3 +270,20 @@ def test_partition_lag_percentiles_within_bounds(spark, sf001):
         d = delays[(g.topic, g.partition)]
         assert g.messages == len(d)
         assert _rank_ok(d, 0.5, g.p50_delay) and _rank_ok(d, 0.99, g.p99_delay)
+
+
+def test_rolling_mean_of_a_dense_hour_with_ties(spark):
+    import datetime as dt
+    from sensorlake.operators.series import rolling_mean
+    start = dt.datetime(2026, 3, 2, 9, 30)
+    points = [(start + dt.timedelta(seconds=30 * (i // 2)), float(i % 17)) for i in range(600)]
+    rows = spark.createDataFrame([("a", t, "co2", x) for t, x in points],
+                                 "device_id string, event_time timestamp, variable_id string, double_val double")
+    for seconds in (3600, 90):
+        got = sorted((r.event_time, r.double_val, r.n_1h, round(r.mean_1h, 9))
+                     for r in rolling_mean(rows, window_seconds=seconds).collect())
+        expected = []
+        for t, x in points:
+            inside = [y for u, y in points if t - dt.timedelta(seconds=seconds) < u <= t]
+            expected.append((t, x, len(inside), round(sum(inside) / len(inside), 9)))
+        assert got == sorted(expected)
