@@ -20,6 +20,8 @@ from sensorlake.llm.arrow_map import map_column
 from sensorlake.llm.byte_bpe import byte_characters, read_vocabulary
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+# Capital letters that Unicode 16 added with a small letter of another length in UTF-8.
+NEW_CAPITALS = str.maketrans({"\ua7cb": "\u0264", "\ua7dc": "\u019b"})
 REMEMBERED = 300_000  # chunks whose count a worker keeps at a time
 REMEMBERED_LENGTH = 64  # bytes of the longest such chunk
 
@@ -71,7 +73,7 @@ class TokenCounter:
             if part in self.special:
                 count += 1
             else:  # lower case letter by letter: a sigma that ends a word is like any other
-                lower = "".join(map(str.lower, unicodedata.normalize("NFC", part)))
+                lower = "".join(map(str.lower, unicodedata.normalize("NFC", part).translate(NEW_CAPITALS)))
                 count += sum(map(self.word, WORDS.findall(lower)))
         if len(chunk) <= REMEMBERED_LENGTH:
             if len(self.chunks) >= REMEMBERED:
