@@ -243,27 +243,23 @@ def _folder_bytes(spark: SparkSession, location: str, days: Sequence[dt.date]) -
     return sum(fs.getContentSummary(path).getLength() for fs, path in _day_paths(spark, location, days))
 
 
-def daily_rollup(readings: DataFrame) -> DataFrame:
-    """The daily trend with its UTC day as the ``rollup_day`` partition column."""
-    return trend(readings, "day").withColumn("rollup_day", utc_date(F.col("bucket_start")))
+def daily_rollup(readings: DataFrame, refreshed_on: dt.date | None = None) -> DataFrame:
+    """The daily trend with ``refreshed_on`` and its UTC day as the ``rollup_day`` partition column."""
+    return (trend(readings, "day").withColumn("refreshed_on", F.lit(refreshed_on).cast("date"))
+            .withColumn("rollup_day", utc_date(F.col("bucket_start"))))
 
 
-def refresh_rollup(spark: SparkSession, readings: DataFrame, new_rows: DataFrame,
-                   rollup_location: str) -> list[dt.date]:
+def refresh_rollup(readings: DataFrame, new_rows: DataFrame, rollup_location: str,
+                   refreshed_on: dt.date | None = None) -> None:
     """Fold ``new_rows`` into a daily rollup folder, rewriting only the days they touch.
 
-    ``readings`` must already contain ``new_rows``.  The changed days (bounded by the
-    calendar, a few per batch) are read from the new rows; the rollup of exactly those
-    days is recomputed from ``readings`` and replaces them by dynamic partition overwrite.
+    ``readings`` must already contain ``new_rows``.  The rollup of exactly the changed days is
+    recomputed from ``readings`` and replaces them by dynamic partition overwrite.
     """
-    changed = [r["d"] for r in new_rows.where(F.col("event_time").isNotNull())
-               .select(utc_date(F.col("event_time")).alias("d")).distinct().collect()]
-    if not changed:
-        return []
-    touched = readings.where(utc_date(F.col("event_time")).isin(*[F.lit(d) for d in changed]))
-    (daily_rollup(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    changed = new_rows.select(utc_date(F.col("event_time")).alias("changed_day")).distinct()
+    touched = readings.join(changed, utc_date(F.col("event_time")) == F.col("changed_day"), "left_semi")
+    (daily_rollup(touched, refreshed_on).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("rollup_day").parquet(rollup_location))
-    return sorted(changed)
 
 
 def write_rollup(readings: DataFrame, rollup_location: str) -> None:

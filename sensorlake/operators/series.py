@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions import is_finite, seconds_between, utc_hour_start
+from sensorlake.session import saved
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -236,20 +237,16 @@ def ewma(readings: DataFrame, alpha: float = 0.3, keys: Sequence[str] = ("device
             .withColumn("part", F.spark_partition_id()))
     out_schema = (rows.schema.simpleString()[len("struct<"):-1]
                   + ",s_local:double,j:bigint")
-    scanned = rows.mapInPandas(_local_ewma(alpha, keys), out_schema).persist()
+    scanned = saved(rows.mapInPandas(_local_ewma(alpha, keys), out_schema))
 
     # The first and last run of each partition: the only runs that can cross a boundary.
-    w_part = Window.partitionBy("part")
-    edge_runs = (scanned.groupBy("part", *keys)
-                 .agg(F.max("j").alias("n"), F.min_by("double_val", "j").alias("x1"),
-                      F.max_by("s_local", "j").alias("s_last"),
-                      F.min(F.struct("event_time", "double_val")).alias("first_key"))
-                 .withColumn("rank_first", F.row_number().over(
-                     w_part.orderBy(*[F.col(k) for k in keys], "first_key")))
-                 .withColumn("rank_last", F.row_number().over(
-                     w_part.orderBy(*[F.col(k).desc() for k in keys], F.col("first_key").desc())))
-                 .where((F.col("rank_first") == 1) | (F.col("rank_last") == 1))
-                 .drop("rank_first", "rank_last", "first_key"))
+    runs = (scanned.groupBy("part", *keys)
+            .agg(F.max("j").alias("n"), F.min_by("double_val", "j").alias("x1"),
+                 F.max_by("s_local", "j").alias("s_last")))
+    run = F.struct(*keys, "n", "x1", "s_last")
+    edge_runs = (runs.groupBy("part").agg(F.min(run).alias("first"), F.max(run).alias("last"))
+                 .select("part", F.explode(F.array_distinct(F.array("first", "last"))).alias("run"))
+                 .select("part", "run.*"))
 
     decay = 1.0 - alpha
 

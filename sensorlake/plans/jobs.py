@@ -227,10 +227,32 @@ def rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     base = read_table(spark, data_dir, "lake_readings")
     lake.write_rollup(base, rollup)
     new_rows = wire.decode_to_table_rows(read_messages(spark, data_dir, "processed_topic"), keep=())
-    lake.refresh_rollup(spark, base.unionByName(new_rows), new_rows, rollup)
+    lake.refresh_rollup(base.unionByName(new_rows), new_rows, rollup)
     return lake.read_rollup(spark, rollup)
 
 
+def daily_rollup_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the daily rollup up to date as readings arrive, one refresh per day of arrival.
+
+    Returns the rollup after the last refresh; ``refreshed_on`` is the arrival date that last
+    changed a day.  Dates of arrival are bounded by the calendar.
+    """
+    pin_utc(spark)
+    run = run_dir(spark, "daily-rollup")
+    base = read_table(spark, data_dir, "lake_readings").select(*TABLE_COLUMNS)
+    lake.write_rollup(base, f"{run}/rollup")
+    (wire.decode_to_table_rows(read_messages(spark, data_dir, "processed_topic"), keep=("timestamp",))
+     .withColumn("arrived", F.to_date("timestamp")).drop("timestamp").write.parquet(f"{run}/arrivals"))
+    arrivals = spark.read.parquet(f"{run}/arrivals")
+    for (date,) in arrivals.select("arrived").distinct().orderBy("arrived").collect():
+        so_far = arrivals.where(F.col("arrived") <= F.lit(date)).select(*TABLE_COLUMNS)
+        lake.refresh_rollup(base.unionByName(so_far), arrivals.where(F.col("arrived") == F.lit(date)),
+                            f"{run}/rollup", refreshed_on=date)
+    return spark.read.parquet(f"{run}/rollup").select(
+        F.col("rollup_day").alias("day"), "device_id", "variable_id", "n", "n_numeric", "min_val", "max_val",
+        "avg_val", "refreshed_on")
+
+
 def reindex_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the indices of 10-11 March 2026 from the table; return them.
 
@@ -263,6 +285,19 @@ TREND_STREAM_SQL = _HOURLY_TREND_SQL.format(width="1 HOUR", rows=processed.DECOD
 
 ROLLUP_REFRESH_SQL = _HOURLY_TREND_SQL.format(width="1 DAY", rows=APPEND_READINGS_SQL)
 
+DAILY_ROLLUP_TABLE_SQL = f"""
+WITH t AS ({ROLLUP_REFRESH_SQL}),
+a AS (
+  SELECT CAST(d.event_time AS DATE) AS day,
+         max(CAST(timezone('UTC', p."timestamp") AS DATE)) AS refreshed_on
+  FROM ({processed.DECODE_PROCESSED_SQL}) d
+  JOIN processed_topic p ON d."partition" = p."partition" AND d."offset" = p."offset"
+  WHERE d.event_time IS NOT NULL GROUP BY 1)
+SELECT CAST(t.bucket_start AS DATE) AS day, device_id, variable_id, n, n_numeric, min_val, max_val, avg_val,
+       refreshed_on
+FROM t LEFT JOIN a ON CAST(t.bucket_start AS DATE) = a.day
+"""
+
 INDEX_STREAM_SQL = f"""
 WITH v AS ({processed.VALIDATE_DOCUMENTS_SQL})
 SELECT v."partition", v."offset",

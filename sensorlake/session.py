@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -65,6 +65,17 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's shared checkpoint folder and go on from there.
+
+    For results that are read more than once: nothing is lost with an executor.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
+
+
 def _context(spark: SparkSession):
     """The session's SparkContext, or None where the session has none (Spark Connect)."""
     try:
