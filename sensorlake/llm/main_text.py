@@ -33,13 +33,16 @@ CLOSED_BY_BLOCK = {"p"}  # elements that the next block ends
 CLOSED_BY_SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                   "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = {"article", "main"}
-# Elements, and words in class, id or role, that never hold article text.
-NOT_CONTENT = set("head nav footer aside form button select dialog menu".split())
+# Elements that never hold article text; then words in class, id or role of those that hold none
+# unless the page's text is in them, as in a wrapper named for the sidebar beside it.
+NOT_CONTENT = set("head nav footer aside button select dialog menu".split())
 NOT_CONTENT_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
     "contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice "
     "popup promo promotion related share sharing sidebar social sponsor sponsored subscribe widget "
     "complementary search".split())
+OTHER_ARTICLES = {"comment", "comments", "disqus", "related"}  # their article elements are not the page's
+LEAST_ARTICLE = 0.25  # of the page's text, for an article element to tell where that text is
 SPREAD = (1, 2, 1)  # weights of a piece's neighbours and itself when smoothing
 LEAST_SHARE = 0.1  # of the page's highest fused ratio
 
@@ -53,20 +56,48 @@ class Piece:
         self.text, self.path, self.within = text, path, within
 
 
-def excluded(tag: str, attributes: str, open_tags: list[str]) -> bool:
-    """Whether an element holds something other than article text."""
-    if tag in NOT_CONTENT or tag == "header" and not CONTAINERS & set(open_tags):
-        return True
+def excluded(tag: str, open_tags: list[str]) -> bool:
+    """Whether an element always holds something other than article text."""
+    return tag in NOT_CONTENT or tag == "header" and not CONTAINERS & set(open_tags)
+
+
+def doubtful_names(tag: str, attributes: str) -> set[str]:
+    """What speaks against an element: words of its class, id or role, or that it is a form."""
+    found = {"form"} if tag == "form" else set()
     if tag in {"html", "body"} or "=" not in attributes:
-        return False
+        return found
     names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
-    return bool(NOT_CONTENT_NAMES & set(re.split(r"[\s_-]+", names)))
+    return found | NOT_CONTENT_NAMES & set(re.split(r"[\s_-]+", names))
+
+
+def without_doubtful(found: list[Piece], tags: dict[int, str], doubtful: dict[int, set[str]]) -> list[Piece]:
+    """Pieces outside doubtful elements, except those that hold the page's article or most of its text."""
+    if not doubtful:
+        return found
+    held: dict[int, int] = defaultdict(int)
+    articles: dict[int, int] = defaultdict(int)
+    for p in found:
+        others = any(doubtful.get(e, set()) & OTHER_ARTICLES for e in p.within)
+        for e in p.within:
+            held[e] += len(p.text)
+            if tags[e] in CONTAINERS and not others:
+                articles[e] += len(p.text)
+    total = sum(len(p.text) for p in found)
+    article = max(articles, key=lambda e: (articles[e], e), default=None)
+    if article is not None and articles[article] >= LEAST_ARTICLE * total:
+        around = set(next(p.within for p in found if article in p.within))
+        around = {e for e in around if e <= article}
+    else:
+        around = {e for e in held if 2 * held[e] > total}
+    out = doubtful.keys() - around
+    return [p for p in found if out.isdisjoint(p.within)]
 
 
 def pieces(page: str) -> tuple[list[Piece], dict[int, str]]:
     """Pieces of text outside excluded elements, and the tag of every element by number."""
     found: list[Piece] = []
     tags: dict[int, str] = {}
+    doubtful: dict[int, set[str]] = {}
     stack: list[tuple[str, int, bool]] = []  # tag, number, excluded
     parts: list[str] = []
 
@@ -74,8 +105,8 @@ def pieces(page: str) -> tuple[list[Piece], dict[int, str]]:
         if parts and not (stack and stack[-1][2]):
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                blocks = [(t, n) for t, n, _ in stack if t not in INLINE]
-                found.append(Piece(text, tuple(t for t, _ in blocks), tuple(n for _, n in blocks)))
+                found.append(Piece(text, tuple(t for t, _, _ in stack if t not in INLINE),
+                                   tuple(n for t, n, _ in stack if t not in INLINE or n in doubtful)))
         parts.clear()
 
     at = 0
@@ -94,7 +125,7 @@ def pieces(page: str) -> tuple[list[Piece], dict[int, str]]:
             position = max((i for i, (t, _, _) in enumerate(stack) if t == tag), default=None)
             if position is None or tag in INLINE and any(t not in INLINE for t, _, _ in stack[position:]):
                 continue  # nothing to close, or misnested: the blocks inside stay open
-            if stack[position][2]:
+            if stack[position][2] or stack[position][1] in doubtful:
                 end_piece()
             del stack[position:]
             continue
@@ -108,14 +139,16 @@ def pieces(page: str) -> tuple[list[Piece], dict[int, str]]:
                     break
                 if stack[position][0] not in INLINE:
                     break
-        out = bool(stack and stack[-1][2]) or excluded(tag, token["attributes"], [t for t, _, _ in stack])
-        if out and tag in INLINE and not (stack and stack[-1][2]):
+        out = bool(stack and stack[-1][2]) or excluded(tag, [t for t, _, _ in stack])
+        names = set() if out else doubtful_names(tag, token["attributes"])
+        if names:
             end_piece()
+            doubtful[len(tags)] = names
         tags[len(tags)] = tag
         stack.append((tag, len(tags) - 1, out))
     parts.append(page[at:])
     end_piece()
-    return found, tags
+    return without_doubtful(found, tags, doubtful), tags
 
 
 def smooth(values: list[float]) -> list[float]:
