@@ -3,8 +3,8 @@
 Every piece of text hangs on a path of tags from the root to its element.  Article text has
 paths with much text and punctuation for each piece; menus and notices have paths with little.
 The ratios of all paths of a page are smoothed in page order, multiplied and cut at a
-threshold, which finds the pieces that belong to the article; its other pieces, such as
-headings, are those in the same container.
+threshold, which finds the pieces that belong to the article.  Headings before them and short
+pieces in the same boxes belong to it too.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ CLOSED_BY_BLOCK = {"p"}  # elements that the next block ends
 CLOSED_BY_SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                   "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = {"article", "main"}
+BOXES = {"html", "body", "div", "section", "article", "main", "td", "header"}  # hold pieces that belong together
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that never hold article text; then words in class, id or role of those that hold none
 # unless the page's text is in them, as in a wrapper named for the sidebar beside it.
 NOT_CONTENT = set("head nav footer aside button select dialog menu".split())
@@ -45,6 +47,7 @@ OTHER_ARTICLES = {"comment", "comments", "disqus", "related"}  # their article e
 LEAST_ARTICLE = 0.25  # of the page's text, for an article element to tell where that text is
 SPREAD = (1, 2, 1)  # weights of a piece's neighbours and itself when smoothing
 LEAST_SHARE = 0.1  # of the page's highest fused ratio
+LEAST_SHARE_ALONE = 0.02  # the same for a path's own ratios, which its neighbours have not raised
 
 
 class Piece:
@@ -168,24 +171,22 @@ def main_text(page: str) -> str:
     for p in found:
         length[p.path] += len(p.text)
         marks[p.path] += len(PUNCTUATION.findall(p.text))
-    text_ratio = smooth([length[p.path] / count[p.path] for p in found])
-    mark_ratio = smooth([(1 + marks[p.path]) / count[p.path] for p in found])
-    fused = [a * b for a, b in zip(text_ratio, mark_ratio)]
-    least = LEAST_SHARE * max(fused)
-    chosen = [p for p, ratio in zip(found, fused) if ratio >= least]
-    # The container: the innermost element around most of the chosen text, an article if any.
-    weight: dict[int, int] = defaultdict(int)
-    for p in chosen:
-        for element in p.within:
-            weight[element] += len(p.text)
-    total = sum(len(p.text) for p in chosen)
-    articles = [e for e in weight if tags[e] in CONTAINERS]
-    if articles:
-        container = max(articles, key=lambda e: (weight[e], e))
-    else:
-        around = [e for e in weight if 10 * weight[e] >= 8 * total and tags[e] not in ("p", "li", "td")]
-        container = max(around, default=None)
-    return " ".join(p.text for p in found if container is None or container in p.within)
+    text_ratio = [length[p.path] / count[p.path] for p in found]
+    mark_ratio = [(1 + marks[p.path]) / count[p.path] for p in found]
+    alone = [a * b for a, b in zip(text_ratio, mark_ratio)]
+    fused = [a * b for a, b in zip(smooth(text_ratio), smooth(mark_ratio))]
+    chosen = [a >= LEAST_SHARE * max(fused) and b >= LEAST_SHARE_ALONE * max(alone) for a, b in zip(fused, alone)]
+    boxes = [next((e for e in reversed(p.within) if tags[e] in BOXES), None) for p in found]
+    articles = {e for p, c in zip(found, chosen) if c for e in p.within if tags[e] in CONTAINERS}
+    full = {box for box, c in zip(boxes, chosen) if c}
+    kept: list[str] = []
+    after = False  # whether the piece after this one is kept
+    for p, c, box in zip(reversed(found), reversed(chosen), reversed(boxes)):
+        # Directly in an article, or in a box with chosen text, short pieces belong to it.
+        after = c or box in full or box in articles or after and not HEADINGS.isdisjoint(p.path)
+        if after:
+            kept.append(p.text)
+    return " ".join(reversed(kept))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

@@ -9,7 +9,7 @@ from sensorlake.llm.main_text import main_text
 # Made-up pages.
 LONG = "The river rose again, slowly, and the town, as ever, waited for the morning. " * 4
 BODY = f"<p>{LONG}</p><p>{LONG}</p>"
-TEXT = " ".join(f"{LONG}{LONG}".split())
+TEXT = f"{LONG}{LONG}".strip()
 
 
 @pytest.mark.parametrize("page", [
@@ -20,3 +20,17 @@ TEXT = " ".join(f"{LONG}{LONG}".split())
 ])
 def test_wrappers_with_unlucky_names_keep_the_article(page):
     assert main_text(f"<html><body><nav>Home</nav>{page % BODY}</body></html>") == TEXT
+
+
+@pytest.mark.parametrize("page", [
+    "<article><h2>One</h2>%s</article><article><h2>Two</h2><p>%s</p></article>",
+    "<div><h2>One</h2>%s</div><div><div><h2>Two</h2></div><p>%s</p></div>",
+])
+def test_all_articles_of_a_page_count(page):
+    assert main_text(f"<html><body>{page % (BODY * 3, LONG)}</body></html>") == " ".join(
+        ["One", *[TEXT] * 3, "Two", LONG.strip()])
+
+
+def test_introduction_beside_the_body_and_a_box_inside_it():
+    page = f"<div class='intro'><p>{LONG}</p></div><div>{BODY * 3}<div class='x'><span>Buy</span></div>{BODY}</div>"
+    assert main_text(f"<html><body>{page}</body></html>") == " ".join([LONG.strip(), *[TEXT] * 4])
