@@ -22,17 +22,17 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
 
 def place_in_buckets(rows: DataFrame, homes: DataFrame, bucket: Sequence[str], item: Sequence[str],
-                     block: int = BLOCK) -> DataFrame:
+                     block: int = BLOCK, counted: int = 1) -> DataFrame:
     """Bring the rows of each bucket together and sort by bucket within partitions.
 
-    ``homes`` has one row for every item at home in a bucket.  The rows of a bucket that is
+    ``homes`` has one row for every item at home in a bucket, or for one of ``counted`` items.  The rows of a bucket that is
     home to many are dealt into blocks by ``item``, and every two blocks form a bucket of
     their own (columns ``low`` and ``high``), so that any two rows still meet.
     """
     crowded = broadcast_if_small(
         homes.groupBy(*bucket).agg(F.count("*").alias("n"))
-        .filter(F.col("n") > F.lit(block // 2))
-        .select(*bucket, F.ceil(F.col("n") * F.lit(4) / F.lit(block)).cast("int").alias("blocks")))
+        .filter(F.col("n") * F.lit(counted) > F.lit(block // 2))
+        .select(*bucket, F.ceil(F.col("n") * F.lit(4 * counted) / F.lit(block)).cast("int").alias("blocks")))
     own = F.coalesce(F.pmod(F.xxhash64(*item), F.col("blocks")).cast("int"), F.lit(0))
     other = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("blocks"), F.lit(1)) - F.lit(1)))
     return (rows.join(crowded, list(bucket), "left")

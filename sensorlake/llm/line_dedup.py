@@ -1,16 +1,16 @@
 """Remove lines that repeat an earlier line of the corpus, or nearly do.
 
-Equal lines are found by hash.  For nearly equal ones, each line that is left is cut into one
-segment more than the edits allowed, so that at least one segment of it survives in any line
-within that distance.  Lines look up the segments of others by length and content, in the few
-places where a segment can have moved to, and pairs that meet are checked with a banded
-bit-parallel edit distance.
+Equal lines are found by hash.  Nearly equal ones may differ by a number of edits that grows
+with their length.  Of each line that is left, the runs of characters with the lowest hashes
+are taken, so many that one more of them stand apart than edits are allowed.  Such edits leave
+one of them whole, and it is among the other line's lowest too, so the two lines meet there.
+The edit distance of pairs that meet is then checked.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -22,9 +22,11 @@ from sensorlake.llm.arrow_map import map_column
 from sensorlake.llm.buckets import broadcast_if_small, place_in_buckets, whole_buckets
 from sensorlake.llm.saved import saved
 
-MOST_EDITS = 1
+CHARACTERS_AN_EDIT = 20  # a line may differ by one edit for so many characters
 SHORTEST_EDITED = 20  # characters; shorter lines repeat an earlier line only if equal to it
-COMPARED = 1 << 22  # pairs of a bucket compared at once
+COMPARED = 32  # characters compared at once
+RUN = 10  # characters; two of them fit into the shortest line, and one more than edits into any
+COUNTED = 16  # one line of so many tells which runs are crowded
 ROWS_AT_ONCE = 200_000
 WORD = r"[^ \t-\r]"
 
@@ -32,78 +34,64 @@ WORD = r"[^ \t-\r]"
 def within_edits(a: str, b: str, most: int) -> bool:
     """Whether ``most`` insertions, deletions and substitutions can turn ``a`` into ``b``.
 
-    Bit k of ``reach[d]`` tells whether d edits turn the read part of ``b``, of length j, into
-    the first j - most + k characters of ``a``; only that band around the diagonal matters.
+    ``reach[k]`` tells how many characters of ``a`` the edits so far can turn into k more
+    characters of ``b``.  Only places from which the ends can still be reached are followed.
     """
-    if abs(len(a) - len(b)) > most:
+    longer = len(b) - len(a)
+    if abs(longer) > most:
         return False
-    places: dict[str, int] = {}
-    for i, c in enumerate(a, most):
-        places[c] = places.get(c, 0) | 1 << i
-    band = (1 << 2 * most + 1) - 1
-    reach = [((1 << d + 1) - 1 << most) & band for d in range(most + 1)]
-    for j, c in enumerate(b):
-        same = places.get(c, 0) >> j & band
-        new = [reach[0] & same]
-        for d in range(1, most + 1):
-            new.append((reach[d] & same | reach[d - 1] | reach[d - 1] >> 1 | new[-1] << 1) & band)
+    reach = {0: -1}
+    for edits in range(most + 1):
+        new, left = {}, most - edits
+        for k in range(max(-edits, longer - left), min(edits, longer + left) + 1):
+            i = min(max(reach.get(k - 1, -1), reach.get(k, -1) + 1, reach.get(k + 1, -1) + 1), len(a), len(b) - k)
+            while a[i:i + 1] == b[i + k:i + k + 1] and i < len(a):
+                same = a[i:i + COMPARED] == b[i + k:i + k + COMPARED]
+                i = min(i + COMPARED, len(a)) if same else i + 1
+            new[k] = i
         reach = new
-        if not reach[most]:
-            return False
-    return bool(reach[most] >> len(a) - len(b) + most & 1)
+        if reach.get(longer, -1) == len(a):
+            return True
+    return False
 
 
-def segments(length: int, most: int) -> list[tuple[int, int]]:
-    """Start and length of ``most + 1`` segments that differ in length by one at most."""
-    count = most + 1
-    edges = [length * i // count for i in range(count + 1)]
-    return [(a, b - a) for a, b in zip(edges, edges[1:])]
+def allowed_edits(length, most: int | None):
+    """Edits between a line of this length and one as long or longer; for arrays too."""
+    return length // CHARACTERS_AN_EDIT if most is None else length * 0 + most
 
 
-@lru_cache(maxsize=10_000)
-def lookup_places(length: int, most: int) -> tuple[tuple[int, int, int, bool], ...]:
-    """Where a line of some length is looked up: start, end, seed and whether it is at home.
+def run_hashes(text: str, size: int) -> np.ndarray:
+    """A hash of the ``size`` characters from every position on."""
+    codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    hashes = np.zeros(max(0, len(codes) - size + 1), np.uint64)
+    for k in range(size):
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes += codes[k:k + len(hashes)]
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0xC2B2AE3D27D4EB4F)
+    return hashes ^ hashes >> np.uint64(29)
 
-    These are the line's own segments (at home), and the segments of lines no longer than it.
-    A segment can only have moved as far as the edits before and after it allow.
-    """
-    places = []
-    for other in range(max(0, length - most), length + 1):
-        longer = length - other
-        for i, (start, size) in enumerate(segments(other, most)):
-            first = max(start - i, start + longer - (most - i), 0)
-            last = min(start + i, start + longer + (most - i), length - size)
-            places += [(at, at + size, other * (most + 1) + i, longer == 0 and at == start)
-                       for at in range(first, last + 1)]
-    return tuple(places)
-
-
-def lookups(line: str, most: int, only_home: bool = False) -> list[tuple[int, bool]]:
-    """Keys of a line, each with whether it is one of its own segments."""
-    places, digest, data = lookup_places(len(line), most), xxhash.xxh64_intdigest, line.encode()
-    if only_home:
-        places = [p for p in places if p[3]]
-    if len(data) == len(line):
-        return [(digest(data[a:b], seed), home) for a, b, seed, home in places]
-    return [(digest(line[a:b].encode(), seed), home) for a, b, seed, home in places]
-
-
-def letter_parities(text: str) -> np.ndarray:
-    """For every line, 64 bits that few edits can change.
-
-    The low half has the parities of the numbers of characters of 32 classes, the high half
-    those of pairs of neighbours.  An edit changes at most two and four of them.
+
+def lowest_runs(hashes: np.ndarray, size: int, edits: int) -> dict[int, int]:
+    """The lowest hashes of a line, with their positions (-1 if several).
+
+    All hashes up to some limit are taken, and more than ``edits`` of their runs do not overlap.
     """
-    codes = np.frombuffer((text + "\n").encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
-    ends = np.flatnonzero(codes == 10)
-    codes[ends] = 0
-    after = np.append(codes[1:], np.uint64(0))
-    mixed = codes * np.uint64(0x9E3779B97F4A7C15)
-    pairs = (mixed ^ after * np.uint64(0xC2B2AE3D27D4EB4F)) * np.uint64(0x9E3779B97F4A7C15)
-    one = np.uint64(1)
-    bits = (one << (mixed >> np.uint64(59))) ^ (one << (np.uint64(32) + (pairs >> np.uint64(59))))
-    bits[ends] = 0
-    return np.bitwise_xor.reduceat(bits, np.append(0, ends[:-1] + 1))
+    room = (len(hashes) + size - 1) / (edits + 1) - size  # between runs, if they are spread evenly
+    share = 1.1 / max(room, 1)
+    while True:
+        at = (np.flatnonzero(hashes < np.uint64(share * 2**64)) if share < 1 else np.arange(len(hashes))).tolist()
+        apart, free = 0, 0
+        for i in at:
+            if i >= free:
+                apart, free = apart + 1, i + size
+        if apart > edits or share >= 1:
+            break
+        share *= 1.2
+    found: dict[int, int] = {}
+    for i, key in zip(at, hashes[at].tolist()):
+        found[key] = -1 if key in found else i
+    return found
 
 
 def line_hash(line: bytes) -> int:
@@ -111,67 +99,70 @@ def line_hash(line: bytes) -> int:
     return xxhash.xxh64_intdigest(line, 42)
 
 
-def lookup_rows(texts: DataFrame, most: int, only_home: bool = False) -> DataFrame:
-    """Look-up keys of the lines of ``text``: ``key``, ``home``, ``line`` (its hash), ``parities``.
+def run_rows(texts: DataFrame, most: int | None, one_of: int = 1) -> DataFrame:
+    """Lowest runs of the lines of ``text``: ``key``, ``line`` (its hash), ``size`` and ``at``.
 
     A task skips lines that it has seen lately, so that a line found everywhere has few rows.
+    With ``one_of``, only one line of so many has rows.
     """
+    size = RUN if most is None else min(RUN, SHORTEST_EDITED // (most + 1))
+    if not size:
+        raise ValueError(f"lines of {SHORTEST_EDITED} characters need fewer edits than {most}")
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in batches:
-            out: list[tuple] = []
+            out: tuple[list, ...] = ([], [], [], [])
             for text in batch["text"]:
-                parities = None
-                for n, line in enumerate(text.split("\n")):
-                    if len(line) < SHORTEST_EDITED or (own := line_hash(line.encode())) in seen:
+                hashes, start = None, 0
+                for line in text.split("\n"):
+                    first, start = start, start + len(line) + 1
+                    if len(line) < SHORTEST_EDITED or (own := line_hash(line.encode())) in seen or own % one_of:
                         continue
                     seen.add(own)
-                    if parities is None:
-                        parities = letter_parities(text).tolist()
-                    out += [(key, home, own, parities[n]) for key, home in lookups(line, most, only_home)]
-                if len(out) > ROWS_AT_ONCE:
-                    yield frame(out)
-                    out = []
+                    if hashes is None:
+                        hashes = run_hashes(text, size)
+                    found = lowest_runs(hashes[first:first + len(line) - size + 1], size,
+                                        allowed_edits(len(line), most))
+                    for column, values in zip(out, (found, [own] * len(found), [len(line)] * len(found), found.values())):
+                        column.extend(values)
+                if len(out[0]) > ROWS_AT_ONCE:
+                    yield frame(*out)
+                    out = ([], [], [], [])
                 if len(seen) > ROWS_AT_ONCE:
                     seen.clear()
-            yield frame(out)
+            yield frame(*out)
 
-    def frame(out: list[tuple]) -> pd.DataFrame:
-        keys, homes, lines, parities = zip(*out) if out else ([],) * 4
+    def frame(keys: list, lines: list, sizes: list, at: list) -> pd.DataFrame:
         signed = lambda values: np.array(values, np.uint64).view(np.int64)
-        return pd.DataFrame({"key": signed(keys), "home": np.array(homes, bool), "line": signed(lines),
-                             "parities": signed(parities)})
+        return pd.DataFrame({"key": signed(keys), "line": signed(lines), "size": np.array(sizes, np.int32),
+                             "at": np.array(at, np.int32)})
 
-    return texts.select("text").mapInPandas(run, "key long, home boolean, line long, parities long")
+    return texts.select("text").mapInPandas(run, "key long, line long, size int, at int")
 
 
-def meet(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFrame]:
-    """Pairs of lines that share a key and whose parities allow so few edits."""
-    low, high = np.uint64(0xFFFFFFFF), np.uint64(32)
+def meet(batches: Iterator[pd.DataFrame], most: int | None) -> Iterator[pd.DataFrame]:
+    """Pairs of lines that share a run, where their lengths and its positions allow so few edits."""
     for rows, edges in whole_buckets(batches, ["key"]):
-        parities = rows["parities"].to_numpy(np.int64).view(np.uint64)
-        home, line = rows["home"].to_numpy(bool), rows["line"].to_numpy(np.int64)
-        found = []
-        several = np.flatnonzero(np.diff(edges) > 1)
-        for start, end in zip(edges[several].tolist(), edges[several + 1].tolist()):
-            at = start + np.unique(line[start:end] * 2 + home[start:end], return_index=True)[1]
-            at_home = at[home[at]]
-            if len(at) < 2 or not len(at_home):
-                continue
-            for others in np.array_split(at, len(at_home) * len(at) // COMPARED + 1):
-                apart = parities[at_home][:, None] ^ parities[others]
-                a, b = np.nonzero((np.bitwise_count(apart & low) <= 2 * most)
-                                  & (np.bitwise_count(apart >> high) <= 4 * most)
-                                  & (line[at_home][:, None] != line[others]))
-                found.append((line[at_home[a]], line[others[b]]))
+        line, size, at = (rows[c].to_numpy() for c in ("line", "size", "at"))
+        ends, left, found = np.repeat(edges[1:], np.diff(edges)), np.arange(len(rows)), []
+        for step in count(1):
+            left = left[left + step < ends[left]]
+            if not len(left):
+                break
+            right = left + step
+            edits = allowed_edits(np.minimum(size[left], size[right]), most)
+            near = ((line[left] != line[right]) & (np.abs(size[left] - size[right]) <= edits)
+                    & ((np.abs(at[left] - at[right]) <= edits) | (at[left] < 0) | (at[right] < 0)))
+            found.append((line[left[near]], line[right[near]]))
         a, b = (np.concatenate([f[k] for f in found] or [np.array([], np.int64)]) for k in (0, 1))
         yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
 
 
-def nearly_repeated(texts: DataFrame, lines: DataFrame, most: int) -> DataFrame:
-    """``line``: hashes of lines that are within ``most`` edits of a line that comes earlier."""
-    keys, homes = lookup_rows(texts, most), lookup_rows(texts, most, only_home=True)
-    pairs = saved(place_in_buckets(keys, homes, ["key"], ["line"])
+def nearly_repeated(texts: DataFrame, lines: DataFrame, most: int | None) -> DataFrame:
+    """``line``: hashes of lines that are within the allowed edits of a line that comes earlier."""
+    pairs = saved(place_in_buckets(run_rows(texts, most), run_rows(texts, most, COUNTED), ["key"], ["line"],
+                                   counted=COUNTED)
                   .mapInPandas(lambda batches: meet(batches, most), "a long, b long").distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     met = saved(lines.join(broadcast_if_small(wanted), "line")
@@ -181,17 +172,17 @@ def nearly_repeated(texts: DataFrame, lines: DataFrame, most: int) -> DataFrame:
             .select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("line"),
                     F.array("first_a.words", "first_b.words").alias("words")))
     near = map_column(both, ["line"], "words", "array<string>", "near boolean",
-                      lambda: lambda rows: ([within_edits(*r, most) for r in rows],))
+                      lambda: lambda rows: ([within_edits(*r, allowed_edits(min(map(len, r)), most)) for r in rows],))
     return near.filter("near").select("line").distinct()
 
 
-def remove_repeated_lines(docs: DataFrame, most: int = MOST_EDITS, id_col: str = "doc_id",
+def remove_repeated_lines(docs: DataFrame, most: int | None = None, id_col: str = "doc_id",
                           text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """Take out of every text the lines that repeat an earlier line of the corpus.
 
     Lines count in the order of ids, then within the text; the first of equal lines stays,
-    unless it is within ``most`` edits of a line that comes earlier still.  Lines without a
-    word stay as they are.  Returns one row for each row of ``docs``: ``id_col``, ``text_col``
+    unless it is within the allowed edits of a line that comes earlier still: ``most``, or one
+    for every ``CHARACTERS_AN_EDIT`` characters of the shorter line.  Lines without a word stay as they are.  Returns one row for each row of ``docs``: ``id_col``, ``text_col``
     (never NULL), ``n_lines`` (with a word), ``n_removed`` and the columns ``keep``.  Rows with equal id and text are
     one document to this operator and keep the same lines.
     """

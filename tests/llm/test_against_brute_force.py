@@ -196,6 +196,32 @@ def test_repeated_lines(spark, most):
     assert {r.doc_id: r.text for r in found.collect()} == expected
 
 
+def test_edits_between_lines():
+    pick = random.Random(3)
+    for _ in range(3000):
+        a = "".join(pick.choices("ab", k=pick.randrange(12))) + "c" * pick.choice([0, 40])
+        b = "".join(pick.choices("ab", k=pick.randrange(12))) + "c" * pick.choice([0, 40])
+        apart = distance(a, b)
+        assert [line_dedup.within_edits(a, b, most) for most in range(15)] == [apart <= most for most in range(15)]
+
+
+def test_long_lines_may_differ_by_more_edits(spark):
+    pick = random.Random(5)
+    lines = []
+    for length in [20, 39, 40, 99, 250] * 3:
+        line = "".join(pick.choices("abcdefgh ", k=length))
+        lines.append(line)
+        for edits in (length // 20, length // 20 + 1):
+            changed = list(line)
+            for at in pick.sample(range(length), edits):
+                changed[at] = "x"
+            lines.append("".join(changed))
+    near = {k for k, x in enumerate(lines)
+            if any(distance(x, y) <= min(len(x), len(y)) // 20 for y in lines[:k])}
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect() if r.n_removed} == near
+
+
 def test_importance_selection_draws_exactly_k(spark, monkeypatch):
     monkeypatch.setattr(importance_selection, "RANKED_AT_ONCE", 10)
     pick = random.Random(4)
