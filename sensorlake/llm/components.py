@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     to where that one moved; links between the places reached form the next, smaller graph.
     A node with links either moves or is moved to, so that at least half of them go in each
     round and few rounds are needed.  Least neighbours are found by partial aggregation, so a
-    node with very many links is no burden to one task.  ``component`` is one of its nodes.
+    node with very many links is no burden to one task.  ``component`` is the least of its nodes,
+    which never moves.
     """
     links = saved(links.select("a", "b").filter(F.col("a") != F.col("b")).distinct())
     moves = None

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import (byte_bpe, importance_selection, license_scan, line_dedup, main_text,
-                            quality_rules, simhash, source_mixing, token_counts, vector_search)
+from sensorlake.llm import (byte_bpe, filter_audit, importance_selection, jaccard_join, license_scan,
+                            line_dedup, main_text, quality_rules, simhash, source_mixing, token_counts, vector_search)
 from sensorlake.session import read_table
 
 QUERY_EVERY = 50  # embeddings whose id is a multiple of this are searched for
@@ -74,3 +74,13 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices found in all documents."""
     return license_scan.find_licenses(read_table(spark, data_dir, "documents"), license_scan.known_notices(spark))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five document filters removes in every order, for each language."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most of their word shingles."""
+    return jaccard_join.similar_documents(read_table(spark, data_dir, "documents"))
