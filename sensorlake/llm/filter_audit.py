@@ -13,9 +13,10 @@ from __future__ import annotations
 import json
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.llm import bitmaps
 from sensorlake.session import saved
 
 SHORT, REPETITIVE, SHOUTING, SYMBOLS, REPEATED = FILTERS = "ABCDE"
@@ -23,38 +24,22 @@ LEAST_WORDS = 100
 LEAST_DISTINCT_PERCENT = 80
 MOST_CAPITALS_PERCENT = 10
 
-CELLS_A_TEXT = 8
-MOST_CELLS = 1 << 28  # of one bit when sent to the executors, 32 MB; further texts only make more candidates
-BITMAP_BITS = 1 << 15  # in the bitmaps that Spark builds
-
-
-def _cells(key: str, cells: int) -> list[Column]:
-    """The two cells of a text in the Bloom filter, from different bits of its hash."""
-    return [F.shiftrightunsigned(key, shift).bitwiseAND(F.lit(cells - 1)) for shift in (0, 32)]
+MOST_CELLS = bitmaps.MOST_BITS  # of the Bloom filter; beyond them, further texts only make more candidates
 
 
 def mark_possible_repeats(texts: DataFrame) -> DataFrame:
     """``texts`` with ``key``, a hash of column ``text``, and ``possible``: whether another row may equal it.
 
-    Texts that are not ``possible`` are unique for certain.  Cells are counted by partial
-    aggregation; those counted more than once become bitmaps of bounded size for every executor.
+    Texts that are not ``possible`` are unique for certain.  Each text counts in two cells, by partial
+    aggregation; cells counted more than once become a bitmap of bounded size for every executor.
     """
-    rows = texts.count()
-    cells = min(MOST_CELLS, max(BITMAP_BITS, 1 << (CELLS_A_TEXT * rows).bit_length()))
+    cells = bitmaps.bits_for(texts.count(), most=MOST_CELLS)
     keyed = texts.withColumn("key", F.xxhash64("text"))
-    crowded = (keyed.select(F.explode(F.array(*_cells("key", cells))).alias("cell"))
-               .groupBy("cell").agg(F.count("*").alias("n")).filter("n > 1"))
-    bitmaps = saved(crowded.groupBy(F.floor(F.col("cell") / F.lit(BITMAP_BITS)).alias("block"))
-                    .agg(F.bitmap_construct_agg(F.col("cell") % F.lit(BITMAP_BITS)).alias("bits")))
-    possible = F.lit(True)
-    for i, cell in enumerate(_cells("key", cells)):
-        at = cell % F.lit(BITMAP_BITS)
-        byte = F.conv(F.hex(F.substring(F.col(f"bits{i}"), (F.floor(at / F.lit(8)) + F.lit(1)).cast("int"), F.lit(1))), 16, 10)
-        keyed = keyed.join(F.broadcast(bitmaps.select(F.col("block").alias(f"block{i}"), F.col("bits").alias(f"bits{i}"))),
-                           F.floor(cell / F.lit(BITMAP_BITS)) == F.col(f"block{i}"), "left")
-        bit = byte.cast("int").bitwiseAND(F.pow(F.lit(2), at % F.lit(8)).cast("int")) != F.lit(0)
-        possible = possible & F.coalesce(bit, F.lit(False))
-    return keyed.select(*texts.columns, "key", possible.alias("possible"))
+    one, other = (bitmaps.bit_of("key", cells, shift) for shift in (0, 32))
+    crowded = bitmaps.bitmap(keyed.select(F.explode(F.array(one, other)).alias("bit"))
+                             .groupBy("bit").agg(F.count("*").alias("n")).filter("n > 1"))
+    marked = bitmaps.with_bit(bitmaps.with_bit(keyed, one, crowded, "one"), other, crowded, "other")
+    return marked.select(*texts.columns, "key", (F.col("one") & F.col("other")).alias("possible"))
 
 
 def failed_filters(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_col: str = "lang") -> DataFrame:

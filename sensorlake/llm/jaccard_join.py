@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.llm import bitmaps
 from sensorlake.llm.arrow_map import slices
 from sensorlake.llm.buckets import broadcast_if_small
 from sensorlake.llm.components import connected_components
@@ -161,17 +162,21 @@ def link_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
 def groups_of_similar(sets: DataFrame) -> DataFrame:
     """``group`` and ``set``: any two linked, but different, sets are together in a group at least once.
 
-    A group is named after the least set of those that have a part in common.
+    A group is named after the least set of those that have a part in common.  A bitmap keeps most
+    parts that only one set has from being shuffled twice.
     """
     keys = sets.select("set", F.explode("keys").alias("key"))
-    shared = (keys.groupBy("key").agg(F.min("set").alias("group"), F.max("set").alias("last"))
-              .filter(F.col("group") < F.col("last")).select("key", "group"))
-    return keys.join(shared, "key").select("group", "set").distinct()
+    shared = saved(keys.groupBy("key").agg(F.min("set").alias("group"), F.max("set").alias("last"))
+                   .filter(F.col("group") < F.col("last")).select("key", "group"))
+    bits = bitmaps.bits_for(shared.count())
+    place = bitmaps.bit_of("key", bits)
+    again = bitmaps.with_bit(keys, place, bitmaps.bitmap(shared.select(place.alias("bit"))), "again").filter("again")
+    return again.select("key", "set").distinct().join(shared, "key").select("group", "set").distinct()
 
 
-def similar_links(docs: DataFrame, sets: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def similar_links(docs: DataFrame, groups: DataFrame, sets: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Links ``a`` and ``b`` between the ids of different sets.  ``sets`` has one row for each set."""
-    members = saved(groups_of_similar(sets).join(sets.select("set", "id", "n"), "set"))
+    members = saved(groups.join(sets, "set"))
     wanted = broadcast_if_small(members.select(F.col("id").alias(id_col)).distinct())
     shingles = _sets(docs.join(wanted, id_col, "left_semi"), id_col, text_col, "shingles", lambda s: s)
     blocks = broadcast_if_small(
@@ -216,9 +221,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     that share an id count as one document where it is the smallest id of either text.
     """
     every = saved(_sets(docs, id_col, text_col, "keys", equal_part_keys))
-    sets = saved(every.filter("n > 0 AND id IS NOT NULL").groupBy("set")
-                 .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("keys").alias("keys")))
-    groups = connected_components(similar_links(docs, sets, id_col, text_col))
+    some = every.filter("n > 0 AND id IS NOT NULL")
+    sets = saved(some.groupBy("set").agg(F.min("id").alias("id"), F.max("n").alias("n")))
+    groups = connected_components(similar_links(docs, groups_of_similar(some), sets, id_col, text_col))
     placed = sets.join(groups, F.col("id") == F.col("node"), "left").select(
         "set", F.coalesce("component", "id").alias("component"))
     return every.join(placed, "set", "left").select(

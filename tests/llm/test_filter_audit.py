@@ -8,7 +8,7 @@ from itertools import permutations
 
 import pytest
 
-from sensorlake.llm import filter_audit
+from sensorlake.llm import bitmaps, filter_audit
 
 
 def plain_audit(docs, labels):
@@ -49,7 +49,7 @@ def test_audit_equals_a_plain_one(spark, data_root, folder):
 
 
 def test_repeated_texts_and_odd_ids(spark, monkeypatch):
-    monkeypatch.setattr(filter_audit, "MOST_CELLS", filter_audit.BITMAP_BITS)  # as if there were far more texts
+    monkeypatch.setattr(filter_audit, "MOST_CELLS", bitmaps.BLOCK_BITS)  # as if there were far more texts
     docs = [(i, f"text {i % 40000}", "en", 1) for i in range(42000)] + [
         (None, "text 7", None, 1), (None, None, "", 1), (5, "other", "en", 1), (5, "text 1", "en", 1), (9, "", "fr", 1)]
     frame = spark.createDataFrame(docs, "doc_id long, text string, lang string, mask int")
