@@ -20,10 +20,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm import bitmaps
 from sensorlake.llm.arrow_map import slices
 from sensorlake.llm.buckets import broadcast_if_small
 from sensorlake.llm.components import connected_components
+from sensorlake.llm.groups import groups_of_similar, in_blocks
 from sensorlake.llm.periodic_runs import split_words
 from sensorlake.session import saved
 
@@ -104,7 +104,7 @@ def equal_part_keys(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, id_col: str, text_col: str, made: str, make) -> DataFrame:
-    """``id``, ``set`` (a hash of all shingles) and what ``make`` yields for every row."""
+    """``id``, ``item`` (a hash of the whole set) and what ``make`` yields for every row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -116,11 +116,11 @@ def _sets(docs: DataFrame, id_col: str, text_col: str, made: str, make) -> DataF
                     [part.column(0), pa.array(np.array(keys, np.uint64).view(np.int64)),
                      pa.array(np.array([len(s) for s in sets], np.int64)),
                      pa.ListArray.from_arrays(offsets, np.concatenate(flat).view(np.int64))],
-                    names=["id", "set", "n", made])
+                    names=["id", "item", "n", made])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string")).mapInArrow(
-        run, f"id {id_type}, set long, n long, {made} array<long>")
+        run, f"id {id_type}, item long, n long, {made} array<long>")
 
 
 def link_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -159,34 +159,12 @@ def link_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return links
 
 
-def groups_of_similar(sets: DataFrame) -> DataFrame:
-    """``group`` and ``set``: any two linked, but different, sets are together in a group at least once.
-
-    A group is named after the least set of those that have a part in common.  A bitmap keeps most
-    parts that only one set has from being shuffled twice.
-    """
-    keys = sets.select("set", F.explode("keys").alias("key"))
-    shared = saved(keys.groupBy("key").agg(F.min("set").alias("group"), F.max("set").alias("last"))
-                   .filter(F.col("group") < F.col("last")).select("key", "group"))
-    bits = bitmaps.bits_for(shared.count())
-    place = bitmaps.bit_of("key", bits)
-    again = bitmaps.with_bit(keys, place, bitmaps.bitmap(shared.select(place.alias("bit"))), "again").filter("again")
-    return again.select("key", "set").distinct().join(shared, "key").select("group", "set").distinct()
-
-
 def similar_links(docs: DataFrame, groups: DataFrame, sets: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Links ``a`` and ``b`` between the ids of different sets.  ``sets`` has one row for each set."""
-    members = saved(groups.join(sets, "set"))
+    members = saved(groups.join(sets, "item"))
     wanted = broadcast_if_small(members.select(F.col("id").alias(id_col)).distinct())
     shingles = _sets(docs.join(wanted, id_col, "left_semi"), id_col, text_col, "shingles", lambda s: s)
-    blocks = broadcast_if_small(
-        members.groupBy("group").agg(F.sum("n").alias("total")).filter(F.col("total") > F.lit(SHINGLES_AT_ONCE // 2))
-        .select("group", F.ceil(F.lit(4) * F.col("total") / F.lit(SHINGLES_AT_ONCE)).cast("int").alias("blocks")))
-    own = F.coalesce(F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"), F.lit(0))
-    other = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("blocks"), F.lit(1)) - F.lit(1)))
-    placed = (members.join(blocks, "group", "left").select("group", "set", "id", own.alias("own"), other.alias("other"))
-              .select("group", "set", "id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-              .join(shingles.select("set", "shingles"), "set"))
+    placed = in_blocks(members.join(shingles.select("item", "shingles"), "item"), F.col("n"), SHINGLES_AT_ONCE)
     together = ["group", "low", "high"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,8 +185,7 @@ def similar_links(docs: DataFrame, groups: DataFrame, sets: DataFrame, id_col: s
     from pyspark.sql.pandas.types import to_arrow_type
     ids_type = to_arrow_type(docs.schema[id_col].dataType)
     id_name = docs.schema[id_col].dataType.simpleString()
-    return (placed.select(*together, "id", "shingles").repartition(*together).sortWithinPartitions(*together)
-            .mapInArrow(compare, f"a {id_name}, b {id_name}"))
+    return placed.select(*together, "id", "shingles").mapInArrow(compare, f"a {id_name}, b {id_name}")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -222,10 +199,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     every = saved(_sets(docs, id_col, text_col, "keys", equal_part_keys))
     some = every.filter("n > 0 AND id IS NOT NULL")
-    sets = saved(some.groupBy("set").agg(F.min("id").alias("id"), F.max("n").alias("n")))
+    sets = saved(some.groupBy("item").agg(F.min("id").alias("id"), F.max("n").alias("n")))
     groups = connected_components(similar_links(docs, groups_of_similar(some), sets, id_col, text_col))
     placed = sets.join(groups, F.col("id") == F.col("node"), "left").select(
-        "set", F.coalesce("component", "id").alias("component"))
-    return every.join(placed, "set", "left").select(
+        "item", F.coalesce("component", "id").alias("component"))
+    return every.join(placed, "item", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))

@@ -1,190 +1,192 @@
 """Remove lines that repeat an earlier line of the corpus, or nearly do.
 
-Equal lines are found by hash.  Nearly equal ones may differ by a number of edits that grows
-with their length.  Of each line that is left, the runs of characters with the lowest hashes
-are taken, so many that one more of them stand apart than edits are allowed.  Such edits leave
-one of them whole, and it is among the other line's lowest too, so the two lines meet there.
-The edit distance of pairs that meet is then checked.
+Equal lines are found by hash.  Nearly equal ones may differ by a few words, more in longer lines.  A
+line is split into one segment more than edits are allowed, so that edits leave one of them whole.
+It stands in the other line too, shifted by no more words than edits allow, and is looked up there by
+the lengths of both lines.  Lines that share a segment are then compared by a banded bit-parallel
+edit distance over words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.arrow_map import map_column
-from sensorlake.llm.buckets import broadcast_if_small, place_in_buckets, whole_buckets
-from sensorlake.llm.saved import saved
-
-CHARACTERS_AN_EDIT = 20  # a line may differ by one edit for so many characters
-SHORTEST_EDITED = 20  # characters; shorter lines repeat an earlier line only if equal to it
-COMPARED = 32  # characters compared at once
-RUN = 10  # characters; two of them fit into the shortest line, and one more than edits into any
-COUNTED = 16  # one line of so many tells which runs are crowded
-ROWS_AT_ONCE = 200_000
+from sensorlake.llm.arrow_map import slices
+from sensorlake.llm.buckets import broadcast_if_small, whole_buckets
+from sensorlake.llm.groups import groups_of_similar, in_blocks
+from sensorlake.llm.jaccard_join import mixed
+from sensorlake.llm.periodic_runs import split_words
+from sensorlake.session import saved
+
+WORDS_AN_EDIT = 8  # a line may differ by one word for so many words of the shorter one
+MOST_EDITS = 3  # whatever its length; the band of the comparison has 2 * MOST_EDITS + 1 bits
+CHARACTERS_AT_ONCE = 1 << 20  # of a group of similar lines in one task; larger groups are compared block by block
+ROW_CHARACTERS = 256  # that a line counts for besides its own
+CELLS_AT_ONCE = 1 << 22
+ODD = 0x9E3779B97F4A7C15
 WORD = r"[^ \t-\r]"
 
 
-def within_edits(a: str, b: str, most: int) -> bool:
-    """Whether ``most`` insertions, deletions and substitutions can turn ``a`` into ``b``.
+def allowed_edits(words):
+    """Words by which a line of so many words may differ from one as long or longer; for arrays too."""
+    return np.minimum(words // WORDS_AN_EDIT, MOST_EDITS)
 
-    ``reach[k]`` tells how many characters of ``a`` the edits so far can turn into k more
-    characters of ``b``.  Only places from which the ends can still be reached are followed.
-    """
-    longer = len(b) - len(a)
-    if abs(longer) > most:
-        return False
-    reach = {0: -1}
-    for edits in range(most + 1):
-        new, left = {}, most - edits
-        for k in range(max(-edits, longer - left), min(edits, longer + left) + 1):
-            i = min(max(reach.get(k - 1, -1), reach.get(k, -1) + 1, reach.get(k + 1, -1) + 1), len(a), len(b) - k)
-            while a[i:i + 1] == b[i + k:i + k + 1] and i < len(a):
-                same = a[i:i + COMPARED] == b[i + k:i + k + COMPARED]
-                i = min(i + COMPARED, len(a)) if same else i + 1
-            new[k] = i
-        reach = new
-        if reach.get(longer, -1) == len(a):
-            return True
-    return False
-
-
-def allowed_edits(length, most: int | None):
-    """Edits between a line of this length and one as long or longer; for arrays too."""
-    return length // CHARACTERS_AN_EDIT if most is None else length * 0 + most
-
-
-def run_hashes(text: str, size: int) -> np.ndarray:
-    """A hash of the ``size`` characters from every position on."""
-    codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
-    hashes = np.zeros(max(0, len(codes) - size + 1), np.uint64)
-    for k in range(size):
-        hashes *= np.uint64(0x9E3779B97F4A7C15)
-        hashes += codes[k:k + len(hashes)]
-    hashes ^= hashes >> np.uint64(32)
-    hashes *= np.uint64(0xC2B2AE3D27D4EB4F)
-    return hashes ^ hashes >> np.uint64(29)
-
-
-def lowest_runs(hashes: np.ndarray, size: int, edits: int) -> dict[int, int]:
-    """The lowest hashes of a line, with their positions (-1 if several).
-
-    All hashes up to some limit are taken, and more than ``edits`` of their runs do not overlap.
+
+def segment_places(shorter: np.ndarray, longer: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+    """Where the segments of lines of ``shorter`` words can stand in lines of ``longer`` words.
+
+    Yields the first word and the length of each such passage, whether it fits in, and the number of
+    its segment.  A segment moves by as many words as edits stand before it, and the rest of the line by
+    as many as stand behind it; one segment is whole with fewer than its number of edits before it.
     """
-    room = (len(hashes) + size - 1) / (edits + 1) - size  # between runs, if they are spread evenly
-    share = 1.1 / max(room, 1)
-    while True:
-        at = (np.flatnonzero(hashes < np.uint64(share * 2**64)) if share < 1 else np.arange(len(hashes))).tolist()
-        apart, free = 0, 0
-        for i in at:
-            if i >= free:
-                apart, free = apart + 1, i + size
-        if apart > edits or share >= 1:
-            break
-        share *= 1.2
-    found: dict[int, int] = {}
-    for i, key in zip(at, hashes[at].tolist()):
-        found[key] = -1 if key in found else i
-    return found
+    more = longer - shorter
+    for i in range(edits + 1):
+        start, end = i * shorter // (edits + 1), (i + 1) * shorter // (edits + 1)
+        for shift in range(-i, i + 1):
+            fits = (abs(more - shift) <= edits - i) & (start + shift >= 0) & (end + shift <= longer)
+            yield start + shift, end - start, fits, i
 
 
-def line_hash(line: bytes) -> int:
-    """The hash that Spark's ``xxhash64`` gives a string, signed."""
-    return xxhash.xxh64_intdigest(line, 42)
+def segment_keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which two nearly equal lines have one in common, and the number of the line of each.
+
+    A key stands for the words of a segment, its number and the length of the line split.  Every
+    line looks up the segments of all lines up to ``MOST_EDITS`` words shorter, and its own.
+    """
+    words, lengths = split_words(lines)
+    coded = words.dictionary_encode()
+    digest = xxhash.xxh64_intdigest
+    hashes = np.array([digest(w) for w in coded.dictionary.cast("binary").to_pylist()], np.uint64)
+    # Sums of words times powers of an odd number; times the inverse power of its start, a
+    # passage has the same sum wherever it stands.
+    power, inverse = (np.cumprod(np.full(len(words) + 1, x, np.uint64)) for x in (ODD, pow(ODD, -1, 1 << 64)))
+    sums = np.zeros(len(words) + 1, np.uint64)
+    if len(words):
+        np.cumsum(mixed(hashes)[coded.indices.to_numpy(zero_copy_only=False)] * power[:-1], out=sums[1:])
+    firsts, keys, owners = np.cumsum(lengths) - lengths, [], []
+    for less in range(MOST_EDITS + 1):
+        allowed = allowed_edits(np.maximum(lengths - less, 0))
+        for edits in range(max(1, less), MOST_EDITS + 1):
+            line = np.flatnonzero(allowed == edits)
+            for at, size, fits, number in segment_places(lengths[line] - less, lengths[line], edits):
+                here, at, size = line[fits], at[fits] + firsts[line[fits]], size[fits]
+                label = ((lengths[here] - less) * (MOST_EDITS + 1) + number).astype(np.uint64)
+                keys.append(mixed((sums[at + size] - sums[at]) * inverse[at] + mixed(label)))
+                owners.append(here)
+    return np.concatenate(keys), np.concatenate(owners)
+
+
+def keyed_lines(texts: DataFrame) -> DataFrame:
+    """``item``, the hash that ``xxhash64`` gives a line, and its ``keys``; a line may have several rows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                lines = {line for text in part.column(0).to_pylist() for line in text.split(b"\n")}
+                lines = [line for line in lines if len(line) >= 2 * WORDS_AN_EDIT - 1]
+                keys, owners = segment_keys(pa.array(lines, pa.binary()).view(pa.string()))
+                order = np.argsort(owners, kind="stable")
+                offsets = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(lines)))]).astype(np.int32)
+                items = np.array([xxhash.xxh64_intdigest(line, 42) for line in lines], np.uint64).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(items), pa.ListArray.from_arrays(offsets, keys[order].view(np.int64))], names=["item", "keys"])
+
+    return texts.select(F.col("text").cast("binary")).mapInArrow(run, "item long, keys array<long>").filter("size(keys) > 0")
 
 
-def run_rows(texts: DataFrame, most: int | None, one_of: int = 1) -> DataFrame:
-    """Lowest runs of the lines of ``text``: ``key``, ``line`` (its hash), ``size`` and ``at``.
+def within_edits(words: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which pairs of lines ``a`` and ``b`` differ by no more words than the shorter one allows.
 
-    A task skips lines that it has seen lately, so that a line found everywhere has few rows.
-    With ``one_of``, only one line of so many has rows.
+    Line i is ``lengths[i]`` numbers of ``words`` from ``firsts[i]`` on.  All pairs advance together,
+    word by word of ``b``.  Bit o of ``reached[d]`` tells whether d edits turn the words so far into
+    the first words of ``a``, o - MOST_EDITS more than they are.
     """
-    size = RUN if most is None else min(RUN, SHORTEST_EDITED // (most + 1))
-    if not size:
-        raise ValueError(f"lines of {SHORTEST_EDITED} characters need fewer edits than {most}")
+    band = 2 * MOST_EDITS + 1
+    near = np.zeros(len(a), bool)
+    order = np.argsort(-lengths[b], kind="stable")
+    done = 0
+    while done < len(order):
+        pairs = order[done:done + max(1, CELLS_AT_ONCE // (int(lengths[b[order[done]]]) + band))]
+        done += len(pairs)
+        of_a, of_b = lengths[a[pairs]], lengths[b[pairs]]
+        steps = int(of_b[0])
+        place = np.arange(-MOST_EDITS, steps + MOST_EDITS + 1)[:, None]
+        left = np.where((place >= 0) & (place < of_a), words[np.clip(firsts[a[pairs]] + place, 0, len(words) - 1)], -1)
+        right = words[np.minimum(firsts[b[pairs]] + np.arange(steps)[:, None], len(words) - 1)]
+        reached = [np.full(len(pairs), sum(1 << MOST_EDITS + i for i in range(d + 1)), np.uint8) for d in range(MOST_EDITS + 1)]
+        ends = np.searchsorted(-of_b, -np.arange(steps), side="left")  # pairs with a word at each step
+        for step in range(steps):
+            n = ends[step]
+            equal = np.zeros(n, np.uint8)
+            for o in range(band):
+                equal |= (left[step + o, :n] == right[step, :n]).astype(np.uint8) << np.uint8(o)
+            before = None
+            for d in range(MOST_EDITS + 1):
+                old = reached[d][:n]
+                new = old & equal
+                if before is not None:
+                    new |= before | before >> np.uint8(1) | reached[d - 1][:n] << np.uint8(1) | reached[d - 1][:n]
+                before, reached[d][:n] = old.copy(), new
+        end = (of_a - of_b + MOST_EDITS).clip(0, 7).astype(np.uint8)
+        allowed = allowed_edits(np.minimum(of_a, of_b))
+        found = np.choose(allowed, reached) >> end & np.uint8(1)
+        near[pairs] = (found == 1) & (abs(of_a - of_b) <= allowed)
+    return near
+
+
+def near_earlier(words: pa.Array, edges: np.ndarray) -> np.ndarray:
+    """Which lines are within the allowed edits of one before them in their group.
+
+    Groups lie between ``edges``.  Lines are compared with those before them, the nearest first, and
+    no more once one is found.
+    """
+    split, lengths = split_words(words)
+    codes, firsts = split.dictionary_encode().indices.to_numpy(zero_copy_only=False), np.cumsum(lengths) - lengths
+    place = np.arange(len(words)) - np.repeat(edges[:-1], np.diff(edges))
+    found, back = np.zeros(len(words), bool), 1
+    while len(left := np.flatnonzero(~found & (place >= back))):
+        reach = np.minimum(place[left], 2 * back - 1) - back + 1
+        b = np.repeat(left, reach)
+        a = b - back - (np.arange(len(b)) - np.repeat(np.cumsum(reach) - reach, reach))
+        close = abs(lengths[a] - lengths[b]) <= allowed_edits(np.minimum(lengths[a], lengths[b]))
+        a, b = a[close], b[close]
+        found[b[within_edits(codes, firsts, lengths, a, b)]] = True
+        back *= 2
+    return found
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: set[int] = set()
-        for batch in batches:
-            out: tuple[list, ...] = ([], [], [], [])
-            for text in batch["text"]:
-                hashes, start = None, 0
-                for line in text.split("\n"):
-                    first, start = start, start + len(line) + 1
-                    if len(line) < SHORTEST_EDITED or (own := line_hash(line.encode())) in seen or own % one_of:
-                        continue
-                    seen.add(own)
-                    if hashes is None:
-                        hashes = run_hashes(text, size)
-                    found = lowest_runs(hashes[first:first + len(line) - size + 1], size,
-                                        allowed_edits(len(line), most))
-                    for column, values in zip(out, (found, [own] * len(found), [len(line)] * len(found), found.values())):
-                        column.extend(values)
-                if len(out[0]) > ROWS_AT_ONCE:
-                    yield frame(*out)
-                    out = ([], [], [], [])
-                if len(seen) > ROWS_AT_ONCE:
-                    seen.clear()
-            yield frame(*out)
-
-    def frame(keys: list, lines: list, sizes: list, at: list) -> pd.DataFrame:
-        signed = lambda values: np.array(values, np.uint64).view(np.int64)
-        return pd.DataFrame({"key": signed(keys), "line": signed(lines), "size": np.array(sizes, np.int32),
-                             "at": np.array(at, np.int32)})
-
-    return texts.select("text").mapInPandas(run, "key long, line long, size int, at int")
-
-
-def meet(batches: Iterator[pd.DataFrame], most: int | None) -> Iterator[pd.DataFrame]:
-    """Pairs of lines that share a run, where their lengths and its positions allow so few edits."""
-    for rows, edges in whole_buckets(batches, ["key"]):
-        line, size, at = (rows[c].to_numpy() for c in ("line", "size", "at"))
-        ends, left, found = np.repeat(edges[1:], np.diff(edges)), np.arange(len(rows)), []
-        for step in count(1):
-            left = left[left + step < ends[left]]
-            if not len(left):
-                break
-            right = left + step
-            edits = allowed_edits(np.minimum(size[left], size[right]), most)
-            near = ((line[left] != line[right]) & (np.abs(size[left] - size[right]) <= edits)
-                    & ((np.abs(at[left] - at[right]) <= edits) | (at[left] < 0) | (at[right] < 0)))
-            found.append((line[left[near]], line[right[near]]))
-        a, b = (np.concatenate([f[k] for f in found] or [np.array([], np.int64)]) for k in (0, 1))
-        yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
-
-
-def nearly_repeated(texts: DataFrame, lines: DataFrame, most: int | None) -> DataFrame:
+
+def nearly_repeated(texts: DataFrame, lines: DataFrame) -> DataFrame:
     """``line``: hashes of lines that are within the allowed edits of a line that comes earlier."""
-    pairs = saved(place_in_buckets(run_rows(texts, most), run_rows(texts, most, COUNTED), ["key"], ["line"],
-                                   counted=COUNTED)
-                  .mapInPandas(lambda batches: meet(batches, most), "a long, b long").distinct())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    met = saved(lines.join(broadcast_if_small(wanted), "line")
-                .groupBy("line").agg(F.min(F.struct("place", "words")).alias("first")))
-    both = (pairs.join(met.select(F.col("line").alias("a"), F.col("first").alias("first_a")), "a")
-            .join(met.select(F.col("line").alias("b"), F.col("first").alias("first_b")), "b")
-            .select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("line"),
-                    F.array("first_a.words", "first_b.words").alias("words")))
-    near = map_column(both, ["line"], "words", "array<string>", "near boolean",
-                      lambda: lambda rows: ([within_edits(*r, allowed_edits(min(map(len, r)), most)) for r in rows],))
-    return near.filter("near").select("line").distinct()
-
-
-def remove_repeated_lines(docs: DataFrame, most: int | None = None, id_col: str = "doc_id",
-                          text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+    members = saved(groups_of_similar(saved(keyed_lines(texts))))
+    wanted = broadcast_if_small(members.select(F.col("item").alias("line")).distinct())
+    met = (lines.join(wanted, "line").groupBy(F.col("line").alias("item"))
+           .agg(F.min(F.struct("place", "words")).alias("first")))
+    placed = in_blocks(members.join(met, "item").select("group", "item", "first.place", "first.words"),
+                       F.length("words") + F.lit(ROW_CHARACTERS), CHARACTERS_AT_ONCE, ["place"])
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, edges in whole_buckets(batches, ["group"]):
+            yield pd.DataFrame({"line": rows["item"][near_earlier(pa.array(rows["words"], pa.string()), edges)]})
+
+    return placed.select("group", "low", "high", "item", "words").mapInPandas(compare, "line long").distinct()
+
+
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          keep: Sequence[str] = ()) -> DataFrame:
     """Take out of every text the lines that repeat an earlier line of the corpus.
 
-    Lines count in the order of ids, then within the text; the first of equal lines stays,
-    unless it is within the allowed edits of a line that comes earlier still: ``most``, or one
-    for every ``CHARACTERS_AN_EDIT`` characters of the shorter line.  Lines without a word stay as they are.  Returns one row for each row of ``docs``: ``id_col``, ``text_col``
-    (never NULL), ``n_lines`` (with a word), ``n_removed`` and the columns ``keep``.  Rows with equal id and text are
-    one document to this operator and keep the same lines.
+    Lines count in the order of ids, then within the text.  Of equal lines the first stays, unless it
+    nearly repeats a line that comes earlier still: one that differs by no more than one word for every
+    ``WORDS_AN_EDIT`` of the shorter line, ``MOST_EDITS`` at most.  Lines without a word stay as they are.
+    Returns one row for each row of ``docs``: ``id_col``, ``text_col`` (never NULL), ``n_lines`` (with a word),
+    ``n_removed`` and the columns ``keep``.  Rows with equal id and text are one document to this operator
+    and keep the same lines; a NULL id comes first.
     """
     texts = (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                          F.struct(F.lit(0), *keep).alias("rest"))
@@ -192,7 +194,7 @@ def remove_repeated_lines(docs: DataFrame, most: int | None = None, id_col: str
     lines = (texts.select("doc", "id", F.posexplode(F.split("text", "\n")).alias("n", "words"))
              .filter(F.col("words").rlike(WORD))
              .select(F.struct("id", "doc", "n").alias("place"), F.xxhash64("words").alias("line"), "words"))
-    near = nearly_repeated(texts, lines, most)
+    near = nearly_repeated(texts, lines)
     # The second hash tells apart lines whose first is equal.
     kept = (lines.select("place", "line", F.xxhash64("words", F.lit(1)).alias("check"))
             .groupBy("line", "check").agg(F.min("place").alias("place"))

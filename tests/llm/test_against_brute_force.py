@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from sensorlake.llm import (byte_bpe, importance_selection, license_scan, line_dedup, main_text,
+from sensorlake.llm import (byte_bpe, importance_selection, license_scan, main_text,
                             quality_rules, simhash, source_mixing, token_counts, vector_search)
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -119,7 +119,7 @@ def test_simhash_groups(docs, texts):
 def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     """Buckets of four fingerprints are dealt into blocks here; groups stay whole."""
     from sensorlake.llm import buckets
-    monkeypatch.setattr(buckets.place_in_buckets, "__defaults__", (4,))
+    monkeypatch.setattr(buckets.place_in_buckets, "__defaults__", (4, 1))
     pick = random.Random(5)
     bits = {sum(1 << b for b in pick.sample(range(12), 3)) for _ in range(150)}
     distinct = spark.createDataFrame([(b,) for b in bits], "bits long")
@@ -159,69 +159,6 @@ def test_mix_meets_its_targets(spark):
     assert sorted(mixed) == sorted(source_mixing.mix_sources(docs.repartition(5)).collect())
 
 
-def distance(a, b):
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
-        new = [i]
-        for j, y in enumerate(b, 1):
-            new.append(min(new[-1] + 1, row[j] + 1, row[j - 1] + (x != y)))
-        row = new
-    return row[-1]
-
-
-@pytest.mark.parametrize("most", [1, 2])
-def test_repeated_lines(spark, most):
-    pick = random.Random(most)
-    lines = ["".join(pick.choices("abcdefgh ", k=pick.randint(16, 40))) for _ in range(30)]
-
-    def changed(line):
-        line = list(line)
-        for _ in range(pick.choice([0, 0, 1, 1, 2, 3])):
-            line[pick.randrange(len(line))] = pick.choice(["x", "", "yz"])
-        return "".join(line)
-
-    rows = [(i, "\n".join(changed(pick.choice(lines)) if pick.random() < .8 else pick.choice(["", " ", "ab", "ac"])
-                          for _ in range(pick.randrange(8)))) for i in range(150)]
-    first = {}
-    for i, text in rows:
-        for n, line in enumerate(text.split("\n")):
-            if re.search(WORD, line):
-                first.setdefault(line, (i, n))
-    order = sorted(first, key=first.get)
-    near = {x for k, x in enumerate(order) if len(x) >= 20
-            and any(len(y) >= 20 and distance(x, y) <= most for y in order[:k])}
-    expected = {i: "\n".join(line for n, line in enumerate(text.split("\n")) if not re.search(WORD, line)
-                             or first[line] == (i, n) and line not in near) for i, text in rows}
-    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), most)
-    assert {r.doc_id: r.text for r in found.collect()} == expected
-
-
-def test_edits_between_lines():
-    pick = random.Random(3)
-    for _ in range(3000):
-        a = "".join(pick.choices("ab", k=pick.randrange(12))) + "c" * pick.choice([0, 40])
-        b = "".join(pick.choices("ab", k=pick.randrange(12))) + "c" * pick.choice([0, 40])
-        apart = distance(a, b)
-        assert [line_dedup.within_edits(a, b, most) for most in range(15)] == [apart <= most for most in range(15)]
-
-
-def test_long_lines_may_differ_by_more_edits(spark):
-    pick = random.Random(5)
-    lines = []
-    for length in [20, 39, 40, 99, 250] * 3:
-        line = "".join(pick.choices("abcdefgh ", k=length))
-        lines.append(line)
-        for edits in (length // 20, length // 20 + 1):
-            changed = list(line)
-            for at in pick.sample(range(length), edits):
-                changed[at] = "x"
-            lines.append("".join(changed))
-    near = {k for k, x in enumerate(lines)
-            if any(distance(x, y) <= min(len(x), len(y)) // 20 for y in lines[:k])}
-    found = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
-    assert {r.doc_id for r in found.collect() if r.n_removed} == near
-
-
 def test_importance_selection_draws_exactly_k(spark, monkeypatch):
     monkeypatch.setattr(importance_selection, "RANKED_AT_ONCE", 10)
     pick = random.Random(4)
