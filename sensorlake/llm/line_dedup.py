@@ -2,14 +2,15 @@
 
 Equal lines are found by hash.  Nearly equal ones may differ by a few words, more in longer lines.  A
 line is split into one segment more than edits are allowed, so that edits leave one of them whole.
-It stands in the other line too, shifted by no more words than edits allow, and is looked up there by
-the lengths of both lines.  Lines that share a segment are then compared by a banded bit-parallel
-edit distance over words.
+It stands in the other line too, as far from the nearer end or one word off, and is looked up there among
+lines of like length.  Lines that share a segment are then compared by a banded bit-parallel edit
+distance over words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,14 +19,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.llm import bitmaps
 from sensorlake.llm.arrow_map import slices
-from sensorlake.llm.buckets import broadcast_if_small, whole_buckets
+from sensorlake.llm.buckets import whole_buckets
 from sensorlake.llm.groups import groups_of_similar, in_blocks
 from sensorlake.llm.jaccard_join import mixed
 from sensorlake.llm.periodic_runs import split_words
 from sensorlake.session import saved
 
-WORDS_AN_EDIT = 8  # a line may differ by one word for so many words of the shorter one
+WORDS_AN_EDIT = 12  # a line may differ by one word for so many words of the shorter one
 MOST_EDITS = 3  # whatever its length; the band of the comparison has 2 * MOST_EDITS + 1 bits
 CHARACTERS_AT_ONCE = 1 << 20  # of a group of similar lines in one task; larger groups are compared block by block
 ROW_CHARACTERS = 256  # that a line counts for besides its own
@@ -39,26 +41,34 @@ def allowed_edits(words):
     return np.minimum(words // WORDS_AN_EDIT, MOST_EDITS)
 
 
-def segment_places(shorter: np.ndarray, longer: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
-    """Where the segments of lines of ``shorter`` words can stand in lines of ``longer`` words.
+@lru_cache(maxsize=None)
+def length_classes() -> np.ndarray:
+    """Where classes of line lengths begin: about a fifth apart, and wherever one more edit is allowed."""
+    starts = [0, WORDS_AN_EDIT]
+    while starts[-1] < 1 << 31:
+        more = (starts[-1] // WORDS_AN_EDIT + 1) * WORDS_AN_EDIT
+        step = starts[-1] + max(2, starts[-1] // 5)
+        starts.append(min(step, more) if allowed_edits(starts[-1]) < MOST_EDITS else step)
+    return np.array(starts)
 
-    Yields the first word and the length of each such passage, whether it fits in, and the number of
-    its segment.  A segment moves by as many words as edits stand before it, and the rest of the line by
-    as many as stand behind it; one segment is whole with fewer than its number of edits before it.
+
+def segment_places(edits: int) -> Iterator[tuple[int, bool, int]]:
+    """Number, side and shift of the segments that one of two lines within ``edits`` has whole.
+
+    Segments are counted from both ends.  If edits spoil both outer ones, the inner one that is
+    whole has a single edit before it (seen from its own end), so it is off by one word at most.
     """
-    more = longer - shorter
     for i in range(edits + 1):
-        start, end = i * shorter // (edits + 1), (i + 1) * shorter // (edits + 1)
-        for shift in range(-i, i + 1):
-            fits = (abs(more - shift) <= edits - i) & (start + shift >= 0) & (end + shift <= longer)
-            yield start + shift, end - start, fits, i
+        from_left, number = i % 2 == 0, i // 2
+        for shift in range(-number, number + 1):
+            yield number, from_left, shift
 
 
 def segment_keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Keys of which two nearly equal lines have one in common, and the number of the line of each.
 
-    A key stands for the words of a segment, its number and the length of the line split.  Every
-    line looks up the segments of all lines up to ``MOST_EDITS`` words shorter, and its own.
+    A key stands for the words of a segment, its number and a class of line lengths.  Every line
+    has those of its own class, and of the next lower one if a line there may be near it.
     """
     words, lengths = split_words(lines)
     coded = words.dictionary_encode()
@@ -71,14 +81,20 @@ def segment_keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if len(words):
         np.cumsum(mixed(hashes)[coded.indices.to_numpy(zero_copy_only=False)] * power[:-1], out=sums[1:])
     firsts, keys, owners = np.cumsum(lengths) - lengths, [], []
+    starts, above = length_classes(), np.full(len(lengths), -1)
     for less in range(MOST_EDITS + 1):
-        allowed = allowed_edits(np.maximum(lengths - less, 0))
+        of = np.searchsorted(starts, lengths - less, side="right") - 1
+        allowed = np.where(of != above, allowed_edits(starts[of]), 0)
+        above = of
         for edits in range(max(1, less), MOST_EDITS + 1):
             line = np.flatnonzero(allowed == edits)
-            for at, size, fits, number in segment_places(lengths[line] - less, lengths[line], edits):
-                here, at, size = line[fits], at[fits] + firsts[line[fits]], size[fits]
-                label = ((lengths[here] - less) * (MOST_EDITS + 1) + number).astype(np.uint64)
-                keys.append(mixed((sums[at + size] - sums[at]) * inverse[at] + mixed(label)))
+            size = starts[of[line]] // (edits + 1)
+            for number, from_left, shift in segment_places(edits):
+                at = (number * size if from_left else lengths[line] - (number + 1) * size) + shift
+                fits = (at >= 0) & (at + size <= lengths[line])
+                here, begin = line[fits], at[fits] + firsts[line[fits]]
+                label = (of[here] * 4 + number * 2 + from_left).astype(np.uint64)
+                keys.append(mixed((sums[begin + size[fits]] - sums[begin]) * inverse[begin] + mixed(label)))
                 owners.append(here)
     return np.concatenate(keys), np.concatenate(owners)
 
@@ -164,8 +180,10 @@ def near_earlier(words: pa.Array, edges: np.ndarray) -> np.ndarray:
 def nearly_repeated(texts: DataFrame, lines: DataFrame) -> DataFrame:
     """``line``: hashes of lines that are within the allowed edits of a line that comes earlier."""
     members = saved(groups_of_similar(saved(keyed_lines(texts))))
-    wanted = broadcast_if_small(members.select(F.col("item").alias("line")).distinct())
-    met = (lines.join(wanted, "line").groupBy(F.col("line").alias("item"))
+    wanted = saved(members.select(F.col("item").alias("line")).distinct())
+    place = bitmaps.bit_of("line", bitmaps.bits_for(wanted.count()))
+    some = bitmaps.with_bit(lines, place, bitmaps.bitmap(wanted.select(place.alias("bit"))), "wanted").filter("wanted")
+    met = (some.join(wanted, "line").groupBy(F.col("line").alias("item"))
            .agg(F.min(F.struct("place", "words")).alias("first")))
     placed = in_blocks(members.join(met, "item").select("group", "item", "first.place", "first.words"),
                        F.length("words") + F.lit(ROW_CHARACTERS), CHARACTERS_AT_ONCE, ["place"])
@@ -200,13 +218,13 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .groupBy("line", "check").agg(F.min("place").alias("place"))
             .join(near, "line", "left_anti").select("place.doc", "place.n")
             .groupBy("doc").agg(F.collect_set("n").alias("kept")))
-    every = F.split("text", "\n")
-    worded = F.transform(F.filter(F.transform(every, lambda t, i: F.struct(t.rlike(WORD).alias("word"), i.alias("i"))),
-                                  lambda x: x["word"]), lambda x: x["i"])
+    worded = F.filter(F.transform("every", lambda t, i: F.when(t.rlike(WORD), i)), lambda i: i.isNotNull())
     removed = F.array_except("worded", F.coalesce("kept", F.array().cast("array<int>")))
-    left = F.array_except(F.sequence(F.lit(0), F.size(every) - F.lit(1)), F.col("removed"))
-    return (texts.join(kept, "doc", "left").withColumn("worded", worded).withColumn("removed", removed)
-            .select(F.col("id").alias(id_col),
-                    F.array_join(F.transform(left, lambda i: F.get(every, i)), "\n").alias(text_col),
+    # Each step is a column of its own, so that a text is split once and not for every line.
+    left = F.array_except(F.sequence(F.lit(0), F.size("every") - F.lit(1)), F.col("removed"))
+    return (texts.join(kept, "doc", "left").withColumn("every", F.split("text", "\n")).withColumn("worded", worded)
+            .withColumn("removed", removed)
+            .select(F.col("id").alias(id_col), F.when(F.size("removed") == F.lit(0), F.col("text")).otherwise(
+                        F.array_join(F.transform(left, lambda i: F.get("every", i)), "\n")).alias(text_col),
                     F.size("worded").alias("n_lines"), F.size("removed").alias("n_removed"),
                     *[F.col("rest")[c].alias(c) for c in keep]))

@@ -23,7 +23,7 @@ def distance(a, b):
 
 
 def allowed(a, b):
-    return min(len(a) // 8, len(b) // 8, 3)
+    return min(len(a) // 12, len(b) // 12, 3)
 
 
 def plain_dedup(rows):
@@ -35,8 +35,8 @@ def plain_dedup(rows):
     order = sorted(first, key=first.get)
     words = {x: x.encode().split() for x in order}
     near = {x for k, x in enumerate(order) if any(
-        min(len(words[x]), len(words[y])) >= 8 and abs(len(words[x]) - len(words[y])) <= 3
-        and distance(words[x], words[y]) <= allowed(words[x], words[y]) for y in order[:k])}
+        min(len(words[x]), len(words[y])) > 0 and abs(len(words[x]) - len(words[y])) <= 3
+        and 0 < allowed(words[x], words[y]) >= distance(words[x], words[y]) for y in order[:k])}
     return {i: "\n".join(line for n, line in enumerate((text or "").split("\n")) if not line.encode().split()
                          or first[line] == (i, n) and line not in near) for i, text in rows}
 
@@ -44,7 +44,7 @@ def plain_dedup(rows):
 def made_up_rows(seed):
     """Made up for the test: lines that come back with words changed, lost or added."""
     pick = random.Random(seed)
-    lines = [pick.choices("abcdefghijklmnop", k=pick.choice([3, 7, 8, 9, 15, 16, 17, 23, 24, 30, 60])) for _ in range(25)]
+    lines = [pick.choices("abcdefghijklmnop", k=pick.choice([3, 11, 12, 13, 14, 15, 16, 23, 24, 25, 29, 35, 36, 37, 44, 60])) for _ in range(25)]
 
     def changed(line):
         line = list(line)
@@ -74,7 +74,7 @@ def test_edits_between_lines():
     pick = random.Random(3)
     pairs = []
     for _ in range(3000):
-        a = pick.choices(range(3), k=pick.randrange(8, 34))
+        a = pick.choices(range(3), k=pick.randrange(5, 50))
         b = list(a)
         for _ in range(pick.randrange(6)):
             at = pick.randrange(len(b) + 1)
@@ -87,6 +87,24 @@ def test_edits_between_lines():
     assert near.tolist() == [distance(a, b) <= allowed(a, b) for a, b in pairs]
 
 
+def test_near_lines_share_a_key():
+    pick, lines = random.Random(4), []
+    for length in [*range(12, 80)] * 12:
+        a = [str(pick.randrange(10**6)) for _ in range(length)]
+        b = list(a)
+        for _ in range(min(length // 12, 3)):
+            at = pick.randrange(len(b))
+            b[at:at + pick.randrange(2)] = ["x"] * pick.randrange(2)
+        lines += [a, b]
+    keys, owners = line_dedup.segment_keys(pa.array([" ".join(x) for x in lines]))
+    of = [set() for _ in lines]
+    for key, owner in zip(keys.tolist(), owners.tolist()):
+        of[owner].add(key)
+    for i in range(0, len(lines), 2):
+        if distance(lines[i], lines[i + 1]) <= allowed(lines[i], lines[i + 1]):
+            assert of[i] & of[i + 1]
+
+
 def test_very_long_lines_take_seconds():
     words = [str(n) for n in np.random.default_rng(1).integers(0, 10**5, 170_000)]
     other = [*words[:1000], "changed", *words[1001:-1]]
