@@ -9,13 +9,13 @@ writers, so pruning, file sizing and commits are Spark's.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions import to_json_text, utc_date
+from sensorlake.operators import shared_table
 from sensorlake.operators.trends import TREND_COLUMNS, trend
 from sensorlake.operators.wire import TIME_FORMATS, with_date_parts
 from sensorlake.schemas import PARTITION_COLUMNS, READING_COLUMNS, TABLE, TABLE_COLUMNS, TABLE_DDL_COLUMNS
@@ -104,7 +104,8 @@ def append_rows(rows: DataFrame, table: str) -> None:
 
 
 def read_rows(spark: SparkSession, table: str) -> DataFrame:
-    """The table with its declared column types (the NULL partition reads as NULL ints)."""
+    """The table as it is now, with its declared column types (the NULL partition reads as NULL ints)."""
+    spark.catalog.refreshTable(table)
     return spark.table(table).select(*[F.col(f.name).cast(f.dataType) for f in TABLE.fields])
 
 
@@ -140,64 +141,13 @@ def scan_readings(rows: DataFrame, start: dt.datetime, end: dt.datetime,
     return rows.where(cond)
 
 
-def _day_filter(days: Iterable[dt.date]):
-    part_date = F.make_date(F.col("year"), F.col("month"), F.col("day"))
-    return part_date.isin(*[F.lit(d) for d in days])
-
-
-def compact(spark: SparkSession, location: str, days: Sequence[dt.date],
-            target_file_bytes: int = 1024 * 1024 * 1024, staging: str | None = None) -> dict:
-    """Rewrite the chosen days of a Parquet table folder into few large files.
-
-    The days are copied to ``staging``, each day by as many tasks as it needs files of the
-    target size; the copy is checked against the table and then
-    swapped in with a dynamic partition overwrite, which replaces only those days.
-    If rows were appended to those days meanwhile, the swap is refused.  A staging
-    folder the call made itself is removed afterwards; one passed in is left as is.
-    Returns the row count and the days' file counts before and after.
-    """
-    refuse_streamed_folder(spark, location, "compact")
-    own_staging = staging is None
-    staging = staging or f"{location.rstrip('/')}/_compaction/{uuid.uuid4().hex}"
-    part_filter = _day_filter(days)
-    source = spark.read.schema(TABLE).parquet(location).where(part_filter)
-    files_before = _data_files(spark, location, days)
-    rows_before = source.count()
-    if rows_before == 0:
-        return {"rows": 0, "files_before": files_before, "files_after": 0}
-    rows_per_file = max(1, int(target_file_bytes * rows_before / max(1, _folder_bytes(spark, location, days))))
-    files = [(d.year, d.month, d.day, max(1, -(-_folder_bytes(spark, location, [d]) // target_file_bytes)))
-             for d in days]
-    file_of = F.coalesce(*[F.when(
-        (F.col("year") == F.lit(y)) & (F.col("month") == F.lit(m)) & (F.col("day") == F.lit(d)),
-        F.pmod(F.xxhash64(*READING_COLUMNS), F.lit(n))) for y, m, d, n in files])
-    tasks = sum(n for *_, n in files)
-    (source.repartition(tasks, *PARTITION_COLUMNS, file_of)
-     .write.option("maxRecordsPerFile", rows_per_file)
-     .option("compression", "zstd").partitionBy(*PARTITION_COLUMNS).parquet(staging))
-    staged = spark.read.schema(TABLE).parquet(staging)
-    staged_rows = staged.count()
-    now_rows = spark.read.schema(TABLE).parquet(location).where(part_filter).count()
-    if staged_rows != rows_before or now_rows != rows_before:
-        raise RuntimeError(f"compaction refused: {rows_before} rows read, {staged_rows} staged, "
-                           f"{now_rows} in the table now")
-    (staged.repartition(tasks, *PARTITION_COLUMNS, file_of)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", rows_per_file).option("compression", "zstd")
-     .partitionBy(*PARTITION_COLUMNS).parquet(location))
-    if own_staging:
-        _remove_own_folder(spark, staging)
-    return {"rows": rows_before, "files_before": files_before,
-            "files_after": _data_files(spark, location, days)}
-
-
 def compact_table(spark: SparkSession, table: str, days: Sequence[dt.date],
                   target_file_bytes: int = 1024 * 1024 * 1024) -> dict | None:
     """Compact the chosen days of a catalog table with the provider's own mechanism.
 
     Iceberg tables use the ``rewrite_data_files`` procedure, which commits atomically
-    and fails on conflicting concurrent appends; Parquet tables use :func:`compact` on
-    the table's location.
+    and fails on conflicting concurrent appends; the partitions of Parquet tables are
+    written anew and then switched by :func:`sensorlake.operators.shared_table.compact`.
     """
     detail = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_identifier(table)}").collect()
     info = {r["col_name"]: r["data_type"] for r in detail}
@@ -210,37 +160,9 @@ def compact_table(spark: SparkSession, table: str, days: Sequence[dt.date],
                   f"table => {quote_string(name)}, where => {quote_string(where)}, "
                   f"options => map('target-file-size-bytes', '{int(target_file_bytes)}'))")
         return None
-    return compact(spark, info["Location"], days, target_file_bytes)
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created earlier in the same call."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
-
-
-def _day_paths(spark: SparkSession, location: str, days: Sequence[dt.date]):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for d in days:
-        path = jvm.org.apache.hadoop.fs.Path(
-            f"{location.rstrip('/')}/year={d.year}/month={d.month}/day={d.day}")
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            yield fs, path
-
-
-def _data_files(spark: SparkSession, location: str, days: Sequence[dt.date]) -> int:
-    """Data files in the chosen day partitions, from a file system listing."""
-    return sum(1 for fs, path in _day_paths(spark, location, days)
-               for status in fs.listStatus(path)
-               if status.isFile() and not status.getPath().getName().startswith(("_", ".")))
-
-
-def _folder_bytes(spark: SparkSession, location: str, days: Sequence[dt.date]) -> int:
-    """Bytes of data files in the chosen day partitions, from a file system listing."""
-    return sum(fs.getContentSummary(path).getLength() for fs, path in _day_paths(spark, location, days))
+    refuse_streamed_folder(spark, info["Location"], "compact")
+    held = shared_table.partition_folders(spark, table)
+    return shared_table.compact(spark, table, [p for d in days if (p := (d.year, d.month, d.day)) in held], target_file_bytes)
 
 
 def daily_rollup(readings: DataFrame, refreshed_on: dt.date | None = None) -> DataFrame:

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import documents as docs
 from sensorlake.plans import processed, raw as raw_plans
-from sensorlake.operators import lake, normalize as norm, wire
+from sensorlake.operators import lake, normalize as norm, shared_table, wire
 from sensorlake.schemas import TABLE, TABLE_COLUMNS
 from sensorlake.session import message_partitions, pin_utc, read_messages, read_table, run_dir, table_path
 from sensorlake.sources.index_sink import FileIndexSink, read_indexed
 from sensorlake.sources.topics import (TopicSink, TopicSource, file_topic_path, read_file_topic,
                                        read_topic, write_topic)
-from sensorlake.streaming import jobs
+from sensorlake.streaming import alerts, jobs
 from sensorlake.streaming.triggers import trigger_options
 
 RAW_TOPIC = "telemetry.raw"
@@ -31,6 +31,8 @@ REINDEX_FIRST_DAY = dt.date(2026, 3, 10)
 REINDEX_LAST_DAY = dt.date(2026, 3, 11)
 COMPACT_DAYS = (dt.date(2026, 3, 5), dt.date(2026, 3, 6), dt.date(2026, 3, 7))
 COMPACT_TARGET_BYTES = 1024 * 1024 * 1024
+REBUILT_DAYS = (dt.date(2026, 3, 12), dt.date(2026, 3, 13), dt.date(2026, 3, 14))
+SECOND_ARRIVAL = "2026-03-16 00:00:00"
 
 
 def _source(data_dir: str, name: str, topic: str) -> TopicSource:
@@ -147,6 +149,15 @@ def trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_trends(spark, f"{run}/trends")
 
 
+def alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise and clear alerts from the processed topic as a stream; return the alerts that stand."""
+    pin_utc(spark)
+    run = run_dir(spark, "alerts")
+    alerts.alert_job(spark, _source(data_dir, "processed_topic", PROCESSED_TOPIC), f"{run}/out", f"{run}/checkpoint",
+                     trigger=_once(), spread=message_partitions(spark)).awaitTermination()
+    return alerts.read_alerts(spark, f"{run}/out")
+
+
 def encode_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Historian rows as raw producer messages, also appended to a raw topic folder."""
     pin_utc(spark)
@@ -212,12 +223,68 @@ def append_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact three days of a table written as many small files; return the table."""
     pin_utc(spark)
-    location = f"{run_dir(spark, 'compact')}/table"
-    rows = read_table(spark, data_dir, "lake_readings").select(*[f.name for f in TABLE.fields])
-    (rows.repartition(16).write.option("maxRecordsPerFile", 500)
-     .partitionBy("year", "month", "day").parquet(location))
-    lake.compact(spark, location, list(COMPACT_DAYS), COMPACT_TARGET_BYTES)
-    return spark.read.schema(TABLE).parquet(location).select(*[f.name for f in TABLE.fields])
+    run, table = run_dir(spark, "compact"), _table_name("telemetry")
+    lake.ensure_table(spark, table, location=f"{run}/table")
+    shared_table.append(read_table(spark, data_dir, "lake_readings"), table, f"{run}/first", records=500)
+    lake.compact_table(spark, table, list(COMPACT_DAYS), COMPACT_TARGET_BYTES)
+    return lake.read_rows(spark, table)
+
+
+def shared_table_writers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream, backfill, compact and stream again on one table; return the table.
+
+    The second half of the processed topic arrives after the compaction; the same stream resumes.
+    """
+    pin_utc(spark)
+    run, table = run_dir(spark, "shared-table"), _table_name("telemetry")
+    records = read_table(spark, data_dir, "processed_topic")
+    early = F.col("timestamp") < F.lit(SECOND_ARRIVAL).cast("timestamp")
+
+    def arrive(part: DataFrame) -> None:
+        part.write.mode("append").parquet(f"{run}/topic")
+        jobs.lake_job(spark, TopicSource(PROCESSED_TOPIC, path=f"{run}/topic"), table, f"{run}/checkpoint",
+                      trigger=_once(), location=f"{run}/table", spread=message_partitions(spark)).awaitTermination()
+
+    arrive(records.where(early))
+    backfill(spark, read_table(spark, data_dir, "station_log"), f"{run}/raw", table)
+    shared_table.compact(spark, table, target_bytes=COMPACT_TARGET_BYTES)
+    arrive(records.where(~early))
+    return lake.read_rows(spark, table)
+
+
+def rebuild_table_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace three days of the telemetry table by what the raw topic has of them; return the table."""
+    pin_utc(spark)
+    run, table = run_dir(spark, "rebuild"), _table_name("telemetry")
+    lake.ensure_table(spark, table, location=f"{run}/table")
+    lake.append_rows(read_table(spark, data_dir, "lake_readings"), table)
+    measured = lake.to_table_rows(norm.normalize(read_messages(spark, data_dir, "raw_topic"), keep=()))
+    shared_table.replace_days(spark, table, measured, list(REBUILT_DAYS))
+    return lake.read_rows(spark, table)
+
+
+def raw_to_table_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole platform; return each published record with its table row and its index.
+
+    The raw topic is normalized into the processed topic; the table and the indices then read that
+    topic as streams of their own.  Any failure ends the run with its error.
+    """
+    pin_utc(spark)
+    run, table, spread = run_dir(spark, "platform"), _table_name("telemetry"), message_partitions(spark)
+    topic = f"{run}/processed"
+    jobs.run_all([jobs.normalize_job(spark, _source(data_dir, "raw_topic", RAW_TOPIC), TopicSink(PROCESSED_TOPIC, path=topic),
+                                     f"{run}/normalize-checkpoint", trigger=_once(), spread=spread)])
+    published = TopicSource(PROCESSED_TOPIC, path=topic)
+    sink, rejects = FileIndexSink(f"{run}/indices", max_batch=docs.MAX_BATCH, file_format="parquet"), f"{run}/rejects"
+    jobs.run_all([
+        jobs.lake_job(spark, published, table, f"{run}/table-checkpoint", trigger=_once(), location=f"{run}/table", spread=spread),
+        jobs.index_job(spark, published, sink, f"{run}/index-checkpoint", trigger=_once(), rejects=rejects, spread=spread)])
+    row = F.xxhash64(*[F.to_json(F.struct(c)) for c in TABLE_COLUMNS])
+    stored = lake.read_rows(spark, table).select(row.alias("row")).distinct()
+    records = wire.decode_to_table_rows(read_topic(spark, published, streaming=False)).withColumn("row", row)
+    # A record without its row in the table, or without a place in an index or among the rejects, would be missed here.
+    return (records.join(stored, "row").join(_index_result(spark, sink, rejects), ["partition", "offset"])
+            .select("partition", "offset", *TABLE_COLUMNS, "index_name", "reason"))
 
 
 def rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,6 +365,21 @@ SELECT CAST(t.bucket_start AS DATE) AS day, device_id, variable_id, n, n_numeric
 FROM t LEFT JOIN a ON CAST(t.bucket_start AS DATE) = a.day
 """
 
+ALERT_STREAM_SQL = f"""
+WITH r AS (
+  SELECT device_id, variable_id, event_time, CAST(count(*) FILTER (isnan(double_val) OR double_val NOT BETWEEN low AND high) AS BIGINT) AS outside
+  FROM ({processed.DECODE_PROCESSED_SQL}) JOIN (VALUES ('temperature', 20, 30), ('humidity', 30, 70), ('pressure', 950, 1050),
+       ('power', 100, 1000), ('co2', 400, 2000)) v(name, low, high) ON variable_id = name
+  WHERE device_id IS NOT NULL AND event_time IS NOT NULL AND double_val IS NOT NULL GROUP BY ALL),
+g AS (
+  SELECT *, row_number() OVER (PARTITION BY device_id, variable_id ORDER BY event_time)
+          - row_number() OVER (PARTITION BY device_id, variable_id, outside > 0 ORDER BY event_time) AS run,
+         lead(event_time) OVER (PARTITION BY device_id, variable_id ORDER BY event_time) AS next_at FROM r)
+SELECT device_id, variable_id, min(event_time) AS raised_at, arg_max(struct_pack(t := next_at), event_time).t AS cleared_at,
+       CAST(sum(outside) AS BIGINT) AS readings
+FROM g WHERE outside > 0 GROUP BY device_id, variable_id, run
+"""
+
 INDEX_STREAM_SQL = f"""
 WITH v AS ({processed.VALIDATE_DOCUMENTS_SQL})
 SELECT v."partition", v."offset",
@@ -327,6 +409,14 @@ SELECT device_id, event_time, variable_id, string_val, double_val,
 FROM readings
 """
 
+REBUILD_TABLE_DAYS_SQL = f"""
+SELECT {_TABLE_COLUMNS_SQL} FROM lake_readings
+WHERE event_time IS NULL OR CAST(timezone('UTC', event_time) AS DATE) NOT BETWEEN '2026-03-12' AND '2026-03-14'
+UNION ALL
+SELECT * FROM ({RAW_TO_LAKE_STREAM_SQL}) WHERE CAST(event_time AS DATE) BETWEEN '2026-03-12' AND '2026-03-14'
+"""
+
+
 def _number_text_sql(col: str) -> str:
     text = f"CAST({col} AS VARCHAR)"
     return (f"CASE {text} WHEN 'nan' THEN 'NaN' WHEN 'inf' THEN 'Infinity' "
@@ -349,6 +439,8 @@ SELECT device_id, CAST(timezone('UTC', sample_time) AS TIMESTAMP), 'status', sta
 FROM station_log WHERE status IS NOT NULL
 """
 
+SHARED_TABLE_WRITERS_SQL = f"{LAKE_INGEST_STREAM_SQL} UNION ALL SELECT * FROM ({BACKFILL_HISTORY_SQL})"
+
 BACKFILL_MISSING_HOURS_SQL = f"""
 SELECT DISTINCT * FROM ({BACKFILL_HISTORY_SQL}) c WHERE event_time IS NOT NULL AND NOT EXISTS (
     SELECT 1 FROM lake_readings r WHERE r.device_id = c.device_id AND r.variable_id = c.variable_id

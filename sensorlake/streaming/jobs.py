@@ -9,6 +9,7 @@ failure ends the caller instead of exiting quietly.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Sequence
 
@@ -19,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.functions import utc_hour_start
 from sensorlake.operators import documents as docs
 from sensorlake.operators import normalize as norm
-from sensorlake.operators import wire
+from sensorlake.operators import shared_table, wire
 from sensorlake.operators.lake import ensure_table, to_table_rows
 from sensorlake.operators.trends import TREND_COLUMNS, trend_aggregates
 from sensorlake.schemas import PARTITION_COLUMNS, TABLE_COLUMNS
@@ -61,6 +62,30 @@ def normalize_job(spark: SparkSession, source: TopicSource, sink: TopicSink, che
     return write_topic(keyed, sink, checkpoint, trigger)
 
 
+def _append_stream(rows: DataFrame, table: str, checkpoint: str, trigger: dict | None, provider: str) -> StreamingQuery:
+    """Append a stream of table rows, each exactly once, to a table that others may write as well.
+
+    A Parquet table gets every micro-batch through a folder of its own, which a repeated batch finds
+    again; other providers commit by themselves.
+    """
+    spark = rows.sparkSession
+    if provider == "parquet":
+        folder = (f"{shared_table.table_folder(spark, table)}/_appends/"
+                  f"{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}")
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            shared_table.append(batch, table, f"{folder}/{int(batch_id)}")
+            spark.catalog.refreshTable(table)
+
+        writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    else:
+        writer = (rows.writeStream.format(provider).outputMode("append").partitionBy(*PARTITION_COLUMNS)
+                  .option("checkpointLocation", checkpoint))
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start() if provider == "parquet" else writer.toTable(table)
+
+
 def lake_job(spark: SparkSession, source: TopicSource, table: str, checkpoint: str,
              trigger: dict | None = None, provider: str = "parquet",
              location: str | None = None, properties: dict | None = None,
@@ -75,11 +100,7 @@ def lake_job(spark: SparkSession, source: TopicSource, table: str, checkpoint: s
                  checkpoint=checkpoint)
     rows = wire.decode_to_table_rows(_records(spark, source, spread), keep=()).select(*TABLE_COLUMNS)
     trigger = trigger if trigger is not None else trigger_options(DEFAULT_TABLE_TRIGGER)
-    writer = (rows.writeStream.format(provider).outputMode("append")
-              .partitionBy(*PARTITION_COLUMNS).option("checkpointLocation", checkpoint))
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.toTable(table)
+    return _append_stream(rows, table, checkpoint, trigger, provider)
 
 
 def raw_to_lake_job(spark: SparkSession, source: TopicSource, table: str, checkpoint: str,
@@ -89,11 +110,7 @@ def raw_to_lake_job(spark: SparkSession, source: TopicSource, table: str, checkp
     report_progress(spark)
     ensure_table(spark, table, provider=provider, location=location, checkpoint=checkpoint)
     readings = norm.normalize(_records(spark, source, spread), keep=(), observe=NORMALIZE_METRICS)
-    writer = (to_table_rows(readings).writeStream.format(provider).outputMode("append")
-              .partitionBy(*PARTITION_COLUMNS).option("checkpointLocation", checkpoint))
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.toTable(table)
+    return _append_stream(to_table_rows(readings), table, checkpoint, trigger, provider)
 
 
 def index_batch(batch: DataFrame, batch_id: int, sink: FileIndexSink | None, rejects: str | None,

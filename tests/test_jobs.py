@@ -182,20 +182,6 @@ def test_append_readings_is_a_multiset_union(spark, data_root, folder):
     assert_same_rows(got, base + new)
 
 
-def test_compaction_keeps_rows_and_other_days(spark, sf001):
-    location = f"{run_dir(spark, 'test-compact')}/table"
-    rows = spark.read.parquet(f"{sf001}/lake_readings.parquet").select(*TABLE_COLUMNS)
-    rows.repartition(8).write.option("maxRecordsPerFile", 20).partitionBy("year", "month", "day").parquet(location)
-    untouched_before = sorted(glob.glob(f"{location}/year=2026/month=3/day=20/*.parquet"))
-    before_files = len(glob.glob(f"{location}/year=2026/month=3/day=5/*.parquet"))
-    report = lake_ops.compact(spark, location, [dt.date(2026, 3, 5), dt.date(2026, 3, 6)])
-    after_files = len(glob.glob(f"{location}/year=2026/month=3/day=5/*.parquet"))
-    assert after_files <= before_files and after_files == 1
-    assert sorted(glob.glob(f"{location}/year=2026/month=3/day=20/*.parquet")) == untouched_before
-    assert report["files_after"] <= report["files_before"]
-    assert_same_rows(spark.read.schema(TABLE).parquet(location).collect(), rows.collect())
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_compact_partitions_query_keeps_rows(spark, data_root, folder):
     sf001 = f"{data_root}/{folder}"
@@ -325,8 +311,10 @@ def test_a_failure_ends_a_continuous_fanout(spark, failing_first):
 def test_a_streamed_parquet_table_refuses_other_writers(spark, sf0001):
     run = run_dir(spark, "test-streamed-table")
     table = "iot.streamed_" + os.path.basename(run).replace("-", "_")
-    source = TopicSource("processed", path=f"{sf0001}/processed_topic.parque[t]")
-    stream_jobs.lake_job(spark, source, table, f"{run}/ck", trigger=ONCE, location=f"{run}/table").awaitTermination()
+    lake_ops.ensure_table(spark, table, location=f"{run}/table")
+    stream = spark.readStream.schema(TABLE).parquet(f"{sf0001}/lake_readings.parque[t]")
+    (stream.writeStream.partitionBy("year", "month", "day").option("checkpointLocation", f"{run}/ck")
+     .trigger(**ONCE).toTable(table).awaitTermination())
     rows = lake_ops.read_rows(spark, table)
     before = rows.count()
     with pytest.raises(ValueError, match="a stream writes"):
@@ -368,15 +356,3 @@ def test_a_document_with_an_index_member_counts_once(spark, file_format):
                                     "index_name string, action string, source string")
     write_bulk_files(actions, sink)
     assert [tuple(r) for r in read_bulk_counts(spark, sink).collect()] == [("i", 3)]
-
-
-def test_a_large_day_is_compacted_into_several_files(spark):
-    from sensorlake.operators import lake
-    location = f"{run_dir(spark, 'test-large-day')}/table"
-    rows = lake.to_table_rows(spark.range(20_000).selectExpr(
-        "'a' AS device_id", "TIMESTAMP'2026-03-05 00:00:00' + make_interval(0, 0, 0, 0, 0, 0, id) AS event_time",
-        "'co2' AS variable_id", "CAST(id AS STRING) AS string_val", "CAST(id AS DOUBLE) AS double_val"))
-    rows.repartition(20).write.partitionBy("year", "month", "day").parquet(location)
-    done = lake.compact(spark, location, [dt.date(2026, 3, 5)], target_file_bytes=100_000)
-    assert done["rows"] == 20_000 and 1 < done["files_after"] < done["files_before"]
-    assert spark.read.parquet(location).select("string_val").distinct().count() == 20_000
