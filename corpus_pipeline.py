@@ -19,37 +19,57 @@ from sensorlake.session import read_table, shared_dir
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row``, a hash of id and text, so that rows with NULL or equal ids keep their own fate."""
+    return docs.select(*COLUMNS, F.xxhash64("doc_id", "text").alias("row"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules.  Rows of equal id share one verdict: all must pass."""
-    trusted = quality_rules.trusted_documents(read_table(spark, data_dir, "labels"))
-    good = (quality_rules.judge(docs, trusted).groupBy("doc_id").agg(F.min("kept").alias("good"))
-            .filter("good").select(F.col("doc_id").alias("good_id")))
-    return docs.join(good, F.col("doc_id").eqNullSafe(F.col("good_id")), "left_semi").select(*COLUMNS)
+    """Documents that pass the quality rules.  NULL and empty texts don't; every row is judged by itself."""
+    rows = with_row_keys(docs)
+    trusted = quality_rules.trusted_documents(read_table(spark, data_dir, "labels"))  # bounded by its own limit
+    good = quality_rules.judge(rows, rows.join(F.broadcast(trusted), "doc_id", "left_semi").select("row").distinct(),
+                               id_col="row").filter("kept").select("row").distinct()
+    return rows.join(good, "row", "left_semi").select(*COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without lines that repeat an earlier line of the corpus."""
+    """All documents, without lines that repeat an earlier line of the corpus.
+
+    A text may end up empty; a NULL text becomes an empty one.  Rows with equal id and text keep the same lines.
+    """
     return line_dedup.remove_repeated_lines(docs, keep=["lang", "source"]).select(
         "doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    first = (simhash.near_duplicates(docs).select(F.col("component_id").alias("first_id")).distinct())
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").select(
-        *COLUMNS).dropDuplicates(["doc_id"])
+    """The document with the smallest id of each group of near-duplicates; one without an id only if none has one.
+
+    All texts without a word are one group.
+    """
+    rows = with_row_keys(docs)
+    first = (simhash.near_duplicates(rows, id_col="row").select("row", "component_id").distinct()
+             .join(rows.select("row", "doc_id").distinct(), "row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "row")).alias("first"))
+             .select(F.col("first.row").alias("row")))
+    return rows.join(first, "row", "left_semi").dropDuplicates(["row"]).select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them."""
-    taken = (source_mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("taken_id"))
+    """Documents as often as the mix takes them.
+
+    Texts without a word weigh nothing; a NULL source is a source of its own.  Rows with equal id and text
+    are taken equally often.
+    """
+    rows = with_row_keys(docs)
+    taken = (source_mixing.mix_sources(rows, id_col="row").groupBy("row")
              .agg(F.max("copies").alias("copies")).filter("copies > 0"))
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
+    return (rows.join(taken, "row")
             .select(*COLUMNS, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select(*COLUMNS))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every row; none for NULL and empty texts."""
     return byte_bpe.encode_texts(docs, queries.vocabulary("byte_bpe_50k.json"))
 
 
