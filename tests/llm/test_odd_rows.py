@@ -8,8 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.llm import (byte_bpe, importance_selection, license_scan, line_dedup, main_text,
-                            quality_rules, simhash, source_mixing, token_counts, vector_search)
+from sensorlake.llm import (byte_bpe, filter_audit, importance_selection, jaccard_join, license_scan, line_dedup,
+                            main_text, periodic_runs, quality_rules, simhash, source_mixing, token_counts, vector_search)
 
 # Made-up texts.
 ROWS = [
@@ -41,6 +41,9 @@ OPERATORS = {
     "simhash": (lambda s, d: simhash.near_duplicates(d), True),
     "mixing": (lambda s, d: source_mixing.mix_sources(d), True),
     "lines": (lambda s, d: line_dedup.remove_repeated_lines(d), True),
+    "similar": (lambda s, d: jaccard_join.similar_documents(d), True),
+    "runs": (lambda s, d: periodic_runs.collapse_runs(d), True),
+    "masks": (lambda s, d: filter_audit.failed_filters(d, part_col="source"), True),
     "licenses": (lambda s, d: license_scan.find_licenses(d, license_scan.known_notices(s)), False),
     "pages": (lambda s, d: main_text.extract_main_text(d, "doc_id", "source", "text"), True),
 }
