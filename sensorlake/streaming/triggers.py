@@ -15,9 +15,3 @@ def trigger_options(interval: str | None = None, available_now: bool = False) ->
     if interval:
         return {"processingTime": interval}
     return None
-
-
-def with_trigger(writer, interval: str | None = None, available_now: bool = False):
-    """Apply :func:`trigger_options` to a ``DataStreamWriter``."""
-    options = trigger_options(interval, available_now)
-    return writer.trigger(**options) if options else writer
