@@ -163,6 +163,66 @@ def value_by_state(readings: DataFrame, variable: str = "power", state: str = "s
             .agg(F.sum("n").alias("readings"), (F.sum("total") / F.sum("n")).alias(f"mean_{variable}")))
 
 
+def hourly_integrals(readings: DataFrame) -> DataFrame:
+    """Area under each numeric series and the time it covers, per UTC hour.
+
+    Readings of one instant count as one, the mean of their distinct values.  Values run in
+    straight lines between consecutive readings at most an hour apart; longer gaps are not
+    covered.  Such a line stays in one hour or ends in the next, so windows inside hours need
+    only the last reading of the hour before and the first of the hour after.  ``covered`` is
+    in microseconds, ``integral`` in value times hours.
+    """
+    keys = ["device_id", "variable_id"]
+    # One exchange: all that follows up to the hourly sums is grouped by more than these columns.
+    points = (numeric_series(readings).select(*keys, F.unix_micros("event_time").alias("t"), "double_val", _segment().alias("seg"))
+              .repartition(*keys, "seg").distinct().groupBy(*keys, "seg", "t").agg(F.avg("double_val").alias("v")))
+
+    def area(t0, v0, t1, v1):
+        return (v0 / 2 + v1 / 2) * ((t1 - t0) / F.lit(float(MICROS_PER_HOUR)))
+
+    in_seg = Window.partitionBy(*keys, "seg").orderBy("t")
+    t, v, point = F.col("t"), F.col("v"), F.struct("t", "v")
+    hours = (points.withColumn("area", area(F.lag("t").over(in_seg), F.lag("v").over(in_seg), t, v))
+             .groupBy(*keys, "seg").agg(F.coalesce(F.sum("area"), F.lit(0.0)).alias("area"),
+                                        F.min(point).alias("head"), F.max(point).alias("tail")))
+
+    by_seg = Window.partitionBy(*keys).orderBy("seg")
+    hours = hours.withColumn("before", F.lag("tail").over(by_seg)).withColumn("after", F.lead("head").over(by_seg))
+    start = F.col("seg") * F.lit(MICROS_PER_HOUR)
+    end = start + F.lit(MICROS_PER_HOUR)
+
+    def at(border, left, right):
+        """Value where the line between two readings meets the border of an hour."""
+        share = (border - left["t"]) / (right["t"] - left["t"])
+        return left["v"] * (F.lit(1.0) - share) + right["v"] * share
+
+    def joined(left, right, value, otherwise):
+        return F.when(right["t"] - left["t"] <= F.lit(MICROS_PER_HOUR), value).otherwise(otherwise)
+
+    head, tail, before, after = (F.col(c) for c in ("head", "tail", "before", "after"))
+    first = joined(before, head, start, head["t"])
+    last = joined(tail, after, end, tail["t"])
+    return hours.select(
+        *keys, "seg", (last - first).alias("covered"),
+        (F.col("area") + joined(before, head, area(start, at(start, before, head), head["t"], head["v"]), F.lit(0.0))
+         + joined(tail, after, area(tail["t"], tail["v"], end, at(end, tail, after)), F.lit(0.0))).alias("integral"))
+
+
+def daily_integrals(readings: DataFrame) -> DataFrame:
+    """Covered hours, area under the values and time-weighted mean of each series and UTC day.
+
+    For power in watts the area is the energy in watt-hours.  Days without covered time, as
+    with a single reading, have no row.  See :func:`hourly_integrals`.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("seg") / F.lit(24)).cast("int"))
+    days = (hourly_integrals(readings).groupBy("device_id", "variable_id", day.alias("day"))
+            .agg(F.sum("covered").alias("covered"), F.sum("integral").alias("integral"))
+            .where(F.col("covered") > 0))
+    hours = F.col("covered") / F.lit(float(MICROS_PER_HOUR))
+    return days.select("device_id", "variable_id", "day", hours.alias("covered_hours"), "integral",
+                       (F.col("integral") / hours).alias("mean_val"))
+
+
 def hourly_fill(readings: DataFrame, start: str, end: str) -> DataFrame:
     """Hourly grid of every numeric series with the last value carried over silent hours.
 

@@ -56,6 +56,11 @@ def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.stuck_runs(read_table(pin_utc(spark), data_dir, "sensor_series"), more_than=5)
 
 
+def energy_and_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy and time-weighted mean of every sensor and day, from readings taken at irregular times."""
+    return series.daily_integrals(read_table(pin_utc(spark), data_dir, "sensor_series"))
+
+
 def power_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power readings and mean power of each device in each operating state."""
     return series.value_by_state(_lake(spark, data_dir), "power", "status")
@@ -298,6 +303,24 @@ SELECT device_id, variable_id, min(event_time) AS run_start, max(event_time) AS
 FROM g GROUP BY device_id, variable_id, run HAVING count(*) > 5
 """
 
+ENERGY_AND_DAILY_MEANS_SQL = """
+WITH r AS (SELECT device_id, variable_id, CAST(timezone('UTC', event_time) AS TIMESTAMP) AS t, avg(DISTINCT double_val) AS v
+           FROM sensor_series WHERE device_id IS NOT NULL AND variable_id IS NOT NULL AND event_time IS NOT NULL
+           AND isfinite(double_val) GROUP BY ALL),
+     l AS (SELECT *, lead(t) OVER w AS t1, lead(v) OVER w AS v1 FROM r
+           WINDOW w AS (PARTITION BY device_id, variable_id ORDER BY t)),
+     m AS (SELECT *, date_trunc('day', t1) AS midnight FROM l WHERE t1 <= t + INTERVAL 1 HOUR),
+     c AS (SELECT *, v + (v1 - v) * (epoch_us(midnight) - epoch_us(t)) / (epoch_us(t1) - epoch_us(t)) AS vm FROM m
+           WHERE t < midnight),
+     p AS (SELECT device_id, variable_id, t, v, t1, v1 FROM m WHERE t >= midnight
+           UNION ALL SELECT device_id, variable_id, t, v, midnight, vm FROM c
+           UNION ALL SELECT device_id, variable_id, midnight, vm, t1, v1 FROM c WHERE midnight < t1),
+     h AS (SELECT *, (epoch_us(t1) - epoch_us(t)) / 3600000000 AS hours FROM p)
+SELECT device_id, variable_id, CAST(t AS DATE) AS day, sum(hours) AS covered_hours,
+       sum(hours * (v + v1) / 2) AS integral, sum(hours * (v + v1) / 2) / sum(hours) AS mean_val
+FROM h GROUP BY ALL
+"""
+
 POWER_BY_STATUS_SQL = """
 WITH p AS (SELECT device_id, event_time, double_val FROM lake_readings WHERE variable_id = 'power'
            AND device_id IS NOT NULL AND event_time IS NOT NULL AND isfinite(double_val)),
