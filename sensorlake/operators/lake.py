@@ -1,4 +1,4 @@
-"""The date-partitioned telemetry table: DDL, append, scan, compaction and rollups.
+"""The date-partitioned telemetry table: DDL, append, scan, compaction and reindexing.
 
 The table is a catalog table partitioned by the UTC ``year``, ``month`` and ``day`` of
 ``event_time``.  The provider is pluggable (``iceberg`` on a cluster with the Iceberg
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions import to_json_text, utc_date
 from sensorlake.operators import shared_table
-from sensorlake.operators.trends import TREND_COLUMNS, trend
 from sensorlake.operators.wire import TIME_FORMATS, with_date_parts
 from sensorlake.schemas import PARTITION_COLUMNS, READING_COLUMNS, TABLE, TABLE_COLUMNS, TABLE_DDL_COLUMNS
 
@@ -165,37 +164,6 @@ def compact_table(spark: SparkSession, table: str, days: Sequence[dt.date],
     return shared_table.compact(spark, table, [p for d in days if (p := (d.year, d.month, d.day)) in held], target_file_bytes)
 
 
-def daily_rollup(readings: DataFrame, refreshed_on: dt.date | None = None) -> DataFrame:
-    """The daily trend with ``refreshed_on`` and its UTC day as the ``rollup_day`` partition column."""
-    return (trend(readings, "day").withColumn("refreshed_on", F.lit(refreshed_on).cast("date"))
-            .withColumn("rollup_day", utc_date(F.col("bucket_start"))))
-
-
-def refresh_rollup(readings: DataFrame, new_rows: DataFrame, rollup_location: str,
-                   refreshed_on: dt.date | None = None) -> None:
-    """Fold ``new_rows`` into a daily rollup folder, rewriting only the days they touch.
-
-    ``readings`` must already contain ``new_rows``.  The rollup of exactly the changed days is
-    recomputed from ``readings`` and replaces them by dynamic partition overwrite.
-    """
-    changed = new_rows.select(utc_date(F.col("event_time")).alias("changed_day")).distinct()
-    touched = readings.join(changed, utc_date(F.col("event_time")) == F.col("changed_day"), "left_semi")
-    (daily_rollup(touched, refreshed_on).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("rollup_day").parquet(rollup_location))
-
-
-def write_rollup(readings: DataFrame, rollup_location: str) -> None:
-    """Build the daily rollup of ``readings`` in a new folder, partitioned by day.
-
-    Refuses to write over an existing folder; use :func:`refresh_rollup` to update one.
-    """
-    daily_rollup(readings).write.mode("error").partitionBy("rollup_day").parquet(rollup_location)
-
-
-def read_rollup(spark: SparkSession, rollup_location: str) -> DataFrame:
-    return spark.read.parquet(rollup_location).select(*TREND_COLUMNS)
-
-
 def reindex_documents(rows: DataFrame, first_day: dt.date, last_day: dt.date,
                       prefix: str = "iot-data",
                       partition_pruning: bool = True) -> tuple[DataFrame, DataFrame]:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import documents as docs
 from sensorlake.plans import processed, raw as raw_plans
-from sensorlake.operators import lake, normalize as norm, shared_table, wire
+from sensorlake.operators import lake, normalize as norm, rollups, shared_table, wire
+from sensorlake.operators.trends import TREND_COLUMNS
 from sensorlake.schemas import TABLE, TABLE_COLUMNS
 from sensorlake.session import message_partitions, pin_utc, read_messages, read_table, run_dir, table_path
 from sensorlake.sources.index_sink import FileIndexSink, read_indexed
@@ -288,14 +289,13 @@ def raw_to_table_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the daily rollup of the table, fold in the processed topic's rows; return it."""
+    """Build the daily rollup of the table, merge the processed topic's rows into it; return it."""
     pin_utc(spark)
     rollup = f"{run_dir(spark, 'rollup')}/rollup"
-    base = read_table(spark, data_dir, "lake_readings")
-    lake.write_rollup(base, rollup)
+    rollups.write_rollup(read_table(spark, data_dir, "lake_readings"), rollup)
     new_rows = wire.decode_to_table_rows(read_messages(spark, data_dir, "processed_topic"), keep=())
-    lake.refresh_rollup(base.unionByName(new_rows), new_rows, rollup)
-    return lake.read_rollup(spark, rollup)
+    rollups.refresh_rollup(new_rows, rollup, refresh=1)
+    return rollups.read_rollup(spark, rollup).select(*TREND_COLUMNS)
 
 
 def daily_rollup_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,16 +306,14 @@ def daily_rollup_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pin_utc(spark)
     run = run_dir(spark, "daily-rollup")
-    base = read_table(spark, data_dir, "lake_readings").select(*TABLE_COLUMNS)
-    lake.write_rollup(base, f"{run}/rollup")
+    rollups.write_rollup(read_table(spark, data_dir, "lake_readings"), f"{run}/rollup")
     (wire.decode_to_table_rows(read_messages(spark, data_dir, "processed_topic"), keep=("timestamp",))
-     .withColumn("arrived", F.to_date("timestamp")).drop("timestamp").write.parquet(f"{run}/arrivals"))
+     .withColumn("arrived", F.to_date("timestamp")).drop("timestamp").write.partitionBy("arrived").parquet(f"{run}/arrivals"))
     arrivals = spark.read.parquet(f"{run}/arrivals")
-    for (date,) in arrivals.select("arrived").distinct().orderBy("arrived").collect():
-        so_far = arrivals.where(F.col("arrived") <= F.lit(date)).select(*TABLE_COLUMNS)
-        lake.refresh_rollup(base.unionByName(so_far), arrivals.where(F.col("arrived") == F.lit(date)),
-                            f"{run}/rollup", refreshed_on=date)
-    return spark.read.parquet(f"{run}/rollup").select(
+    for refresh, (date,) in enumerate(arrivals.select("arrived").distinct().orderBy("arrived").collect(), start=1):
+        arrived = arrivals.where(F.col("arrived").eqNullSafe(F.lit(date)))
+        rollups.refresh_rollup(arrived, f"{run}/rollup", refresh, refreshed_on=date)
+    return rollups.read_rollup(spark, f"{run}/rollup").select(
         F.col("rollup_day").alias("day"), "device_id", "variable_id", "n", "n_numeric", "min_val", "max_val",
         "avg_val", "refreshed_on")
 
