@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions import utc_date
 from sensorlake.operators.trends import TREND_COLUMNS
-from sensorlake.session import saved
+from sensorlake.session import run_dir
 
 KEYS = ["rollup_day", "device_id", "variable_id"]
 STORED = ("device_id string, variable_id string, n bigint, n_numeric bigint, min_val double, max_val double, "
           "total double, refreshed_on date, rollup_day date, refresh int")
-VERSION = re.compile(r"/rollup_day=([^/]+)/refresh=(\d+)/[^/]+$")
+DAY = re.compile(r"/rollup_day=([^/]+)/(?:refresh=(\d+)/)?[^/]+$")
 
 
 def daily_parts(readings: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def stored_days(spark: SparkSession, location: str, before: int | None = None, d
     location = location.rstrip("/")
     newest: dict[str, int] = {}
     for file in spark.read.schema(STORED).parquet(location).inputFiles():
-        day, refresh = VERSION.search(file).groups()
+        day, refresh = DAY.search(file).groups()
         if (before is None or int(refresh) < before) and (days is None or day in days):
             newest[day] = max(newest.get(day, 0), int(refresh))
     if not newest:
@@ -59,7 +59,7 @@ def stored_days(spark: SparkSession, location: str, before: int | None = None, d
 
 
 def _write(parts: DataFrame, location: str, refresh: int, refreshed_on: dt.date | None, mode: str) -> None:
-    (parts.withColumn("refreshed_on", F.lit(refreshed_on).cast("date")).withColumn("refresh", F.lit(refresh))
+    (parts.hint("rebalance", "rollup_day").withColumn("refreshed_on", F.lit(refreshed_on).cast("date")).withColumn("refresh", F.lit(refresh))
      .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("rollup_day", "refresh").parquet(location))
 
 
@@ -76,9 +76,12 @@ def refresh_rollup(new_readings: DataFrame, location: str, refresh: int, refresh
     if refresh < 1:
         raise ValueError("refreshes are numbered from 1")
     spark = new_readings.sparkSession
-    added = saved(daily_parts(new_readings))
-    # Every day is a folder of the table, which Spark's driver lists anyway.
-    days = {row.day for row in added.select(F.col("rollup_day").cast("string").alias("day")).distinct().collect()}
+    parts = daily_parts(new_readings)
+    # Written once by day, so that the names of the folders tell which days are touched.
+    folder = run_dir(spark, "rollup-parts")
+    parts.hint("rebalance", "rollup_day").write.partitionBy("rollup_day").parquet(folder)
+    added = spark.read.schema(parts.schema).parquet(folder)
+    days = {DAY.search(file).group(1) for file in added.inputFiles() if "/rollup_day=" in file}
     held = stored_days(spark, location, refresh, days).select(*added.columns)
     _write(merged(held.unionByName(added)), location, refresh, refreshed_on, "overwrite")
 
