@@ -47,12 +47,17 @@ def reject_reason(payload: Column, entries: Column,
             .when(time_text.isNull() | parse_iso_instant(time_text).isNull(), F.lit(BAD_TIME)))
 
 
-def validate_documents(records: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
-    """Per processed record: ``keep``, ``payload`` (value text), ``time_text`` and ``reason``."""
+def validate_documents(records: DataFrame, keep: Sequence[str] = ("partition", "offset"),
+                       fields: Sequence[str] = ()) -> DataFrame:
+    """Per processed record: ``keep``, ``payload`` (value text), ``time_text`` and ``reason``.
+
+    With ``fields`` also their texts, as one column ``fields``.
+    """
     parsed = evaluate_once(records.select(*keep, payload_text(F.col("value")).alias("payload")),
                            entries=object_entries(F.col("payload")))
     entries = F.col("entries")
-    return parsed.select(*keep, "payload",
+    texts = [F.struct(*[last_member(entries, f).alias(f) for f in fields]).alias("fields")] if fields else []
+    return parsed.select(*keep, "payload", *texts,
                          last_member(entries, "event_time").alias("time_text"),
                          reject_reason(F.col("payload"), entries).alias("reason"))
 
@@ -78,16 +83,25 @@ def document_id(cols: Sequence[str]) -> Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
 
 
+def newest_versions(routed: DataFrame, id_cols: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Of the documents of one id in one index, the last by the columns ``order``."""
+    latest = F.max_by(F.struct(*routed.columns), F.struct(*order))
+    return routed.groupBy("index_name", *id_cols).agg(latest.alias("latest")).select("latest.*")
+
+
 def to_bulk_actions(routed: DataFrame, id_cols: Sequence[str] | None = None,
-                    keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
+                    keep: Sequence[str] = ("partition", "offset"), version: str | None = None) -> DataFrame:
     """Bulk index action line and one-line source per routed document.
 
     Without ``id_cols`` no ``_id`` is set, so a replay indexes a document again; with
-    them, replays overwrite.
+    them, replays overwrite.  With the timestamp column ``version``, a search service also
+    keeps the document it has where that is newer.
     """
     target = [F.col("index_name").alias("_index")]
     if id_cols:
         target.append(document_id(id_cols).alias("_id"))
+    if version:
+        target += [F.coalesce(F.unix_millis(version), F.lit(0)).alias("version"), F.lit("external_gte").alias("version_type")]
     action = F.to_json(F.struct(F.struct(*target).alias("index")))
     return routed.select(*keep, "index_name", action.alias("action"),
                          F.regexp_replace(F.col("payload"), r"[\r\n]", "").alias("source"))

@@ -19,7 +19,7 @@ from sensorlake.operators import lake, normalize as norm, rollups, shared_table,
 from sensorlake.operators.trends import TREND_COLUMNS
 from sensorlake.schemas import TABLE, TABLE_COLUMNS
 from sensorlake.session import message_partitions, pin_utc, read_messages, read_table, run_dir, table_path
-from sensorlake.sources.index_sink import FileIndexSink, read_indexed
+from sensorlake.sources.index_sink import FileIndexSink, read_indexed, read_newest
 from sensorlake.sources.topics import (TopicSink, TopicSource, file_topic_path, read_file_topic,
                                        read_topic, write_topic)
 from sensorlake.streaming import alerts, jobs
@@ -98,6 +98,16 @@ def index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _index_result(spark, sink, rejects)
 
 
+def index_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the processed topic into indices that hold one document per device, variable and time; return them."""
+    pin_utc(spark)
+    run = run_dir(spark, "index-upserts")
+    sink = FileIndexSink(f"{run}/indices", max_batch=docs.MAX_BATCH, file_format="parquet")
+    jobs.index_job(spark, _source(data_dir, "processed_topic", PROCESSED_TOPIC), sink, f"{run}/checkpoint", trigger=_once(),
+                   rejects=f"{run}/rejects", spread=message_partitions(spark), id_fields=docs.REQUIRED_FIELDS).awaitTermination()
+    return read_newest(spark, sink).select("index_name", "partition", "offset", "document")
+
+
 def index_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the processed topic into daily indices; return the log of rejected records."""
     pin_utc(spark)
@@ -392,6 +402,16 @@ SELECT "partition", "offset", true AS in_table, reason IS NULL AS indexed, reaso
 FROM ({processed.VALIDATE_DOCUMENTS_SQL})
 """
 
+INDEX_UPSERTS_SQL = f"""
+SELECT i.index_name, i."partition", i."offset", i.document
+FROM ({INDEX_STREAM_SQL}) i JOIN processed_topic p ON i."partition" = p."partition" AND i."offset" = p."offset"
+WHERE i.reason IS NULL
+QUALIFY row_number() OVER (
+    PARTITION BY i.index_name, json_extract_string(i.document, '$.device_id'), json_extract_string(i.document, '$.variable_id'),
+                 json_extract_string(i.document, '$.event_time')
+    ORDER BY p."timestamp" DESC NULLS LAST, i."partition" DESC, i."offset" DESC) = 1
+"""
+
 INDEX_REJECT_LOG_SQL = f"""
 SELECT v."partition", v."offset", v.reason, decode(p.value) AS document
 FROM ({processed.VALIDATE_DOCUMENTS_SQL}) v JOIN processed_topic p

@@ -67,6 +67,17 @@ def read_indexed(spark: SparkSession, sink: FileIndexSink) -> DataFrame:
                              "source string, index_name string, batch bigint").parquet(sink.path)
 
 
+def read_newest(spark: SparkSession, sink: FileIndexSink) -> DataFrame:
+    """Documents of a ``parquet`` sink written under ids: the last version of each id in each index.
+
+    Versions are ordered by broker timestamp, partition and offset, in whatever batch they came.
+    """
+    versions = spark.read.schema("id string, timestamp timestamp, partition int, offset bigint, document string, "
+                                 "index_name string, batch bigint").parquet(sink.path)
+    latest = F.max_by(F.struct("partition", "offset", "document"), F.struct("timestamp", "partition", "offset"))
+    return versions.groupBy("index_name", "id").agg(latest.alias("latest")).select("index_name", "latest.*")
+
+
 def read_bulk_counts(spark: SparkSession, sink: FileIndexSink) -> DataFrame:
     """Documents stored per index, read back from the sink."""
     if sink.file_format == "ndjson":  # two lines a document, whatever they hold
@@ -151,5 +162,6 @@ class HttpBulkClient:
             return [f"bulk request failed: {error}"]
         if not reply.get("errors"):
             return []
+        # Status 409: the service has a newer version of the document, which stays.
         return [json.dumps(item) for item in reply.get("items", [])
-                if any("error" in result for result in item.values())]
+                if any("error" in result and result.get("status") != 409 for result in item.values())]

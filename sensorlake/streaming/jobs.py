@@ -114,22 +114,28 @@ def raw_to_lake_job(spark: SparkSession, source: TopicSource, table: str, checkp
 
 
 def index_batch(batch: DataFrame, batch_id: int, sink: FileIndexSink | None, rejects: str | None,
-                prefix: str = docs.DEFAULT_PREFIX, client_factory=None) -> dict:
+                prefix: str = docs.DEFAULT_PREFIX, client_factory=None, id_fields: Sequence[str] = ()) -> dict:
     """Index one micro-batch: validate, route, write bulk requests, set rejects aside.
 
+    With ``id_fields`` only the last version of each id is written, under that id.
     Returns the batch's counts of indexed and rejected documents.  Any write error
     raises, which fails the micro-batch so it is replayed after a restart.
     """
-    validated = docs.validate_documents(batch).persist()
+    position = ("timestamp", "partition", "offset") if id_fields else ("partition", "offset")
+    validated = docs.validate_documents(batch, position, id_fields).persist()
     try:
         accepted, rejected = docs.split_valid(validated)
-        actions = docs.to_bulk_actions(docs.with_index_name(accepted, prefix),
-                                       keep=("partition", "offset", "payload"))
+        routed = docs.with_index_name(accepted, prefix)
+        if id_fields:
+            routed = docs.newest_versions(routed, ["fields"], position).withColumn("id", docs.document_id(["fields"]))
+            actions = docs.to_bulk_actions(routed, ["fields"], (*position, "payload", "id"), version="timestamp")
+        else:
+            actions = docs.to_bulk_actions(routed, keep=(*position, "payload"))
         if client_factory is not None:
             post_bulk(actions, client_factory, sink.max_batch if sink else docs.MAX_BATCH)
         if sink is not None:
             document = F.col("payload").alias("document")
-            write_bulk_files(actions, sink, batch_id, extra_cols=("partition", "offset", document))
+            write_bulk_files(actions, sink, batch_id, extra_cols=(*position, document, *(["id"] if id_fields else [])))
         if rejects:
             (rejected.select("partition", "offset", "reason", F.col("payload").alias("document"))
              .write.mode("overwrite")
@@ -145,19 +151,22 @@ def index_batch(batch: DataFrame, batch_id: int, sink: FileIndexSink | None, rej
 def index_job(spark: SparkSession, source: TopicSource, sink: FileIndexSink | None, checkpoint: str,
               trigger: dict | None = None, rejects: str | None = None,
               prefix: str = docs.DEFAULT_PREFIX, client_factory=None,
-              spread: int | None = None) -> StreamingQuery:
+              spread: int | None = None, id_fields: Sequence[str] = ()) -> StreamingQuery:
     """Processed topic -> daily indices in bulk requests of at most ``sink.max_batch``.
 
     Runs every 5 seconds by default, so pending documents are flushed at least that
     often; each micro-batch is written completely before its offsets commit, so a clean
     stop leaves nothing pending.  Rejected records go to ``rejects`` with their reason.
+
+    With ``id_fields``, members whose texts together identify a document, a document sent again
+    or corrected replaces the earlier one; read a file sink with ``read_newest`` then.
     """
     report_progress(spark)
     records = _records(spark, source, spread)
     trigger = trigger if trigger is not None else trigger_options(DEFAULT_INDEX_TRIGGER)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        index_batch(batch, batch_id, sink, rejects, prefix, client_factory)
+        index_batch(batch, batch_id, sink, rejects, prefix, client_factory, id_fields)
 
     writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if trigger:
