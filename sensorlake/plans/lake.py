@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.operators import anomalies, lake, series, trends
-from sensorlake.session import pin_utc, read_table
+from sensorlake.operators import anomalies, lake, series, summaries, trends
+from sensorlake.session import pin_utc, read_table, run_dir
 
 UTC = dt.timezone.utc
 
@@ -51,6 +51,13 @@ def distinct_devices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.distinct_devices_daily(_lake(spark, data_dir))
 
 
+def rolling_week_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly percentiles and active devices of every variable, day by day, from stored hourly summaries."""
+    location = run_dir(pin_utc(spark), "summaries")
+    summaries.add_summaries(_lake(spark, data_dir), location, batch=0)
+    return summaries.rolling_stats(summaries.read_summaries(spark, location), days=7)
+
+
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of more than five equal readings in the regularly sampled series: stuck sensors."""
     return series.stuck_runs(read_table(pin_utc(spark), data_dir, "sensor_series"), more_than=5)
