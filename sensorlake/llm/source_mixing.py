@@ -18,7 +18,7 @@ from sensorlake.session import saved
 
 WEIGHTS = (5, 2, 1)  # of the sources in order, repeating
 MOST_PASSES = 3
-BINS = 4096
+BINS = 4096  # for every factor of e between keys
 SYMBOLS = "#*$%&|<>"
 
 
@@ -29,6 +29,15 @@ def text_quality(text: Column) -> Column:
         symbols / F.greatest(F.length(text), F.lit(1)), F.lit(0.0)))
 
 
+def key_bin(key: Column) -> Column:
+    """Number of the bin of a key, in the order of keys.
+
+    A weight scales exponential keys and so only shifts their logarithms.  At most 1 / (e * BINS)
+    of the keys of a source are expected in one bin, whatever the weights of its documents.
+    """
+    return F.floor(F.log(F.greatest(key, F.lit(1e-30))) * F.lit(BINS)).cast("int")
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS,
                    most_passes: int = MOST_PASSES) -> DataFrame:
     """``source``, ``source_size`` and ``target`` from one row a source.
@@ -74,8 +83,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, most_passes:
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         F.size(words(F.col(text_col))).cast("long").alias("size"),
         (-F.log(uniform) / F.coalesce(quality, F.lit(1.0))).alias("key"))
-        # Keys of weight 1 spread evenly over the bins; the order of keys is kept.
-        .withColumn("bin", F.floor((F.lit(1.0) - F.exp(-F.col("key"))) * F.lit(BINS)).cast("int")))
+        .withColumn("bin", key_bin(F.col("key"))))
     bins = sized.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"))
     targets = source_targets(bins.groupBy("source").agg(F.sum("bin_size").alias("source_size")),
                              weights, most_passes)
