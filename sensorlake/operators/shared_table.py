@@ -11,6 +11,7 @@ import math
 import uuid
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,8 +67,8 @@ def _files(spark: SparkSession, folder: str) -> dict[str, int]:
     system, path = _file_system(spark, folder)
     if not system.exists(path):
         return {}
-    return {f.getPath().getName(): f.getLen() for f in system.listStatus(path)
-            if f.isFile() and not f.getPath().getName().startswith(("_", "."))}
+    return {name: f.getLen() for f in system.listStatus(path)
+            if not (name := f.getPath().getName()).startswith(("_", ".")) and f.isFile()}
 
 
 def _written(spark: SparkSession, folder: str) -> dict[Partition, str]:
@@ -94,6 +95,22 @@ def _is(partition: Partition) -> Column:
     return same[0] & same[1] & same[2]
 
 
+def _move_folder(spark: SparkSession, source: str, target: str) -> bool:
+    """Put a folder in the place of an empty one in a single step; False if that has got files meanwhile."""
+    fs = spark._jvm.org.apache.hadoop.fs
+    kind = getattr(fs, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(kind, 1)
+    how[0] = kind.OVERWRITE
+    system, path = _file_system(spark, target)
+    try:
+        fs.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration()).rename(fs.Path(source), path, how)
+    except Py4JJavaError:
+        if _files(spark, source) and _files(spark, target):
+            return False
+        raise
+    return True
+
+
 def append(rows: DataFrame, table: str, folder: str, records: int = 0) -> None:
     """Append rows to the table by way of ``folder``, which belongs to this append alone.
 
@@ -105,12 +122,16 @@ def append(rows: DataFrame, table: str, folder: str, records: int = 0) -> None:
     if not system.exists(done):
         _write(rows.hint("rebalance", *PARTITION_COLUMNS), folder, records)
     written = _written(spark, folder)
+    held = partition_folders(spark, table)
     places = _places(spark, table, written)
+    path = spark._jvm.org.apache.hadoop.fs.Path
     for partition, source in written.items():
         _, target = _file_system(spark, places[partition])
         system.mkdirs(target)
+        # A partition made just now is empty: all its files come at once, however many they are.
+        if partition not in held and _move_folder(spark, source, places[partition]):
+            continue
         for name in _files(spark, source):
-            path = spark._jvm.org.apache.hadoop.fs.Path
             if not system.rename(path(f"{source}/{name}"), path(f"{places[partition]}/{name}")):
                 raise RuntimeError(f"could not move {source}/{name} to {places[partition]}")
     spark.catalog.refreshTable(table)

@@ -44,6 +44,17 @@ def test_a_repeated_append_adds_nothing(spark, table, rows):
     assert_same_rows(content(spark, table), rows.collect())
 
 
+def test_new_partitions_get_their_files_in_one_step(spark, table, rows, monkeypatch):
+    def one_by_one(*args):
+        raise AssertionError("files are moved one by one")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(shared_table, "_files", one_by_one)
+        shared_table.append(rows, table, f"{shared_table.table_folder(spark, table)}/_appends/1", records=20)
+    shared_table.append(rows, table, f"{shared_table.table_folder(spark, table)}/_appends/2", records=20)
+    assert_same_rows(content(spark, table), rows.union(rows).collect())
+
+
 def test_any_order_of_writers_gives_the_same_rows(spark, rows):
     for number, order in enumerate(permutations(["stream", "batch", "compact"])):
         run, name = run_dir(spark, "test-order"), f"iot.order_{os.getpid()}_{number}"
