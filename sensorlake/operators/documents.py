@@ -30,7 +30,7 @@ def _has_member(entries: Column, name: str) -> Column:
     return F.exists(entries, lambda e: e["key"] == F.lit(name))
 
 
-def reject_reason(payload: Column, entries: Column,
+def reject_reason(payload: Column, entries: Column, time_text: Column,
                   required: Sequence[str] = REQUIRED_FIELDS) -> Column:
     """Why a processed record cannot be indexed, checked in order; NULL when it can.
 
@@ -41,7 +41,6 @@ def reject_reason(payload: Column, entries: Column,
     has_all = F.lit(True)
     for name in required:
         has_all = has_all & _has_member(entries, name)
-    time_text = last_member(entries, "event_time")
     return (F.when(payload.isNull() | entries.isNull(), F.lit(MALFORMED))
             .when(~has_all, F.lit(MISSING_FIELD))
             .when(time_text.isNull() | parse_iso_instant(time_text).isNull(), F.lit(BAD_TIME)))
@@ -56,10 +55,11 @@ def validate_documents(records: DataFrame, keep: Sequence[str] = ("partition", "
     parsed = evaluate_once(records.select(*keep, payload_text(F.col("value")).alias("payload")),
                            entries=object_entries(F.col("payload")))
     entries = F.col("entries")
+    parsed = evaluate_once(parsed, time_text=last_member(entries, "event_time"))
     texts = [F.struct(*[last_member(entries, f).alias(f) for f in fields]).alias("fields")] if fields else []
     return parsed.select(*keep, "payload", *texts,
-                         last_member(entries, "event_time").alias("time_text"),
-                         reject_reason(F.col("payload"), entries).alias("reason"))
+                         "time_text",
+                         reject_reason(F.col("payload"), entries, F.col("time_text")).alias("reason"))
 
 
 def split_valid(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -103,8 +103,10 @@ def to_bulk_actions(routed: DataFrame, id_cols: Sequence[str] | None = None,
     if version:
         target += [F.coalesce(F.unix_millis(version), F.lit(0)).alias("version"), F.lit("external_gte").alias("version_type")]
     action = F.to_json(F.struct(F.struct(*target).alias("index")))
+    payload = F.col("payload")
+    broken = payload.contains("\r") | payload.contains("\n")
     return routed.select(*keep, "index_name", action.alias("action"),
-                         F.regexp_replace(F.col("payload"), r"[\r\n]", "").alias("source"))
+                         F.when(broken, F.regexp_replace(payload, r"[\r\n]", "")).otherwise(payload).alias("source"))
 
 
 def with_request_ids(actions: DataFrame, max_batch: int = MAX_BATCH) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import documents as docs
@@ -48,6 +48,11 @@ def _once() -> dict:
     return trigger_options(available_now=True)
 
 
+def _row_hash() -> Column:
+    """A hash of a table row in which a NULL counts by its place."""
+    return F.xxhash64(*[part for c in TABLE_COLUMNS for part in (F.col(c), F.col(c).isNull())])
+
+
 def normalize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw topic into processed records; return the processed topic's content."""
     pin_utc(spark)
@@ -127,7 +132,7 @@ def fanout_table_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
     index_query, sink, rejects = _index_run(spark, data_dir, run)
     jobs.run_all([table_query, index_query])
     # A record is in the table if its row is there as often as the topic holds it.
-    row = F.xxhash64(*[F.to_json(F.struct(c)) for c in TABLE_COLUMNS]).alias("row")
+    row = _row_hash().alias("row")
     sent = wire.decode_to_table_rows(read_messages(spark, data_dir, "processed_topic")).select(
         "partition", "offset", row)
     stored = lake.read_rows(spark, table).select(row).groupBy("row").agg(F.count(F.lit(1)).alias("stored"))
@@ -290,11 +295,12 @@ def raw_to_table_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.run_all([
         jobs.lake_job(spark, published, table, f"{run}/table-checkpoint", trigger=_once(), location=f"{run}/table", spread=spread),
         jobs.index_job(spark, published, sink, f"{run}/index-checkpoint", trigger=_once(), rejects=rejects, spread=spread)])
-    row = F.xxhash64(*[F.to_json(F.struct(c)) for c in TABLE_COLUMNS])
-    stored = lake.read_rows(spark, table).select(row.alias("row")).distinct()
-    records = wire.decode_to_table_rows(read_topic(spark, published, streaming=False)).withColumn("row", row)
+    stored = lake.read_rows(spark, table).select(_row_hash().alias("row")).distinct()
+    records = wire.decode_to_table_rows(read_topic(spark, published, streaming=False)).withColumn("row", _row_hash())
     # A record without its row in the table, or without a place in an index or among the rejects, would be missed here.
-    return (records.join(stored, "row").join(_index_result(spark, sink, rejects), ["partition", "offset"])
+    # Merged, as compressed files look small enough to broadcast when their rows are not.
+    placed = _index_result(spark, sink, rejects).drop("document")
+    return (records.join(stored.hint("merge"), "row").join(placed.hint("merge"), ["partition", "offset"])
             .select("partition", "offset", *TABLE_COLUMNS, "index_name", "reason"))
 
 

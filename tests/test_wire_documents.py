@@ -9,6 +9,7 @@ import pytest
 
 import brute_force as bf
 from row_compare import assert_same_rows
+from sensorlake.functions import times
 from sensorlake.operators import documents as docs
 from sensorlake.operators import wire
 from sensorlake.plans import index, jobs, processed, raw
@@ -171,3 +172,9 @@ def test_text_value_search_and_day_counts(spark, data_root, folder):
     counts = {r.index_name: r for r in index.index_day_counts(spark, sf001).collect()}
     assert sum(r.documents for r in counts.values()) == len(typed)
     assert sum(r.null_values for r in counts.values()) == sum(d.string_val == "null" for d in typed)
+
+
+def test_the_time_of_a_record_is_parsed_once(spark, sf001):
+    rows = wire.decode_to_table_rows(spark.read.parquet(f"{sf001}/processed_topic.parquet"))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(times.ISO_INSTANT) == 1
